@@ -9,6 +9,7 @@ normalisation, so it adds nothing to any table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +53,44 @@ def ingest_cursor(listeners: DataFrame, stored_plays: DataFrame, now: dt.datetim
                     from_epoch_millis("cursor_ms").alias("cursor"), "has_history"))
 
 
+def kept_after_recent_cursor(flat: DataFrame, recent_plays: DataFrame,
+                             older_plays: Callable[[], DataFrame],
+                             now: dt.datetime, earliest: dt.datetime, needs_history_probe: bool,
+                             buffer_minutes: int = BUFFER_MINUTES,
+                             fallback_hours: int = FALLBACK_HOURS) -> DataFrame:
+    """``flat`` with a ``kept`` flag, reading only recent stored plays.
+
+    ``earliest`` is the batch's earliest item time and ``recent_plays`` the
+    stored plays at or after ``earliest + buffer``.  A listener whose latest
+    play is that recent gets its exact cursor.  For any other listener with
+    history, the cursor lies before ``earliest``, so every item is kept; for
+    one without history the look-back applies.  The two differ only for items
+    at or before ``now - fallback``, so ``older_plays()`` is read and probed
+    (for those listeners only) when ``needs_history_probe`` says such items
+    exist.
+    The result equals ``filter_after_cursor`` over the whole plays table.
+    """
+    del earliest  # the caller has already cut recent_plays at earliest + buffer
+    listeners = flat.select("listener_id").distinct()
+    latest = latest_stored_play(recent_plays, listeners)
+    fallback = F.timestamp_millis(F.unix_millis(F.lit(now) - F.expr(f"INTERVAL {int(fallback_hours)} HOURS")))
+    exact = F.timestamp_millis(F.unix_millis(
+        F.col("last_played_at") - F.expr(f"INTERVAL {int(buffer_minutes)} MINUTES")))
+    rows = flat.join(latest, "listener_id", "left")
+    if needs_history_probe:
+        old_items = (rows.filter(F.col("last_played_at").isNull() & (F.col("played_at") <= fallback))
+                     .select("listener_id").distinct())
+        has_old = (older_plays().select("listener_id").join(old_items, "listener_id", "left_semi")
+                   .distinct().withColumn("has_older", F.lit(True)))
+        rows = rows.join(has_old, "listener_id", "left")
+        no_recent_cursor = F.when(F.col("has_older"), F.lit(None)).otherwise(fallback)
+    else:
+        no_recent_cursor = fallback
+    cursor = F.when(F.col("last_played_at").isNotNull(), exact).otherwise(no_recent_cursor)
+    kept = F.coalesce(F.col("played_at") > cursor, F.lit(True))
+    return rows.withColumn("kept", kept).select(*flat.columns, "kept")
+
+
 def filter_after_cursor(flat: DataFrame, cursors: DataFrame) -> DataFrame:
     """Flat rows strictly later than their listener's cursor; equal is dropped."""
     return (flat.join(cursors.select("listener_id", "cursor"), "listener_id", "inner")

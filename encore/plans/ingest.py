@@ -37,8 +37,7 @@ from pyspark.sql import functions as F
 from encore.operators.cursor import (
     BUFFER_MINUTES,
     FALLBACK_HOURS,
-    filter_after_cursor,
-    ingest_cursor,
+    kept_after_recent_cursor,
     latest_stored_play,
 )
 from encore.operators.flatten import flat_from_fields, item_fields, rejects_from_fields
@@ -90,16 +89,19 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
                skip_finished: bool = True) -> RunResult:
     """Apply one landed batch to the store and append its audit rows.
 
-    A batch whose run already finished (``ALL``/``SUCCESS`` in the audit) is
-    skipped, so a redelivered micro-batch changes nothing.  ``before_plays``
-    is called after the dimension writes and before the plays write.
+    A batch whose run already finished is skipped, so a redelivered
+    micro-batch changes nothing.  ``before_plays`` is called after the
+    dimension writes and before the plays write.
+
+    Stored plays are read only where the batch needs them: the partitions
+    from the batch's earliest item on (for cursors and key lookups), and
+    older partitions only to tell a first-time listener from one whose last
+    play is older, when the batch holds items beyond the look-back.
     """
     spark = store.spark
     checkpoint_root(spark)
-    if skip_finished and batch_id is not None and store.exists("load_audit"):
-        done = finished_batches(store).filter(F.col("batch_id") == batch_id)
-        if not done.isEmpty():
-            return RunResult(batch_id, skipped=True)
+    if skip_finished and batch_id is not None and store.is_finished(batch_id):
+        return RunResult(batch_id, skipped=True)
     store.create_missing()
     seq = itertools.count()
     append_audit(store, [(batch_id, next(seq), "ALL", START, 0, "Load started.")])
@@ -112,23 +114,34 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
 
     stage = "ALL"
     try:
-        fields = item_fields(landed_items(responses)).checkpoint(eager=True)
-        totals = fields.agg(F.count(F.lit(1)).alias("items"),
-                            F.count("reject_reason").alias("rejects")).first()
-        if totals["items"] == 0:
+        fields = item_fields(landed_items(responses))
+        fallback = now - dt.timedelta(hours=fallback_hours)
+        profile = fields.agg(
+            F.count(F.lit(1)).alias("items"),
+            F.count("reject_reason").alias("rejects"),
+            F.min(F.when(F.col("reject_reason").isNull(), F.col("played_at"))).alias("earliest"),
+            F.count_if(F.col("reject_reason").isNull() & (F.col("played_at") <= F.lit(fallback)))
+             .alias("old_items")).first()
+        if profile["items"] == 0:
             record("ALL", SUCCESS, 0)
             append_audit(store, rows)
+            _finish(store, batch_id)
             return result
-        if totals["rejects"]:
-            store.append("rejects", rejects_from_fields(fields).withColumn("batch_id", F.lit(batch_id).cast("long")))
 
-        flat = flat_from_fields(fields)
-        cursors = ingest_cursor(flat.select("listener_id"), store.read("plays"), now,
-                                buffer_minutes, fallback_hours)
-        kept = filter_after_cursor(flat, cursors).checkpoint(eager=True)
+        if profile["earliest"] is not None:
+            horizon = profile["earliest"] + dt.timedelta(minutes=buffer_minutes)
+            flagged = kept_after_recent_cursor(
+                flat_from_fields(fields), store.read_plays_since(horizon),
+                lambda: store.read_plays_before(horizon), now, profile["earliest"],
+                profile["old_items"] > 0, buffer_minutes, fallback_hours)
+            kept = flagged.filter("kept").drop("kept").checkpoint(eager=True)
+        else:
+            kept = flat_from_fields(fields).limit(0)
         st = kept.agg(F.count(F.lit(1)).alias("rows"), F.count("artist_id").alias("artists"),
                       F.count("album_id").alias("albums"),
                       F.min("played_at").alias("since")).first()
+        if profile["rejects"]:
+            store.append("rejects", rejects_from_fields(fields).withColumn("batch_id", F.lit(batch_id).cast("long")))
 
         stage = "artists"
         if st["artists"] == 0:
@@ -178,9 +191,15 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
         append_audit(store, rows)
         raise
     append_audit(store, rows)
+    _finish(store, batch_id)
     return result
 
 
+def _finish(store: TableStore, batch_id: int | None) -> None:
+    if batch_id is not None:
+        store.mark_finished(batch_id)
+
+
 # ------------------------------------------------------------ replay
 @dataclass
 class ReplayPlan:

@@ -26,6 +26,10 @@ from encore.session import join_path
 PLAY_PARTITION = "play_date"
 
 
+def _utc_day(instant: dt.datetime) -> dt.date:
+    return (instant.astimezone(dt.timezone.utc) if instant.tzinfo else instant).date()
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -94,20 +98,49 @@ class TableStore:
                     .select(*schema.fieldNames()))
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def read_plays_since(self, since) -> DataFrame:
-        """Stored plays at or after an instant, pruned by UTC date partition and
-        by the parquet min/max statistics of ``played_at``."""
-        plays = self._plays_with_partition()
-        since_utc = since.astimezone(dt.timezone.utc) if since.tzinfo else since
-        return (plays.filter(F.col(PLAY_PARTITION) >= F.lit(since_utc.date()))
+    def read_plays_since(self, since, plays: DataFrame | None = None) -> DataFrame:
+        """Stored plays at or after an instant.  Only the date partitions from
+        that day on are listed and read; ``played_at`` is also pushed to the
+        parquet reader for row-group skipping."""
+        plays = plays if plays is not None else self.plays_in_days(first=_utc_day(since))
+        return (plays.filter(F.col(PLAY_PARTITION) >= F.lit(_utc_day(since)))
                 .filter(F.col("played_at") >= F.lit(since))
                 .select(*schemas.PLAYS.fieldNames()))
 
-    def _plays_with_partition(self) -> DataFrame:
+    def read_plays_before(self, until, plays: DataFrame | None = None) -> DataFrame:
+        """Stored plays strictly before an instant; the partition filter prunes
+        later days at planning time."""
+        plays = plays if plays is not None else self.plays_in_days()
+        return (plays.filter(F.col(PLAY_PARTITION) <= F.lit(_utc_day(until)))
+                .filter(F.col("played_at") < F.lit(until))
+                .select(*schemas.PLAYS.fieldNames()))
+
+    def plays_in_days(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+        """Plays with their partition column, reading only the partition
+        folders of days in ``[first, last]``.  Listing the top-level folders is
+        one call; only the chosen folders' files are listed."""
         disk = T.StructType(schemas.PLAYS.fields + [T.StructField(PLAY_PARTITION, T.DateType())])
         if not self.exists("plays"):
             return self.spark.createDataFrame([], disk)
-        return self.spark.read.schema(disk).parquet(self.path("plays"))
+        if first is None and last is None:
+            return self.spark.read.schema(disk).parquet(self.path("plays"))
+        fs, hpath = _hadoop_path(self.spark, self.path("plays"))
+        prefix = PLAY_PARTITION + "="
+        chosen = []
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if not (status.isDirectory() and name.startswith(prefix)):
+                continue
+            day = dt.date.fromisoformat(name[len(prefix):])
+            if (first is None or day >= first) and (last is None or day <= last):
+                chosen.append(join_path(self.path("plays"), name))
+        if not chosen:
+            return self.spark.createDataFrame([], disk)
+        return (self.spark.read.schema(disk).option("basePath", self.path("plays"))
+                .parquet(*chosen))
+
+    def plays_with_partition(self) -> DataFrame:
+        return self.plays_in_days()
 
     # ---------------------------------------------------------------- writes
     def create_missing(self, names=("artists", "albums", "tracks", "plays")) -> None:
@@ -137,10 +170,22 @@ class TableStore:
         writer_df = df
         if name == "plays":
             writer_df = df.withColumn(PLAY_PARTITION, utc_date("played_at"))
+            if mode == "overwrite":
+                # A full rewrite spans every date: range-partition by date so
+                # each task writes a contiguous run of dates, not every date.
+                writer_df = writer_df.repartitionByRange(PLAY_PARTITION, "listener_id")
             writer_df.write.mode(mode).partitionBy(PLAY_PARTITION).parquet(self.path(name))
             return
         writer_df.write.mode(mode).parquet(self.path(name))
 
+    def mark_finished(self, batch_id: int) -> None:
+        """Record that a batch's run ended successfully."""
+        fs, hpath = _hadoop_path(self.spark, join_path(self.root, "_finished", f"batch-{int(batch_id)}"))
+        fs.create(hpath, True).close()
+
+    def is_finished(self, batch_id: int) -> bool:
+        return path_exists(self.spark, join_path(self.root, "_finished", f"batch-{int(batch_id)}"))
+
     def seed_from(self, tables_dir: str, names=("artists", "albums", "tracks", "plays")) -> None:
         """Initialise the store from a snapshot folder of ``<name>.parquet`` tables."""
         snap = read_tables(self.spark, tables_dir, names)
