@@ -24,6 +24,7 @@ from encore.functions import (
     played_date,
     to_local_time,
 )
+from encore.operators.sizing import broadcast_if_bounded
 from encore.schemas import FACT_COLUMNS
 
 
@@ -75,9 +76,14 @@ def play_fact(plays: DataFrame, tracks: DataFrame, albums: DataFrame, artists: D
               offset_hours: int = LOCAL_OFFSET_HOURS, with_date: bool = False) -> DataFrame:
     """One row per play: local ``played_at``, track, album and artist columns,
     and local calendar parts.  ``with_date`` adds ``played_date`` for
-    partitioned storage."""
+    partitioned storage.
+
+    The joined dimensions are broadcast when their files prove them small
+    (``broadcast_if_bounded``), so plays are joined where they are read,
+    without a shuffle; otherwise a shuffle join with skew splitting runs.
+    """
     p = plays.select("listener_id", "played_at", "track_id").alias("p")
-    d = track_details(tracks, albums, artists).alias("d")
+    d = broadcast_if_bounded(track_details(tracks, albums, artists), tracks, albums, artists).alias("d")
     joined = p.join(d, F.col("p.track_id") == F.col("d.track_id"), "left")
     local = to_local_time(F.col("p.played_at"), offset_hours)
     base = joined.select(
