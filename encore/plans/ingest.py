@@ -102,6 +102,7 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
     checkpoint_root(spark)
     if skip_finished and batch_id is not None and store.is_finished(batch_id):
         return RunResult(batch_id, skipped=True)
+    store.recover_replace("tracks")
     store.create_missing()
     seq = itertools.count()
     append_audit(store, [(batch_id, next(seq), "ALL", START, 0, "Load started.")])
@@ -128,18 +129,23 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
             _finish(store, batch_id)
             return result
 
+        kept_stats = Observation(f"kept-{uuid.uuid4().hex[:8]}")
         if profile["earliest"] is not None:
             horizon = profile["earliest"] + dt.timedelta(minutes=buffer_minutes)
             flagged = kept_after_recent_cursor(
                 flat_from_fields(fields), store.read_plays_since(horizon),
                 lambda: store.read_plays_before(horizon), now, profile["earliest"],
                 profile["old_items"] > 0, buffer_minutes, fallback_hours)
-            kept = flagged.filter("kept").drop("kept").checkpoint(eager=True)
+            kept = flagged.filter("kept").drop("kept")
         else:
             kept = flat_from_fields(fields).limit(0)
-        st = kept.agg(F.count(F.lit(1)).alias("rows"), F.count("artist_id").alias("artists"),
-                      F.count("album_id").alias("albums"),
-                      F.min("played_at").alias("since")).first()
+        # The counts that decide SKIP and bound the key lookup are observed
+        # while the kept rows are checkpointed, without a job of their own.
+        kept = kept.observe(kept_stats, F.count(F.lit(1)).alias("rows"),
+                            F.count("artist_id").alias("artists"),
+                            F.count("album_id").alias("albums"),
+                            F.min("played_at").alias("since")).checkpoint(eager=True)
+        st = kept_stats.get
         if profile["rejects"]:
             store.append("rejects", rejects_from_fields(fields).withColumn("batch_id", F.lit(batch_id).cast("long")))
 
@@ -338,6 +344,7 @@ def apply_replay(store: TableStore, responses: DataFrame, landing_epoch: dt.date
     """
     spark = store.spark
     checkpoint_root(spark)
+    store.recover_replace("tracks")
     store.create_missing()
     if store.exists("load_audit"):
         responses = responses.join(finished_batches(store), "batch_id", "left_anti")

@@ -28,6 +28,9 @@ def materialize_fact(plays: DataFrame, tracks: DataFrame, albums: DataFrame, art
     current fact, partitioned by local date.  No row of an earlier version
     survives: the overwrite is static, not per partition."""
     fact = play_fact(plays, tracks, albums, artists, with_date=True)
+    # Cluster rows by date range before the partitioned write, so each task
+    # writes a few date folders instead of a file in every folder.
+    fact = fact.repartitionByRange("played_date", "listener_id")
     if observation is not None:
         fact = fact.observe(observation, F.count(F.lit(1)).alias("rows"))
     (fact.write.mode("overwrite")

@@ -166,6 +166,32 @@ class TableStore:
         self._write(name, staged, "overwrite")
         delete_own_path(self.spark, stage)
 
+    def recover_replace(self, name: str) -> bool:
+        """Finish a replace that stopped during its overwrite.
+
+        If the table has no completed version but a complete staged copy
+        exists, the newest staged copy is written over the table.  The staged
+        folder is left in place for the operator to remove.  Returns whether
+        a recovery ran.
+        """
+        if self.exists(name):
+            return False
+        stage_root = join_path(self.root, "_staging")
+        if not path_exists(self.spark, stage_root):
+            return False
+        fs, hpath = _hadoop_path(self.spark, stage_root)
+        candidates = []
+        for status in fs.listStatus(hpath):
+            folder = status.getPath().getName()
+            if folder.startswith(name + "-") and path_exists(
+                    self.spark, join_path(stage_root, folder, "_SUCCESS")):
+                candidates.append((status.getModificationTime(), folder))
+        if not candidates:
+            return False
+        newest = join_path(stage_root, max(candidates)[1])
+        self._write(name, self.spark.read.schema(self.schema(name)).parquet(newest), "overwrite")
+        return True
+
     def _write(self, name: str, df: DataFrame, mode: str) -> None:
         writer_df = df
         if name == "plays":

@@ -131,3 +131,19 @@ def test_pruned_cursor_equals_full_cursor(spark, tmp_path):
     inserted = sorted((r.listener_id, r.played_at) for r in store.read("plays").collect()
                       if r.track_id != "s")
     assert inserted == sorted(set(want))
+
+
+def test_interrupted_replace_is_recovered_from_the_staged_copy(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    old = spark.createDataFrame([("t1", "Old", "b1", 1, 1)], schemas.TRACKS)
+    new = spark.createDataFrame([("t1", "New", "b1", 1, 2), ("t2", "Two", "b2", 2, 3)], schemas.TRACKS)
+    store.append("tracks", old)
+    # A staged copy is complete, but the overwrite of the table never finished:
+    # the table folder lost its completion marker.
+    stage = str(tmp_path / "store" / "_staging" / "tracks-0123456789ab")
+    new.write.parquet(stage)
+    (tmp_path / "store" / "tracks" / "_SUCCESS").unlink()
+    assert not store.exists("tracks")
+    assert store.recover_replace("tracks")
+    assert sorted(store.read("tracks").collect()) == sorted(new.collect())
+    assert not store.recover_replace("tracks")
