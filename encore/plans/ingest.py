@@ -147,7 +147,9 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
                             F.min("played_at").alias("since")).checkpoint(eager=True)
         st = kept_stats.get
         if profile["rejects"]:
-            store.append("rejects", rejects_from_fields(fields).withColumn("batch_id", F.lit(batch_id).cast("long")))
+            # A response that landed twice would quarantine its items twice.
+            rejects = rejects_from_fields(fields).dropDuplicates(["response_id", "item_pos"])
+            store.append("rejects", rejects.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
         stage = "artists"
         if st["artists"] == 0:
@@ -280,7 +282,8 @@ def replay_ingest(responses: DataFrame, stored: dict[str, DataFrame], landing_ep
     audit = replay_audit(responses, fields, kept, new_artists, new_albums, new_plays)
     rejects = (fields.filter(F.col("reject_reason").isNotNull())
                .select("response_id", "item_pos", "listener_id", F.col("reject_reason").alias("reason"),
-                       "played_at_text", "track_name", "batch_id"))
+                       "played_at_text", "track_name", "batch_id")
+               .dropDuplicates(["response_id", "item_pos"]))
     return ReplayPlan(kept, rejects, new_artists, new_albums, tracks, new_plays, audit)
 
 

@@ -12,7 +12,7 @@ from encore.operators import normalize as norm
 from encore.operators.flatten import flatten_plays
 from encore.plans import ingest as plans
 from encore.queries.common import LANDING_EPOCH, SINGLE_RUN_NOW, responses, tables
-from encore.queries.parse_queries import FLATTEN_PLAYS_SQL
+from encore.queries.parse_queries import FIELDS_SQL, FLATTEN_PLAYS_SQL
 from encore.session import new_work_dir
 from encore.sources.store import TableStore
 
@@ -139,6 +139,25 @@ def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("batch_id", "table_name", "status", "row_count"))
 
 
+def one_day_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily job: one run of landing batch 1 on top of the stored tables,
+    returning the audit rows it appended, in order."""
+    store = TableStore(spark, new_work_dir(spark, "one-day"))
+    store.seed_from(tables_dir)
+    batch = responses(spark, tables_dir).filter(F.col("batch_id") == 1)
+    plans.run_ingest(store, batch, plans.batch_now(LANDING_EPOCH, 1), batch_id=1)
+    return store.read("load_audit").orderBy("seq").select("table_name", "status", "row_count")
+
+
+def load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine table after loading every landed batch."""
+    store = TableStore(spark, new_work_dir(spark, "rejects"))
+    store.seed_from(tables_dir)
+    plans.apply_replay(store, responses(spark, tables_dir), LANDING_EPOCH)
+    return store.read("rejects").select("batch_id", "response_id", "item_pos", "listener_id", "reason",
+                                        "played_at_text", "track_name")
+
+
 def first_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First run into empty tables from landing batch 1."""
     store = TableStore(spark, new_work_dir(spark, "first-load"))
@@ -148,14 +167,20 @@ def first_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------- SQL
-_KEPT_SINGLE = f"""
-  SELECT f.* FROM ({FLATTEN_PLAYS_SQL}) f
+def kept_single_run_sql(now: str = "2025-07-01", batch: int | None = None) -> str:
+    """Kept rows of one run (DuckDB): over every landed batch, or one."""
+    where = "" if batch is None else f"WHERE batch_id = {int(batch)}"
+    return f"""
+  SELECT f.* FROM (SELECT * FROM ({FLATTEN_PLAYS_SQL}) {where}) f
   LEFT JOIN (SELECT listener_id, max(timezone('UTC', played_at)) AS m FROM plays GROUP BY ALL) s
     USING (listener_id)
   WHERE f.played_at > coalesce(date_trunc('millisecond', s.m - INTERVAL 30 MINUTE),
-                               TIMESTAMP '2025-07-01' - INTERVAL 72 HOUR)
+                               TIMESTAMP '{now}' - INTERVAL 72 HOUR)
 """
 
+
+_KEPT_SINGLE = kept_single_run_sql()
+
 INGEST_CURSOR_SQL = """
 WITH c AS (
   SELECT l.listener_id, s.m IS NOT NULL AS has_history,
@@ -240,8 +265,10 @@ SELECT 'plays', count(*) FROM (SELECT DISTINCT listener_id, played_at FROM k) n
                     AND timezone('UTC', p.played_at) = n.played_at)
 """
 
-LOAD_AUDIT_SQL = f"""
-WITH k AS ({_KEPT_SINGLE}),
+def load_audit_sql(kept: str) -> str:
+    """Audit rows of one run over the given kept rows (DuckDB)."""
+    return f"""
+WITH k AS ({kept}),
 c AS (SELECT
   (SELECT count(*) FROM k WHERE artist_id IS NOT NULL) AS na,
   (SELECT count(DISTINCT artist_id) FROM k WHERE artist_id NOT IN (SELECT artist_id FROM artists)) AS ia,
@@ -261,6 +288,18 @@ UNION ALL SELECT 'ALL', 'SUCCESS', ip FROM c
 """
 
 
+LOAD_AUDIT_SQL = load_audit_sql(_KEPT_SINGLE)
+
+ONE_DAY_LOAD_SQL = load_audit_sql(kept_single_run_sql("2025-06-02", batch=1))
+
+LOAD_REJECTS_SQL = f"""
+SELECT batch_id, response_id, item_pos, listener_id,
+       CASE WHEN played_at IS NULL THEN 'bad_played_at' ELSE 'no_track_id' END AS reason,
+       played_at_text, track_name
+FROM ({FIELDS_SQL}) WHERE played_at IS NULL OR track_id IS NULL
+"""
+
+
 def kept_all_batches_sql(fallback: bool = True) -> str:
     """Kept rows of every landed batch applied in order (DuckDB).
 

@@ -26,6 +26,8 @@ CASES = {
     "ingest_albums_state": (iq.ingest_albums_state, iq.INGEST_ALBUMS_STATE_SQL),
     "ingest_tracks_state": (iq.ingest_tracks_state, iq.INGEST_TRACKS_STATE_SQL),
     "first_load": (iq.first_load, iq.FIRST_LOAD_SQL),
+    "one_day_load": (iq.one_day_load, iq.ONE_DAY_LOAD_SQL),
+    "load_rejects": (iq.load_rejects, iq.LOAD_REJECTS_SQL),
     "ingest_cursor": (iq.ingest_cursor, iq.INGEST_CURSOR_SQL),
     "filter_after_cursor": (iq.filter_after_cursor, iq.FILTER_AFTER_CURSOR_SQL),
     "normalize_artists": (iq.normalize_artists, iq.NORMALIZE_ARTISTS_SQL),
@@ -67,7 +69,7 @@ CASES = {
     "top5_artists": (rq.top5_artists, rq.TOP5_ARTISTS_SQL),
 }
 
-ORDERED = {"top5_tracks", "top5_artists", "activity_heatmap"}
+ORDERED = {"top5_tracks", "top5_artists", "activity_heatmap", "one_day_load"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
