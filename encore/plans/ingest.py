@@ -82,6 +82,41 @@ def _observed_count(df: DataFrame, metric) -> tuple[DataFrame, Observation]:
     return df.observe(obs, metric.alias("n")), obs
 
 
+MERGE_SPECS = {
+    "artists": (ARTIST_KEYS, ARTIST_VALUES),
+    "albums": (ALBUM_KEYS, ALBUM_VALUES),
+    "plays": (PLAY_KEYS, PLAY_VALUES),
+}
+
+
+def merge_new_rows(store: TableStore, name: str, kept: DataFrame,
+                   stored: DataFrame | None = None) -> int:
+    """Append the batch's unseen keys of ``name`` (artists, albums or plays)
+    with their first-arrival values; returns the rows inserted, counted
+    from the write itself."""
+    keys, values = MERGE_SPECS[name]
+    stored = store.read(name) if stored is None else stored
+    new, obs = _observed_count(insert_if_absent(kept, stored, keys, values), F.count(F.lit(1)))
+    store.append(name, new)
+    return int(obs.get["n"])
+
+
+def merge_tracks(store: TableStore, kept: DataFrame) -> int:
+    """Upsert the batch's tracks through a staged replace; returns the rows
+    inserted plus matched."""
+    merged = upsert_columns(kept, store.read("tracks"), TRACK_KEYS, TRACK_UPDATES, TRACK_COLUMNS)
+    merged, obs = _observed_count(merged, F.count_if(F.col("label") != "untouched"))
+    store.replace("tracks", merged)
+    return int(obs.get["n"])
+
+
+def quarantine(store: TableStore, rejects: DataFrame, batch_id: int | None) -> None:
+    """Append rejected items to the quarantine table, each item once (a
+    response that landed twice would otherwise quarantine its items twice)."""
+    once = rejects.dropDuplicates(["response_id", "item_pos"])
+    store.append("rejects", once.withColumn("batch_id", F.lit(batch_id).cast("long")))
+
+
 def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
                batch_id: int | None = None, *,
                buffer_minutes: int = BUFFER_MINUTES, fallback_hours: int = FALLBACK_HOURS,
@@ -147,36 +182,20 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
                             F.min("played_at").alias("since")).checkpoint(eager=True)
         st = kept_stats.get
         if profile["rejects"]:
-            # A response that landed twice would quarantine its items twice.
-            rejects = rejects_from_fields(fields).dropDuplicates(["response_id", "item_pos"])
-            store.append("rejects", rejects.withColumn("batch_id", F.lit(batch_id).cast("long")))
+            quarantine(store, rejects_from_fields(fields), batch_id)
 
-        stage = "artists"
-        if st["artists"] == 0:
-            record("artists", SKIP, 0)
-        else:
-            new, obs = _observed_count(insert_if_absent(kept, store.read("artists"), ARTIST_KEYS,
-                                                        ARTIST_VALUES), F.count(F.lit(1)))
-            store.append("artists", new)
-            record("artists", SUCCESS, obs.get["n"])
-
-        stage = "albums"
-        if st["albums"] == 0:
-            record("albums", SKIP, 0)
-        else:
-            new, obs = _observed_count(insert_if_absent(kept, store.read("albums"), ALBUM_KEYS,
-                                                        ALBUM_VALUES), F.count(F.lit(1)))
-            store.append("albums", new)
-            record("albums", SUCCESS, obs.get["n"])
+        for name, present in (("artists", st["artists"]), ("albums", st["albums"])):
+            stage = name
+            if present == 0:
+                record(name, SKIP, 0)
+            else:
+                record(name, SUCCESS, merge_new_rows(store, name, kept))
 
         stage = "tracks"
         if st["rows"] == 0:
             record("tracks", SKIP, 0)
         else:
-            merged = upsert_columns(kept, store.read("tracks"), TRACK_KEYS, TRACK_UPDATES, TRACK_COLUMNS)
-            merged, obs = _observed_count(merged, F.count_if(F.col("label") != "untouched"))
-            store.replace("tracks", merged)
-            record("tracks", SUCCESS, obs.get["n"])
+            record("tracks", SUCCESS, merge_tracks(store, kept))
 
         stage = "plays"
         if before_plays is not None:
@@ -184,11 +203,8 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
         if st["rows"] == 0:
             record("plays", SKIP, 0)
         else:
-            stored = store.read_plays_since(st["since"])
-            new, obs = _observed_count(insert_if_absent(kept, stored, PLAY_KEYS, PLAY_VALUES),
-                                       F.count(F.lit(1)))
-            store.append("plays", new)
-            result.plays_inserted = int(obs.get["n"])
+            result.plays_inserted = merge_new_rows(store, "plays", kept,
+                                                   store.read_plays_since(st["since"]))
             record("plays", SUCCESS, result.plays_inserted)
         stage = "ALL"
         record("ALL", SUCCESS, result.plays_inserted)

@@ -11,6 +11,7 @@ from encore.operators import merge as merge_ops
 from encore.operators import normalize as norm
 from encore.operators.flatten import flatten_plays
 from encore.plans import ingest as plans
+from encore.plans.audit import SUCCESS, append_audit, message_for
 from encore.queries.common import LANDING_EPOCH, SINGLE_RUN_NOW, responses, tables
 from encore.queries.parse_queries import FIELDS_SQL, FLATTEN_PLAYS_SQL
 from encore.session import new_work_dir
@@ -58,20 +59,28 @@ def match_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_ops.match_keys(kept, tables(spark, tables_dir)["tracks"], ["track_id"])
 
 
+def _merge_into_copy(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Merge one run's kept rows into a fresh copy of the stored ``name``
+    table, log the count in the load audit, and read the table back."""
+    store = TableStore(spark, new_work_dir(spark, f"merge-{name}"))
+    store.seed_from(tables_dir, names=(name,))
+    kept = filter_after_cursor(spark, tables_dir).checkpoint(eager=True)
+    if name == "tracks":
+        count = plans.merge_tracks(store, kept)
+    else:
+        count = plans.merge_new_rows(store, name, kept)
+    append_audit(store, [(None, 0, name, SUCCESS, count, message_for(name, SUCCESS, count))])
+    return store.read(name)
+
+
 def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The artists table after merging one run's artists."""
-    kept = filter_after_cursor(spark, tables_dir)
-    stored = tables(spark, tables_dir)["artists"]
-    new = merge_ops.insert_if_absent(kept, stored, plans.ARTIST_KEYS, plans.ARTIST_VALUES)
-    return stored.unionByName(new.drop("first_arrival"))
+    """The artists table after merging one run's artists (appended rows)."""
+    return _merge_into_copy(spark, tables_dir, "artists")
 
 
 def upsert_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The tracks table after merging one run's tracks."""
-    kept = filter_after_cursor(spark, tables_dir)
-    stored = tables(spark, tables_dir)["tracks"]
-    return merge_ops.upsert_columns(kept, stored, plans.TRACK_KEYS, plans.TRACK_UPDATES,
-                                    norm.TRACK_COLUMNS).drop("label")
+    """The tracks table after merging one run's tracks (staged replace)."""
+    return _merge_into_copy(spark, tables_dir, "tracks")
 
 
 def _single_run_plan(spark: SparkSession, tables_dir: str) -> plans.ReplayPlan:

@@ -11,8 +11,11 @@ from encore.functions import parse_played_at as parse_ts
 from encore.functions import parse_release_date as parse_date
 from encore.functions import primary_artist as first_artist
 from encore.operators import flatten as ops
-from encore.queries.common import responses
+from encore.plans.ingest import quarantine
+from encore.queries.common import responses, tables
+from encore.session import new_work_dir
 from encore.sources.landed import distinct_responses, landed_items
+from encore.sources.store import TableStore
 
 
 def _items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,11 +47,14 @@ def flatten_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_bad_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.reject_bad_items(responses(spark, tables_dir))
+    """Quarantine the bad items of every landed response and read the
+    quarantine table back."""
+    store = TableStore(spark, new_work_dir(spark, "quarantine"))
+    quarantine(store, ops.reject_bad_items(responses(spark, tables_dir)), None)
+    return store.read("rejects").drop("batch_id")
 
 
 def conform_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from encore.queries.common import tables
     target = tables(spark, tables_dir)["tracks"].schema
     return ops.conform_to_table(flatten_plays(spark, tables_dir), target)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from encore.functions import ms_to_minutes, previous_period_start, relative_change
 from encore.operators import report as ops

@@ -42,6 +42,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """``(name, modification time)`` of the sub-folders of ``path``."""
+    if not path_exists(spark, path):
+        return []
+    fs, hpath = _hadoop_path(spark, path)
+    return [(st.getPath().getName(), int(st.getModificationTime()))
+            for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
 def delete_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created itself (staging copies only)."""
     fs, hpath = _hadoop_path(spark, path)
@@ -124,12 +133,10 @@ class TableStore:
             return self.spark.createDataFrame([], disk)
         if first is None and last is None:
             return self.spark.read.schema(disk).parquet(self.path("plays"))
-        fs, hpath = _hadoop_path(self.spark, self.path("plays"))
         prefix = PLAY_PARTITION + "="
         chosen = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if not (status.isDirectory() and name.startswith(prefix)):
+        for name, _ in list_folders(self.spark, self.path("plays")):
+            if not name.startswith(prefix):
                 continue
             day = dt.date.fromisoformat(name[len(prefix):])
             if (first is None or day >= first) and (last is None or day <= last):
@@ -177,15 +184,11 @@ class TableStore:
         if self.exists(name):
             return False
         stage_root = join_path(self.root, "_staging")
-        if not path_exists(self.spark, stage_root):
-            return False
-        fs, hpath = _hadoop_path(self.spark, stage_root)
         candidates = []
-        for status in fs.listStatus(hpath):
-            folder = status.getPath().getName()
+        for folder, mtime in list_folders(self.spark, stage_root):
             if folder.startswith(name + "-") and path_exists(
                     self.spark, join_path(stage_root, folder, "_SUCCESS")):
-                candidates.append((status.getModificationTime(), folder))
+                candidates.append((mtime, folder))
         if not candidates:
             return False
         newest = join_path(stage_root, max(candidates)[1])

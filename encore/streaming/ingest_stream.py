@@ -45,9 +45,7 @@ def start_ingest_stream(spark: SparkSession, landing_path: str, store_root: str,
     def handle(batch_df: DataFrame, epoch_id: int) -> None:
         apply_micro_batch(batch_df, store_root, landing_epoch)
 
-    writer = (stream.writeStream.foreachBatch(handle)
-              .option("checkpointLocation", checkpoint_path)
-              .queryName(f"ingest-{abs(hash(store_root)) % 10**8}"))
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

@@ -30,7 +30,7 @@ from encore.operators.flatten import flatten_plays
 from encore.operators.merge import arrivals
 from encore.session import join_path
 from encore.sources.landed import read_responses_stream
-from encore.sources.store import _hadoop_path, path_exists
+from encore.sources.store import list_folders, path_exists
 
 KEYS = ["listener_id", "played_at"]
 RECENT = T.StructType([
@@ -81,12 +81,8 @@ class _StateVersions:
         return join_path(self.root, f"v={epoch:012d}")
 
     def latest_before(self, epoch: int) -> int | None:
-        if not path_exists(self.spark, self.root):
-            return None
-        fs, hpath = _hadoop_path(self.spark, self.root)
         found = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
+        for name, _ in list_folders(self.spark, self.root):
             if name.startswith("v=") and path_exists(self.spark, join_path(self.root, name, "_SUCCESS")):
                 v = int(name[2:])
                 if v < epoch:
