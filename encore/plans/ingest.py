@@ -117,6 +117,59 @@ def quarantine(store: TableStore, rejects: DataFrame, batch_id: int | None) -> N
     store.append("rejects", once.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
 
+def profile_and_index(store: TableStore, fields: DataFrame,
+                      fallback: dt.datetime) -> tuple[dict, DataFrame]:
+    """One job over the batch: its profile (items, rejects, earliest loadable
+    play, and ``unsure``, whether a listener the index knows without
+    confirmation has items beyond the look-back, so only then older plays
+    are looked into) and the index status of its listeners, one row each,
+    fixed with a checkpoint."""
+    profile = Observation(f"profile-{uuid.uuid4().hex[:8]}")
+    unsure = Observation(f"unsure-{uuid.uuid4().hex[:8]}")
+    loadable = F.col("reject_reason").isNull()
+    listeners = (fields.observe(profile, F.count(F.lit(1)).alias("items"),
+                                F.count("reject_reason").alias("rejects"),
+                                F.min(F.when(loadable, F.col("played_at"))).alias("earliest"))
+                 .filter(loadable)
+                 .groupBy("listener_id")
+                 .agg(F.max(F.col("played_at") <= F.lit(fallback)).alias("has_old")))
+    index = (store.listener_status(listeners)
+             .observe(unsure, F.count_if(F.col("has_old") & F.col("known") & ~F.col("confirmed"))
+                      .alias("n"))
+             .checkpoint(eager=True))
+    return dict(profile.get, unsure=unsure.get["n"] > 0), index
+
+
+class ListenerRegistration:
+    """Keeps the listener index in step with one plays write: listeners of
+    the kept rows new to the index get an unconfirmed row before the write
+    and a confirmed row after it.  ``status`` holds ``listener_id, known,
+    confirmed`` of the kept rows as of the run's start, materialized, with
+    the counts of rows not known and not confirmed; nothing else writes the
+    index meanwhile."""
+
+    def __init__(self, store: TableStore, status: DataFrame, unknown: int, unconfirmed: int):
+        self.store, self.status = store, status
+        self.unknown, self.unconfirmed = unknown, unconfirmed
+
+    @classmethod
+    def for_rows(cls, store: TableStore, kept: DataFrame) -> ListenerRegistration:
+        obs = Observation(f"register-{uuid.uuid4().hex[:8]}")
+        status = (store.listener_status(kept.select("listener_id").distinct())
+                  .observe(obs, F.count_if(~F.col("known")).alias("unknown"),
+                           F.count_if(~F.col("confirmed")).alias("unconfirmed"))
+                  .checkpoint(eager=True))
+        return cls(store, status, obs.get["unknown"], obs.get["unconfirmed"])
+
+    def before_plays(self) -> None:
+        if self.unknown:
+            self.store.register_listeners(self.status.filter(~F.col("known")), confirmed=False)
+
+    def after_plays(self) -> None:
+        if self.unconfirmed:
+            self.store.register_listeners(self.status.filter(~F.col("confirmed")), confirmed=True)
+
+
 def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
                batch_id: int | None = None, *,
                buffer_minutes: int = BUFFER_MINUTES, fallback_hours: int = FALLBACK_HOURS,
@@ -139,6 +192,7 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
         return RunResult(batch_id, skipped=True)
     store.recover_replace("tracks")
     store.create_missing()
+    store.ensure_listeners()
     seq = itertools.count()
     append_audit(store, [(batch_id, next(seq), "ALL", START, 0, "Load started.")])
     result = RunResult(batch_id)
@@ -152,12 +206,7 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
     try:
         fields = item_fields(landed_items(responses))
         fallback = now - dt.timedelta(hours=fallback_hours)
-        profile = fields.agg(
-            F.count(F.lit(1)).alias("items"),
-            F.count("reject_reason").alias("rejects"),
-            F.min(F.when(F.col("reject_reason").isNull(), F.col("played_at"))).alias("earliest"),
-            F.count_if(F.col("reject_reason").isNull() & (F.col("played_at") <= F.lit(fallback)))
-             .alias("old_items")).first()
+        profile, index = profile_and_index(store, fields, fallback)
         if profile["items"] == 0:
             record("ALL", SUCCESS, 0)
             append_audit(store, rows)
@@ -165,22 +214,32 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
             return result
 
         kept_stats = Observation(f"kept-{uuid.uuid4().hex[:8]}")
+        flat = flat_from_fields(fields)
         if profile["earliest"] is not None:
             horizon = profile["earliest"] + dt.timedelta(minutes=buffer_minutes)
             flagged = kept_after_recent_cursor(
-                flat_from_fields(fields), store.read_plays_since(horizon),
+                flat, store.read_plays_since(horizon),
                 lambda: store.read_plays_before(horizon), now, profile["earliest"],
-                profile["old_items"] > 0, buffer_minutes, fallback_hours)
+                profile["unsure"], buffer_minutes, fallback_hours, listener_index=index)
             kept = flagged.filter("kept").drop("kept")
         else:
-            kept = flat_from_fields(fields).limit(0)
-        # The counts that decide SKIP and bound the key lookup are observed
-        # while the kept rows are checkpointed, without a job of their own.
+            kept = flat.limit(0)
+        # Kept rows carry their listener's index status; the counts that
+        # decide SKIP, bound the key lookup and say which index rows to write
+        # are observed while the kept rows are checkpointed, without a job of
+        # their own.
+        kept = (kept.join(index.select("listener_id", "known", "confirmed"), "listener_id", "left")
+                .select(*flat.columns, "known", "confirmed"))
         kept = kept.observe(kept_stats, F.count(F.lit(1)).alias("rows"),
                             F.count("artist_id").alias("artists"),
                             F.count("album_id").alias("albums"),
-                            F.min("played_at").alias("since")).checkpoint(eager=True)
+                            F.min("played_at").alias("since"),
+                            F.count_if(~F.col("known")).alias("unknown"),
+                            F.count_if(~F.col("confirmed")).alias("unconfirmed")).checkpoint(eager=True)
         st = kept_stats.get
+        register = ListenerRegistration(store, kept.select("listener_id", "known", "confirmed"),
+                                        st["unknown"], st["unconfirmed"])
+        kept = kept.select(*flat.columns)
         if profile["rejects"]:
             quarantine(store, rejects_from_fields(fields), batch_id)
 
@@ -198,6 +257,7 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
             record("tracks", SUCCESS, merge_tracks(store, kept))
 
         stage = "plays"
+        register.before_plays()
         if before_plays is not None:
             before_plays(batch_id)
         if st["rows"] == 0:
@@ -205,6 +265,7 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
         else:
             result.plays_inserted = merge_new_rows(store, "plays", kept,
                                                    store.read_plays_since(st["since"]))
+            register.after_plays()
             record("plays", SUCCESS, result.plays_inserted)
         stage = "ALL"
         record("ALL", SUCCESS, result.plays_inserted)
@@ -365,6 +426,7 @@ def apply_replay(store: TableStore, responses: DataFrame, landing_epoch: dt.date
     checkpoint_root(spark)
     store.recover_replace("tracks")
     store.create_missing()
+    store.ensure_listeners()
     if store.exists("load_audit"):
         responses = responses.join(finished_batches(store), "batch_id", "left_anti")
     stored = {name: store.read(name) for name in ("artists", "albums", "tracks", "plays")}
@@ -376,7 +438,10 @@ def apply_replay(store: TableStore, responses: DataFrame, landing_epoch: dt.date
     store.append("artists", plan.new_artists)
     store.append("albums", plan.new_albums)
     store.replace("tracks", plan.tracks)
+    register = ListenerRegistration.for_rows(store, plan.kept)
+    register.before_plays()
     store.append("plays", plan.new_plays)
+    register.after_plays()
     now = dt.datetime.now(dt.timezone.utc)
     message = (F.when(F.col("status") == SKIP, F.lit("No new data."))
                .when(F.col("status") == START, F.lit("Load started."))

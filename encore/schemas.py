@@ -150,6 +150,14 @@ REFRESH_AUDIT = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
+# Listeners known to the store.  A ``confirmed`` row is appended once the
+# listener's plays are written; an unconfirmed row is appended just before, so
+# a listener without any row has no stored play at all.
+LISTENERS = T.StructType([
+    T.StructField("listener_id", T.LongType()),
+    T.StructField("confirmed", T.BooleanType()),
+])
+
 # Stored tables of the ingest job, by name, in load order.
 TABLE_SCHEMAS = {
     "artists": ARTISTS,

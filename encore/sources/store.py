@@ -71,7 +71,16 @@ def read_tables(spark: SparkSession, tables_dir: str,
 
 
 class TableStore:
-    """Stored artists, albums, tracks and plays, plus audit and reject tables."""
+    """Stored artists, albums, tracks and plays, plus audit and reject tables
+    and the listener index.
+
+    The listener index (``listeners``) answers "does this listener have any
+    stored play?" without reading plays.  Every writer of plays appends an
+    unconfirmed row for each listener new to the index *before* writing
+    plays and a confirmed row *after*, so a listener without any row has no
+    stored play, and one with a confirmed row has some.  Only a listener left
+    unconfirmed by a run that stopped in between is still looked up in plays.
+    """
 
     AUDIT_SCHEMAS = {
         "load_audit": schemas.LOAD_AUDIT,
@@ -90,6 +99,8 @@ class TableStore:
     def schema(self, name: str) -> T.StructType:
         if name in schemas.TABLE_SCHEMAS:
             return schemas.TABLE_SCHEMAS[name]
+        if name == "listeners":
+            return schemas.LISTENERS
         return self.AUDIT_SCHEMAS[name]
 
     def exists(self, name: str) -> bool:
@@ -207,6 +218,37 @@ class TableStore:
             return
         writer_df.write.mode(mode).parquet(self.path(name))
 
+    # -------------------------------------------------------- listener index
+    def ensure_listeners(self) -> None:
+        """Build the listener index from stored plays when the store has none
+        (a store written before the index existed): one scan of the plays'
+        listener column, once per store."""
+        if not self.exists("listeners"):
+            self.rebuild_listeners()
+
+    def rebuild_listeners(self) -> None:
+        """Write the index anew as one confirmed row per listener in plays."""
+        known = (self.read("plays").select("listener_id").distinct()
+                 .withColumn("confirmed", F.lit(True)))
+        self._write("listeners", known, "overwrite")
+
+    def listener_status(self, listeners: DataFrame) -> DataFrame:
+        """The rows of ``listeners`` (one per listener) with ``known`` (the
+        index holds a row) and ``confirmed`` (it holds a confirmed row).  Only
+        index rows of the given listeners reach the aggregate."""
+        index = self.read("listeners").join(listeners.select("listener_id"), "listener_id", "left_semi")
+        rows = index.groupBy("listener_id").agg(F.max(F.col("confirmed").cast("int")).alias("_c"))
+        return (listeners.join(rows, "listener_id", "left")
+                .withColumn("known", F.col("_c").isNotNull())
+                .withColumn("confirmed", F.coalesce(F.col("_c") == 1, F.lit(False)))
+                .drop("_c"))
+
+    def register_listeners(self, listener_ids: DataFrame, confirmed: bool) -> None:
+        """Append one index row per distinct listener id given (the caller
+        passes only ids that lack such a row)."""
+        self.append("listeners", listener_ids.select("listener_id").distinct().withColumn(
+            "confirmed", F.lit(bool(confirmed))))
+
     def mark_finished(self, batch_id: int) -> None:
         """Record that a batch's run ended successfully."""
         fs, hpath = _hadoop_path(self.spark, join_path(self.root, "_finished", f"batch-{int(batch_id)}"))
@@ -220,3 +262,5 @@ class TableStore:
         snap = read_tables(self.spark, tables_dir, names)
         for name in names:
             self._write(name, snap[name], "overwrite")
+        if "plays" in names:
+            self.rebuild_listeners()

@@ -90,8 +90,12 @@ def _ts(s):
     return dt.datetime.fromisoformat(s.replace("Z", "+00:00"))
 
 
-def test_pruned_cursor_equals_full_cursor(spark, tmp_path):
-    now = dt.datetime(2025, 6, 10, tzinfo=UTC)
+CURSOR_NOW = dt.datetime(2025, 6, 10, tzinfo=UTC)
+
+
+def _cursor_case(spark):
+    """Stored plays and one landed batch covering every cursor case."""
+    now = CURSOR_NOW
     stored = [
         (1, _ts("2025-06-09T20:00:00Z"), "s"),   # recent history
         (2, _ts("2025-05-01T08:00:00Z"), "s"),   # old history only
@@ -111,7 +115,12 @@ def test_pruned_cursor_equals_full_cursor(spark, tmp_path):
         rows.append((100 + i, 1, listener, now, its))
     flat = flatten_plays(responses_frame(spark, rows))
     plays = spark.createDataFrame(stored, schemas.PLAYS)
+    return rows, flat, plays
 
+
+def test_pruned_cursor_equals_full_cursor(spark, tmp_path):
+    now = CURSOR_NOW
+    rows, flat, plays = _cursor_case(spark)
     full = cur.filter_after_cursor(flat, cur.ingest_cursor(flat.select("listener_id"), plays, now))
     earliest = flat.agg(F.min("played_at")).first()[0]
     horizon = earliest + dt.timedelta(minutes=30)
@@ -147,3 +156,70 @@ def test_interrupted_replace_is_recovered_from_the_staged_copy(spark, tmp_path):
     assert store.recover_replace("tracks")
     assert sorted(store.read("tracks").collect()) == sorted(new.collect())
     assert not store.recover_replace("tracks")
+
+
+def _index(spark, rows):
+    return spark.createDataFrame(rows, "listener_id long, known boolean, confirmed boolean")
+
+
+def _never_read():
+    raise AssertionError("older plays must not be read")
+
+
+def test_listener_index_replaces_the_history_probe(spark):
+    now = CURSOR_NOW
+    _, flat, plays = _cursor_case(spark)
+    full = cur.filter_after_cursor(flat, cur.ingest_cursor(flat.select("listener_id"), plays, now))
+    want = sorted((r.listener_id, r.played_at) for r in full.collect())
+    earliest = flat.agg(F.min("played_at")).first()[0]
+    horizon = earliest + dt.timedelta(minutes=30)
+    recent = plays.filter(F.col("played_at") >= F.lit(horizon))
+    older = plays.filter(F.col("played_at") < F.lit(horizon))
+
+    def kept(index, probe, older_plays):
+        out = cur.kept_after_recent_cursor(flat, recent, older_plays, now, earliest, probe,
+                                           listener_index=index)
+        return sorted((r.listener_id, r.played_at) for r in out.filter("kept").collect())
+
+    # Every listener with plays confirmed, listener 3 unknown: no read of older plays.
+    exact = _index(spark, [(1, True, True), (2, True, True), (3, False, False),
+                           (4, True, True), (5, True, True)])
+    assert kept(exact, False, _never_read) == want
+    # Listeners 2 and 3 left unconfirmed by a stopped run: only they are probed,
+    # and the probe tells 2 (older plays) from 3 (none).
+    unsure = _index(spark, [(1, True, True), (2, True, False), (3, True, False),
+                            (4, True, True), (5, True, True)])
+    assert kept(unsure, True, lambda: older) == want
+
+
+def test_store_keeps_the_listener_index_in_step_with_plays(spark, tmp_path):
+    now = CURSOR_NOW
+    rows, flat, plays = _cursor_case(spark)
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.create_missing()
+    store.append("plays", plays)
+    store.rebuild_listeners()
+
+    def stop(_batch):
+        raise RuntimeError("stopped before plays")
+
+    try:
+        run_ingest(store, responses_frame(spark, rows), now, batch_id=1, before_plays=stop)
+    except RuntimeError:
+        pass
+    index = {(r.listener_id, r.confirmed) for r in store.read("listeners").collect()}
+    # Listener 3 is new: registered unconfirmed before the plays write that never came.
+    assert (3, False) in index and (3, True) not in index
+    run_ingest(store, responses_frame(spark, rows), now, batch_id=1)
+    index = store.read("listeners")
+    confirmed = {r.listener_id for r in index.filter("confirmed").collect()}
+    with_plays = {r.listener_id for r in store.read("plays").select("listener_id").distinct().collect()}
+    assert confirmed == with_plays == {1, 2, 3, 4, 5}
+    assert index.count() == 6  # listener 3 once unconfirmed, once confirmed
+
+    # The rerun after the stop ends as an uninterrupted run.
+    clean = TableStore(spark, str(tmp_path / "clean"))
+    clean.create_missing()
+    clean.append("plays", plays)
+    run_ingest(clean, responses_frame(spark, rows), now, batch_id=1)
+    assert sorted(store.read("plays").collect()) == sorted(clean.read("plays").collect())
