@@ -3,9 +3,13 @@
 One run takes a landed batch, flattens its items (quarantining bad ones),
 keeps the plays strictly newer than each listener's cursor, and merges
 artists and albums (insert if absent), tracks (column upsert) and finally
-plays (insert if absent).  Plays are written last because they are the only
-input of the cursor: a run that stops before them is simply run again and
-sees the same cursor and the same kept rows, and every merge converges.
+plays (insert if absent).  Plays decide the cursor and are written last: a
+run that stops before them is simply run again and sees the same cursor and
+the same kept rows, and every merge converges.  The store's listener index
+stands in for older plays when telling first-time listeners apart; new
+listeners get an unconfirmed index row before the plays write and a
+confirmed one after it, and an unconfirmed listener is looked up in plays,
+so a stop between the two changes no cursor either.
 
 Two ways to apply batches:
 
@@ -182,9 +186,11 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
     dimension writes and before the plays write.
 
     Stored plays are read only where the batch needs them: the partitions
-    from the batch's earliest item on (for cursors and key lookups), and
-    older partitions only to tell a first-time listener from one whose last
-    play is older, when the batch holds items beyond the look-back.
+    from the batch's earliest item on (for cursors and key lookups).  The
+    store's listener index tells a first-time listener from one whose last
+    play is older; older partitions are read only for listeners the index
+    holds unconfirmed (a run stopped between its index and plays writes)
+    that have items beyond the look-back.
     """
     spark = store.spark
     checkpoint_root(spark)
