@@ -24,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.components import connected_components
@@ -35,6 +35,8 @@ from encore.llm.tokens import Sets, line_starts, lower_words, shingles, text_sli
 #: Shingles that share a counter only blur the order of rare ones.
 FREQUENCY_CELLS = 1 << 20
 _CHUNK = 1 << 12
+#: A shingle counted this much above the table's mean counts as crowded.
+CROWDED = 1000
 
 
 @dataclass(frozen=True)
@@ -105,20 +107,44 @@ def item_table(docs: DataFrame, measure: Measure) -> DataFrame:
 
 
 def prefix_index(docs: DataFrame, measure: Measure, frequencies: np.ndarray) -> DataFrame:
-    """The rare-first prefixes of all items: ``shingle``, ``item``, ``position``."""
+    """The rare-first prefixes of all items: ``shingle``, ``item``, ``position``, and
+    ``crowded`` where very many items may share the shingle."""
     shared = docs.sparkSession.sparkContext.broadcast(frequencies)
+    limit = frequencies.mean() + CROWDED
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, raw, offsets in text_slices(batches):
             sets, _ = measure.sets(raw, offsets)
-            values, number, position = sets.rare_first(shared.value, measure.percent)
+            values, number, position, count = sets.rare_first(shared.value, measure.percent)
             yield pa.RecordBatch.from_pydict({"shingle": values, "item": sets.ids()[number],
-                                              "position": position.astype(np.int32)})
+                                              "position": position.astype(np.int32), "crowded": count > limit})
 
-    return docs.select("text").mapInArrow(rows, "shingle long, item long, position int")
+    return docs.select("text").mapInArrow(rows, "shingle long, item long, position int, crowded boolean")
 
 
-def _may_link(measure: Measure, positions: bool = True) -> Column:
+def gather(index: DataFrame) -> DataFrame:
+    """Gather the items of each shared shingle around the smallest of them.
+
+    Returns ``centre``, ``item`` and the item's first ``position`` under that
+    centre.  Crowded shingles are reduced before the shuffle and joined back,
+    so that their rows can be split over tasks; all others have a bounded
+    number of rows and need one shuffle.
+    """
+    ends = [F.min("item").alias("centre"), F.max("item").alias("last")]
+    crowded = index.where("crowded")
+    crowded = crowded.join(crowded.groupBy("shingle").agg(*ends), "shingle")
+    same = Window.partitionBy("shingle")
+    others = index.where("not crowded").select("*", F.min("item").over(same).alias("centre"),
+                                               F.max("item").over(same).alias("last"))
+    return (others.unionByName(crowded).where("centre <> last")
+            .groupBy("centre", "item").agg(F.min("position").alias("position")))
+
+
+def _apart(measure: Measure) -> Column:
+    return sum((F.bit_count(F.col(f"a.{x}").bitwiseXOR(F.col(f"b.{x}"))) for x in measure.parities), F.lit(0))
+
+
+def _may_link(measure: Measure) -> Column:
     """Length, position and parity filters on items ``a`` and ``b``.
 
     With s the sum of both sizes, a link needs an overlap of at least
@@ -127,11 +153,10 @@ def _may_link(measure: Measure, positions: bool = True) -> Column:
     bits that differ.
     """
     t, size = measure.percent, F.col("a.n") + F.col("b.n")
-    apart = sum((F.bit_count(F.col(f"a.{x}").bitwiseXOR(F.col(f"b.{x}"))) for x in measure.parities), F.lit(0))
     rest = F.least(F.col("a.n") - F.col("a.position"), F.col("b.n") - F.col("b.position"))
     return ((100 * F.least("a.n", "b.n") >= t * F.greatest("a.n", "b.n"))
-            & (((100 + t) * rest >= t * size) if positions else F.lit(True))
-            & (size * (100 - t) >= apart * (100 + t)))
+            & ((100 + t) * rest >= t * size)
+            & (size * (100 - t) >= _apart(measure) * (100 + t)))
 
 
 def _overlap(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -176,17 +201,13 @@ def similar_groups(docs: DataFrame, items: DataFrame, measure: Measure) -> DataF
     Items without a link are left out, and equal items are one item.
     """
     index = written(prefix_index(docs, measure, shingle_frequencies(docs, measure)), "prefixes")
-    repeated = fixed(index.groupBy("shingle").agg(F.min("item").alias("centre"), F.max("item").alias("last"))
-                     .where("centre <> last").drop("last"))
-    gathered = index.join(small(repeated), "shingle").groupBy("centre", "item").agg(F.min("position").alias("position"))
     sizes = items.groupBy("item").agg(F.first("n").alias("n"), *(F.first(x).alias(x) for x in measure.parities))
-    gathered = written(gathered.join(sizes, "item"), "gatherings")
+    gathered = written(gather(index).join(sizes, "item"), "gatherings")
 
     centres = gathered.where("item = centre")
-    apart = sum((F.bit_count(F.col(f"a.{x}").bitwiseXOR(F.col(f"b.{x}"))) for x in measure.parities), F.lit(0))
     nearest = (gathered.alias("a").join(centres.alias("b"), (F.col("a.centre") == F.col("b.centre"))
                                         & (F.col("a.item") != F.col("b.item")) & _may_link(measure))
-               .select(F.col("a.item").alias("a"), F.col("b.item").alias("b"), apart.alias("apart"))
+               .select(F.col("a.item").alias("a"), F.col("b.item").alias("b"), _apart(measure).alias("apart"))
                .groupBy("a").agg(F.min(F.struct("apart", "b")).getField("b").alias("b")))
     first_links = verify(_once(nearest), docs, items, measure)
     groups = connected_components(first_links)

@@ -1,7 +1,7 @@
 """Vectorised words, shingles and set signatures of whole texts.
 
 All functions work on the raw UTF-8 bytes of an Arrow text column, a slice of
-rows at a time, so memory depends on the slice (about a megabyte of text, or
+rows at a time, so memory depends on the slice (about 256 KB of text, or
 one document if that is longer) and never on the table.
 
 Words are runs of bytes other than space, tab, line feed, vertical tab, form
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -164,8 +164,9 @@ class Sets:
         odd = np.bincount(which + cell, minlength=len(self.begin) * bits).astype(np.uint8) & 1
         return np.packbits(odd).view(np.int64).reshape(len(self.begin), bits // 64)
 
-    def rare_first(self, frequency: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The prefix of each set in rare-first order: values, set numbers, positions.
+    def rare_first(self, frequency: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+        """The prefix of each set in rare-first order: values, set numbers,
+        positions and table counts (never below the value's own count).
 
         Two sets whose similarity reaches ``percent`` share a value in their
         prefixes.  Equal frequencies are ordered by value, so the order is the
@@ -176,4 +177,4 @@ class Sets:
         order = np.lexsort((heavy, number))
         position = np.arange(len(order)) - np.repeat(self.begin, self.size)
         keep = position < np.repeat(self.size + 1 - -(-percent * self.size // 100), self.size)
-        return self.values[order][keep].view(np.int64), number[keep], position[keep]
+        return self.values[order][keep].view(np.int64), number[keep], position[keep], heavy[order][keep]
