@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.shared import small, written
-from encore.llm.similarity import Measure, item_table, similar_groups
+from encore.llm.similarity import Measure, similar_groups
 
 
 def document_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -18,12 +18,8 @@ def document_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     text and text without words have none and link with nothing.  Other columns
     of ``docs`` are ignored.  ``doc_id`` must be unique.
     """
-    measure = Measure(words=words, percent=percent)
     docs = docs.select("doc_id", "text")
-    items = written(item_table(docs, measure), "documents")
-    groups = similar_groups(docs, items, measure)
-    labels = (items.select("doc_id", "n", "item").join(small(groups), F.col("item") == F.col("node"), "left")
-              .select("doc_id", "n", F.coalesce("component", "item").alias("label")))
+    labels = similar_groups(docs, Measure(words=words, percent=percent))
     lowest = labels.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     found = labels.join(lowest, "label").select("doc_id", "n", "component_id")
     return (docs.select("doc_id").join(found, "doc_id", "left")

@@ -8,9 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.llm.document_join import document_groups
+from encore.llm.line_dedup import drop_repeated_lines
 from encore.llm.shared import table
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group documents whose five-word shingles are at least 75% similar."""
     return document_groups(table(spark, sf_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents without lines that are at least 75% similar to an earlier line."""
+    return drop_repeated_lines(table(spark, sf_dir, "documents")).select("doc_id", "lines_removed", "text")

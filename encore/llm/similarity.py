@@ -86,40 +86,39 @@ def shingle_frequencies(docs: DataFrame, measure: Measure) -> np.ndarray:
     return total.reshape(-1)
 
 
-def item_table(docs: DataFrame, measure: Measure) -> DataFrame:
-    """One row per item with words: ``doc_id``, ``line`` (0 for documents),
-    ``item`` (the id of its set), ``n`` (set size) and parity bits."""
+def signatures(docs: DataFrame, measure: Measure) -> tuple[DataFrame, DataFrame]:
+    """Write and return the items of all texts and their rare-first prefixes.
+
+    Items: one row per item with words, with ``doc_id``, ``line`` (0 for
+    documents), ``item`` (the id of its set), ``n`` (set size) and parity bits.
+    Prefixes: ``shingle``, ``item``, ``position``, and ``crowded`` where very
+    many items may share the shingle.
+    """
+    frequencies = shingle_frequencies(docs, measure)
+    shared = docs.sparkSession.sparkContext.broadcast(frequencies)
+    limit = frequencies.mean() + CROWDED
+    schema = ("shingle long, position int, crowded boolean, item long, doc_id long, line long, n long, "
+              + ", ".join(f"{x} long" for x in measure.parities))
+    names = [x.split()[0] for x in schema.split(", ")]
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, raw, offsets in text_slices(batches):
             sets, begins = measure.sets(raw, offsets)
             doc = np.searchsorted(offsets, begins, "right") - 1 if measure.lines else np.arange(len(batch))
             line = np.arange(len(begins)) - np.searchsorted(doc, doc) if measure.lines else np.zeros(len(batch), np.int64)
-            doc, line = doc[sets.owner], line[sets.owner]
-            parities = sets.parities(measure.parity_bits)
+            ids, parities = sets.ids(), sets.parities(measure.parity_bits)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(doc)), pa.array(line), pa.array(sets.ids()), pa.array(sets.size),
-                 *(pa.array(parities[:, i]) for i in range(parities.shape[1]))],
-                names=["doc_id", "line", "item", "n", *measure.parities])
-
-    schema = "doc_id long, line long, item long, n long, " + ", ".join(f"{x} long" for x in measure.parities)
-    return docs.select("doc_id", "text").mapInArrow(rows, schema)
-
-
-def prefix_index(docs: DataFrame, measure: Measure, frequencies: np.ndarray) -> DataFrame:
-    """The rare-first prefixes of all items: ``shingle``, ``item``, ``position``, and
-    ``crowded`` where very many items may share the shingle."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequencies)
-    limit = frequencies.mean() + CROWDED
-
-    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, raw, offsets in text_slices(batches):
-            sets, _ = measure.sets(raw, offsets)
+                [pa.nulls(len(ids), pa.int64()), pa.nulls(len(ids), pa.int32()), pa.nulls(len(ids), pa.bool_()), pa.array(ids),
+                 batch.column("doc_id").take(pa.array(doc[sets.owner])), pa.array(line[sets.owner]), pa.array(sets.size),
+                 *(pa.array(parities[:, i]) for i in range(parities.shape[1]))], names=names)
             values, number, position, count = sets.rare_first(shared.value, measure.percent)
-            yield pa.RecordBatch.from_pydict({"shingle": values, "item": sets.ids()[number],
-                                              "position": position.astype(np.int32), "crowded": count > limit})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(values), pa.array(position.astype(np.int32)), pa.array(count > limit), pa.array(ids[number]),
+                 *[pa.nulls(len(values), pa.int64())] * (3 + parities.shape[1])], names=names)
 
-    return docs.select("text").mapInArrow(rows, "shingle long, item long, position int, crowded boolean")
+    table = written(docs.select("doc_id", "text").mapInArrow(rows, schema), "signatures")
+    return (table.where("shingle is null").drop("shingle", "position", "crowded"),
+            table.where("shingle is not null").select("shingle", "item", "position", "crowded"))
 
 
 def gather(index: DataFrame) -> DataFrame:
@@ -194,13 +193,14 @@ def verify(pairs: DataFrame, docs: DataFrame, items: DataFrame, measure: Measure
     return fixed(both.where((100 + measure.percent) * F.col("both") >= measure.percent * F.col("size")).select("a", "b"))
 
 
-def similar_groups(docs: DataFrame, items: DataFrame, measure: Measure) -> DataFrame:
-    """Groups of linked items: ``node`` and ``component``, the smallest item.
+def similar_groups(docs: DataFrame, measure: Measure) -> DataFrame:
+    """Label the items of all texts with their groups of linked items.
 
-    ``docs`` has ``doc_id`` and ``text``; ``items`` is its written item table.
-    Items without a link are left out, and equal items are one item.
+    ``docs`` has ``doc_id`` (unique) and ``text``.  Returns ``doc_id``,
+    ``line``, ``n`` and ``label`` for every item with words; items have the
+    same label if links connect them or their sets are equal.
     """
-    index = written(prefix_index(docs, measure, shingle_frequencies(docs, measure)), "prefixes")
+    items, index = signatures(docs, measure)
     sizes = items.groupBy("item").agg(F.first("n").alias("n"), *(F.first(x).alias(x) for x in measure.parities))
     gathered = written(gather(index).join(sizes, "item"), "gatherings")
 
@@ -221,7 +221,9 @@ def similar_groups(docs: DataFrame, items: DataFrame, measure: Measure) -> DataF
                                        & (F.col("a.component") != F.col("b.component")) & _may_link(measure))
             .select(F.col("a.item").alias("a"), F.col("b.item").alias("b")))
     links = verify(_once(rest), docs, items, measure)
-    return connected_components(first_links.unionByName(links))
+    groups = small(connected_components(first_links.unionByName(links)))
+    return (items.join(groups, F.col("item") == F.col("node"), "left")
+            .select("doc_id", "line", "n", F.coalesce("component", "item").alias("label")))
 
 
 def _once(pairs: DataFrame) -> DataFrame:
