@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.llm.document_join import document_groups
 from encore.llm.line_dedup import drop_repeated_lines
+from encore.llm.quality import judge_quality
 from encore.llm.shared import table
+from encore.llm.url_rules import judge_urls, rule_table
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -20,3 +22,19 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents without lines that are at least 75% similar to an earlier line."""
     return drop_repeated_lines(table(spark, sf_dir, "documents")).select("doc_id", "lines_removed", "text")
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text statistics and the quality verdict of every document."""
+    return judge_quality(table(spark, sf_dir, "documents"))
+
+
+#: Rules of the page filter: verdict, host (with subdomains) and path start.
+PAGE_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
+              ("block", "net", "/es/"), ("block", "net", "/fr/")]
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The longest rule that fits each page's URL, and its verdict."""
+    pages = table(spark, sf_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rule_table(spark, PAGE_RULES)).select("page_id", "host", "path", "rule", "verdict")
