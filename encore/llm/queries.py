@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.llm.document_join import document_groups
+from encore.llm.embedding_dedup import similar_vectors
 from encore.llm.line_dedup import drop_repeated_lines
 from encore.llm.quality import judge_quality
 from encore.llm.shared import table
@@ -38,3 +39,8 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The longest rule that fits each page's URL, and its verdict."""
     pages = table(spark, sf_dir, "pages").select("page_id", "url")
     return judge_urls(pages, rule_table(spark, PAGE_RULES)).select("page_id", "host", "path", "rule", "verdict")
+
+
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Vectors of equal label linked by a cosine of at least 0.93."""
+    return similar_vectors(table(spark, sf_dir, "embeddings"))
