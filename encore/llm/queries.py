@@ -5,11 +5,16 @@ Each query takes ``(spark, sf_dir)``, the folder of the tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from encore.llm.bpe import decode_documents, encode_documents
 from encore.llm.document_join import document_groups
 from encore.llm.embedding_dedup import similar_vectors
 from encore.llm.line_dedup import drop_repeated_lines
+from encore.llm.packing import pack_documents
 from encore.llm.quality import judge_quality
 from encore.llm.shared import table
 from encore.llm.url_rules import judge_urls, rule_table
@@ -44,3 +49,25 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Vectors of equal label linked by a cosine of at least 0.93."""
     return similar_vectors(table(spark, sf_dir, "embeddings"))
+
+
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token counts and digests of the ids and the decoded text of every document."""
+    found = decode_documents(encode_documents(table(spark, sf_dir, "documents"), _tokenizer()), _tokenizer())
+    return found.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+#: Id that ends a document in packed sequences.
+END_ID = 1
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where the pieces of every document lie in sequences of 2,048 tokens."""
+    pieces = pack_documents(table(spark, sf_dir, "documents"), _tokenizer(), END_ID)
+    return pieces.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
