@@ -16,6 +16,7 @@ from encore.llm.embedding_dedup import similar_vectors
 from encore.llm.line_dedup import drop_repeated_lines
 from encore.llm.packing import pack_documents
 from encore.llm.quality import judge_quality
+from encore.llm.repeats import drop_repeated_passages
 from encore.llm.shared import table
 from encore.llm.url_rules import judge_urls, rule_table
 
@@ -71,3 +72,9 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = pack_documents(table(spark, sf_dir, "documents"), _tokenizer(), END_ID)
     return pieces.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents without passages of 100 bytes and more that occur earlier."""
+    found = drop_repeated_passages(table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
