@@ -6,6 +6,7 @@ Each query takes ``(spark, sf_dir)``, the folder of the tables.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ from encore.llm.packing import pack_documents
 from encore.llm.quality import judge_quality
 from encore.llm.repeats import drop_repeated_passages
 from encore.llm.shared import table
+from encore.llm.shards import whole_sequences, write_shards
 from encore.llm.url_rules import judge_urls, rule_table
+from encore.session import checkpoint_root, join_path
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,3 +81,17 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents without passages of 100 bytes and more that occur earlier."""
     found = drop_repeated_passages(table(spark, sf_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+#: Key of the training order.
+ORDER_KEY = 20250601
+
+
+def training_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents as packed sequences in training order.
+
+    Returns where each sequence lies, with the documents that it holds.
+    """
+    pieces = pack_documents(table(spark, sf_dir, "documents"), _tokenizer(), END_ID)
+    folder = join_path(checkpoint_root(spark), f"shards-{uuid.uuid4().hex[:12]}")
+    return write_shards(whole_sequences(pieces, 2048, pad_id=END_ID), folder, ORDER_KEY)

@@ -20,9 +20,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore.llm.shared import BROADCAST_ROWS, small, written
 from encore.llm.tokens import span_hashes, text_slices
@@ -275,33 +277,43 @@ def repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     return written(spans.mapInArrow(merge, "doc_id long, begins array<long>, ends array<long>"), "repeated-passages")
 
 
+ADDED = ["n_bytes", "n_removed", "n_spans", "kept"]
+
+
 def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     """Cut repeated passages out of all texts.
 
-    Returns ``doc_id``, ``n_bytes`` (of the text; 0 for NULL), ``n_removed``,
-    ``n_spans`` and ``kept``, the remaining bytes end to end.  A span may start
-    or end within a character, so ``kept`` is BINARY.
+    Adds to all rows and columns of ``docs`` (replacing columns of these
+    names): ``n_bytes`` of the text (0 for NULL), ``n_removed``, ``n_spans``
+    and ``kept``, the remaining bytes end to end.  A span may start or end
+    within a character, so ``kept`` is BINARY; see ``whole_characters``.
     """
-    found = repeated_passages(docs, length)
-    few = (found.agg(F.sum(F.size("begins"))).first()[0] or 0) <= BROADCAST_ROWS
+    found = repeated_passages(docs, length).withColumnsRenamed({"begins": "__begins", "ends": "__ends"})
+    few = (found.agg(F.sum(F.size("__begins"))).first()[0] or 0) <= BROADCAST_ROWS
+    docs = docs.drop(*ADDED)
+    names = docs.columns
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, raw, offsets in text_slices(batches):
             gone = np.zeros(len(raw) + 1, np.int64)
             spans = np.zeros(len(batch), np.int64)
-            for i, (begin, end) in enumerate(zip(batch.column("begins"), batch.column("ends"), strict=True)):
+            for i, (begin, end) in enumerate(zip(batch.column("__begins"), batch.column("__ends"), strict=True)):
                 if begin.is_valid:
                     spans[i] = len(begin)
                     np.add.at(gone, offsets[i] + begin.values.to_numpy(), 1)
                     np.add.at(gone, offsets[i] + end.values.to_numpy(), -1)
             stays = np.cumsum(gone[:-1]) == 0
             kept = np.r_[0, np.cumsum(stays)][offsets]
-            data = raw[stays].tobytes()
-            size = np.diff(offsets)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(size), pa.array(size - np.diff(kept)), pa.array(spans),
-                 pa.array([data[a:b] for a, b in zip(kept[:-1].tolist(), kept[1:].tolist(), strict=True)], pa.binary())],
-                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            data, size = raw[stays].tobytes(), np.diff(offsets)
+            parts = pa.array([data[a:b] for a, b in zip(kept[:-1].tolist(), kept[1:].tolist(), strict=True)], pa.binary())
+            columns = [batch.column(x) for x in names]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(size), pa.array(size - np.diff(kept)), pa.array(spans), parts],
+                                             names=[*names, *ADDED])
+
+    schema = T.StructType([*docs.schema, *(T.StructField(x, T.LongType()) for x in ADDED[:3]), T.StructField("kept", T.BinaryType())])
+    return docs.join(F.broadcast(found) if few else found, "doc_id", "left").mapInArrow(rows, schema)
+
 
-    return (docs.select("doc_id", "text").join(F.broadcast(found) if few else found, "doc_id", "left")
-            .mapInArrow(rows, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+def whole_characters(data: pd.Series) -> pd.Series:
+    """Bytes as text, without the parts of characters that a cut left over."""
+    return data.map(lambda x: x.decode("utf-8", "ignore"))
