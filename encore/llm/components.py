@@ -12,7 +12,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Label every linked node with the smallest node that it can reach.
 
     ``links`` has columns ``a`` and ``b`` (BIGINT).  Returns ``node`` and
-    ``component``, one row per node that has a link to another node.
+    ``component`` for every node that reaches a smaller one; all other nodes
+    are the smallest of their component.
 
     Each round hangs the larger neighbours of every node, then the node itself
     and its smaller neighbours, under the smallest neighbour.  Links only ever

@@ -38,7 +38,8 @@ def drop_repeated_lines(docs: DataFrame, words: int = 5, percent: int = 75) -> D
     """Remove later matches from ``text``; see ``later_matches``.
 
     All rows and columns stay, in their order; ``lines_removed`` is added (and
-    replaces a column of that name).  NULL and empty texts are unchanged.
+    replaces a column of that name).  NULL and empty texts are unchanged.  A document of
+    which every line repeats keeps its row with an empty text.
     """
     gone = written(later_matches(docs, words, percent), "repeated-lines")
     few = gone.count() <= BROADCAST_ROWS

@@ -98,6 +98,15 @@ def compression_verdict(text: bytes, compressor: zstandard.ZstdCompressor) -> tu
     return ratio, odd, not _outside(len(text), ratio) and odd <= ODD_CHUNKS
 
 
+def _judge(raw: np.ndarray, offsets: np.ndarray, compressor: zstandard.ZstdCompressor) -> dict[str, np.ndarray]:
+    counts = text_statistics(raw, offsets)
+    failed = (counts["n_words"] < 50) | (100 * counts["n_repeat_words"] > 50 * counts["n_words"])
+    data = raw.tobytes()
+    ratio, odd, fits = zip(*(compression_verdict(data[a:b], compressor)
+                             for a, b in zip(offsets[:-1], offsets[1:], strict=True)), strict=True)
+    return counts | {"base_failed": failed, "ratio": np.array(ratio), "odd_chunks": np.array(odd), "kept": ~failed & np.array(fits)}
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Count basic text statistics and judge every document.
 
@@ -115,14 +124,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=LEVEL)
         for batch, raw, offsets in text_slices(batches):
-            counts = text_statistics(raw, offsets)
-            failed = (counts["n_words"] < 50) | (100 * counts["n_repeat_words"] > 50 * counts["n_words"])
-            data = raw.tobytes()
-            ratio, odd, fits = zip(*(compression_verdict(data[a:b], compressor)
-                                     for a, b in zip(offsets[:-1], offsets[1:], strict=True)), strict=True)
-            yield pa.RecordBatch.from_pydict(
-                {"doc_id": batch.column("doc_id"), **counts, "base_failed": failed, "ratio": np.array(ratio),
-                 "odd_chunks": np.array(odd), "kept": ~failed & np.array(fits)})
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), **_judge(raw, offsets, compressor)})
 
     return docs.select("doc_id", "text").mapInArrow(
         rows, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -139,11 +141,6 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=LEVEL)
         for batch, raw, offsets in text_slices(batches):
-            counts = text_statistics(raw, offsets)
-            keep = (counts["n_words"] >= 50) & (100 * counts["n_repeat_words"] <= 50 * counts["n_words"])
-            data = raw.tobytes()
-            for i in np.flatnonzero(keep):
-                keep[i] = compression_verdict(data[offsets[i]:offsets[i + 1]], compressor)[2]
-            yield batch.filter(pa.array(keep))
+            yield batch.filter(pa.array(_judge(raw, offsets, compressor)["kept"]))
 
     return docs.mapInArrow(rows, docs.schema).select(columns)
