@@ -18,7 +18,7 @@ LOCAL_OFFSET_HOURS = 7
 # one to six digits, then 'Z' or a +HH:MM / -HH:MM offset.
 PLAYED_AT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
 
 
@@ -33,26 +33,23 @@ def parse_played_at(text: Column | str) -> Column:
     return F.when(t.rlike(PLAYED_AT_PATTERN), t.try_cast("timestamp"))
 
 
-def _offset_literal(offset_hours: int) -> Column:
-    sign = "+" if offset_hours >= 0 else "-"
-    hours = abs(int(offset_hours))
-    return F.lit(f"{sign}{hours:02d}:00")
+def _wall_clock(ts: Column | str, offset_hours: int) -> Column:
+    """Wall clock of an instant at a fixed offset, from its microseconds alone,
+    so that the session zone and its clock changes have no part in it."""
+    seconds = (F.unix_micros(_col(ts).cast("timestamp")) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+            + F.make_dt_interval(F.lit(0), F.lit(int(offset_hours)), F.lit(0), seconds))
 
 
 def to_local_time(ts: Column | str, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
     """UTC instant to the wall clock at a fixed offset, as ``TIMESTAMP_NTZ``.
-
-    The cast to ``TIMESTAMP_NTZ`` renders the instant in the session zone;
-    ``convert_timezone`` from that zone to the fixed offset makes the result
-    independent of the session setting.
     """
-    return F.convert_timezone(F.current_timezone(), _offset_literal(offset_hours),
-                              _col(ts).cast("timestamp_ntz"))
+    return _wall_clock(ts, offset_hours)
 
 
 def utc_wall_clock(ts: Column | str) -> Column:
     """UTC wall clock of an instant, as ``TIMESTAMP_NTZ``."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    return _wall_clock(ts, 0)
 
 
 def utc_date(ts: Column | str) -> Column:

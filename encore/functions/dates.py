@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Release-date text shapes: year, year-month, year-month-day.
-YEAR_SHAPE = r"^[0-9]{4}$"
-MONTH_SHAPE = r"^[0-9]{4}-[0-9]{2}$"
-DAY_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+YEAR_SHAPE = r"^[0-9]{4}\z"
+MONTH_SHAPE = r"^[0-9]{4}-[0-9]{2}\z"
+DAY_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_release_date(text: Column | str) -> Column:

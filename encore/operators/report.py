@@ -168,15 +168,18 @@ def distinct_artists(current: DataFrame) -> DataFrame:
     return current.groupBy("listener_id").agg(F.count_distinct("artist_id").alias("artists"))
 
 
-def approx_distinct_counts(current: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct tracks and artists per listener.
+def approx_distinct_counts(current: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Sketch estimates of distinct tracks and artists per listener.
 
-    ``rsd`` 0.01 keeps a 5% relative error bound five standard errors away,
-    and small cardinalities are counted exactly by the sparse encoding.
+    A sketch of 2**14 buckets has a standard error below 1%, and small counts
+    are exact.  A listener with only NULL values has 0.
     """
+    def estimate(column: str):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
+
     return current.groupBy("listener_id").agg(
-        F.approx_count_distinct("track_id", rsd).cast("double").alias("approx_tracks"),
-        F.approx_count_distinct("artist_id", rsd).cast("double").alias("approx_artists"))
+        estimate("track_id").alias("approx_tracks"),
+        estimate("artist_id").alias("approx_artists"))
 
 
 def activity_heatmap(current: DataFrame) -> DataFrame:

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 # Parquet pages expand when decoded into rows; bound the in-memory size of a
 # broadcast by this multiple of the bytes on disk.
 DECODE_EXPANSION = 4
-MAX_FILE_STATS = 1000
 
 
-def file_bytes(df: DataFrame) -> int | None:
-    """Bytes of the files a frame reads, or None if it reads from no file
-    (for example a frame built in memory, which is small by construction)."""
+def file_bytes(df: DataFrame, enough: int) -> int | None:
+    """Bytes of the files a frame reads, or None if it reads from no file, as a
+    checkpointed frame, whose size is unknown.  Counting ends once the sum
+    exceeds ``enough``."""
     files = df.inputFiles()
     if not files:
         return None
@@ -30,16 +30,12 @@ def file_bytes(df: DataFrame) -> int | None:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     total = 0
-    if len(files) <= MAX_FILE_STATS:
-        for f in files:
-            path = jvm.org.apache.hadoop.fs.Path(f)
-            total += path.getFileSystem(conf).getFileStatus(path).getLen()
-        return int(total)
-    # Many files: one summary per folder is fewer calls than one per file.
-    for parent in {f.rsplit("/", 1)[0] for f in files}:
-        path = jvm.org.apache.hadoop.fs.Path(parent)
-        total += path.getFileSystem(conf).getContentSummary(path).getLength()
-    return int(total)
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += int(path.getFileSystem(conf).getFileStatus(path).getLen())
+        if total > enough:
+            break
+    return total
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -54,14 +50,16 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def broadcast_if_bounded(joined: DataFrame, *sources: DataFrame, limit: int | None = None) -> DataFrame:
     """``joined`` marked for broadcast when the files of ``sources`` bound its
-    size under the limit (the session threshold by default); otherwise
-    ``joined`` unchanged.  A negative threshold disables broadcasting."""
+    size under the limit (the session threshold by default); otherwise, or if
+    a size is unknown, ``joined`` unchanged.  A negative threshold disables broadcasting."""
     spark = joined.sparkSession
     limit = broadcast_limit(spark) if limit is None else limit
     if limit < 0:
         return joined
     total = 0
     for src in sources:
-        size = file_bytes(src)
-        total += 0 if size is None else size * DECODE_EXPANSION
+        size = file_bytes(src, limit)
+        if size is None:
+            return joined
+        total += size * DECODE_EXPANSION
     return F.broadcast(joined) if total <= limit else joined

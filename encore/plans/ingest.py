@@ -115,9 +115,10 @@ def merge_tracks(store: TableStore, kept: DataFrame) -> int:
 
 
 def quarantine(store: TableStore, rejects: DataFrame, batch_id: int | None) -> None:
-    """Append rejected items to the quarantine table, each item once (a
-    response that landed twice would otherwise quarantine its items twice)."""
-    once = rejects.dropDuplicates(["response_id", "item_pos"])
+    """Append rejected items to the quarantine table, each item once, however
+    often its response landed or its batch was rerun."""
+    keys = ["response_id", "item_pos"]
+    once = rejects.dropDuplicates(keys).join(store.read("rejects").select(*keys), keys, "left_anti")
     store.append("rejects", once.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
 
@@ -178,9 +179,12 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
                batch_id: int | None = None, *,
                buffer_minutes: int = BUFFER_MINUTES, fallback_hours: int = FALLBACK_HOURS,
                before_plays: Callable[[int | None], None] | None = None,
-               skip_finished: bool = True) -> RunResult:
+               skip_finished: bool = True, delivery: str | None = None) -> RunResult:
     """Apply one landed batch to the store and append its audit rows.
 
+    ``delivery`` names the part of the batch that ``responses`` holds, where a
+    batch lands in parts; each part is loaded once.
+
     A batch whose run already finished is skipped, so a redelivered
     micro-batch changes nothing.  ``before_plays`` is called after the
     dimension writes and before the plays write.
@@ -194,7 +198,7 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
     """
     spark = store.spark
     checkpoint_root(spark)
-    if skip_finished and batch_id is not None and store.is_finished(batch_id):
+    if skip_finished and batch_id is not None and store.is_finished(batch_id, delivery):
         return RunResult(batch_id, skipped=True)
     store.recover_replace("tracks")
     store.create_missing()
@@ -216,7 +220,7 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
         if profile["items"] == 0:
             record("ALL", SUCCESS, 0)
             append_audit(store, rows)
-            _finish(store, batch_id)
+            _finish(store, batch_id, delivery)
             return result
 
         kept_stats = Observation(f"kept-{uuid.uuid4().hex[:8]}")
@@ -282,13 +286,13 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
         append_audit(store, rows)
         raise
     append_audit(store, rows)
-    _finish(store, batch_id)
+    _finish(store, batch_id, delivery)
     return result
 
 
-def _finish(store: TableStore, batch_id: int | None) -> None:
+def _finish(store: TableStore, batch_id: int | None, delivery: str | None) -> None:
     if batch_id is not None:
-        store.mark_finished(batch_id)
+        store.mark_finished(batch_id, delivery)
 
 
 # ------------------------------------------------------------ replay
@@ -440,7 +444,8 @@ def apply_replay(store: TableStore, responses: DataFrame, landing_epoch: dt.date
                          fallback_hours=fallback_hours, materialize=True,
                          plays_since=store.read_plays_since)
     audit = plan.audit.checkpoint(eager=True)
-    store.append("rejects", plan.rejects)
+    keys = ["response_id", "item_pos"]
+    store.append("rejects", plan.rejects.join(store.read("rejects").select(*keys), keys, "left_anti"))
     store.append("artists", plan.new_artists)
     store.append("albums", plan.new_albums)
     store.replace("tracks", plan.tracks)

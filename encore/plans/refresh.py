@@ -64,7 +64,7 @@ def refresh_fact(store: TableStore, plays: DataFrame, tracks: DataFrame, albums:
         rows = int(obs.get["rows"])
     except Exception as exc:
         runtime = round(time.monotonic() - started, 2)
-        _append_refresh_audit(store, run_id, 1, "FAILURE", str(exc)[:1000], None, runtime)
+        _append_refresh_audit(store, run_id, 1, "FAILURE", str(exc), None, runtime)
         raise
     runtime = round(time.monotonic() - started, 2)
     _append_refresh_audit(store, run_id, 1, "SUCCESS", "Fact refresh completed.", rows, runtime)

@@ -23,9 +23,9 @@ def read_responses(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
 
 
 def read_responses_stream(spark: SparkSession, path: str, fmt: str = "parquet",
-                          max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Streaming read of a landing folder; by default one landed file per
-    micro-batch, oldest first."""
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of a landing folder.  A micro-batch holds all files that
+    have landed since the last one, however many a landing batch has."""
     reader = spark.readStream.schema(schemas.RESPONSES).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

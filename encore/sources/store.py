@@ -51,6 +51,14 @@ def list_folders(spark: SparkSession, path: str) -> list[tuple[str, int]]:
             for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds anything but markers and unfinished output."""
+    if not path_exists(spark, path):
+        return False
+    fs, hpath = _hadoop_path(spark, path)
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
+
+
 def delete_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created itself (staging copies only)."""
     fs, hpath = _hadoop_path(spark, path)
@@ -104,7 +112,12 @@ class TableStore:
         return self.AUDIT_SCHEMAS[name]
 
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, join_path(self.path(name), "_SUCCESS"))
+        """Whether the table holds data, or was written as an empty one.
+
+        Success markers alone don't decide: writers can be set to leave none.
+        """
+        return (holds_data(self.spark, self.path(name))
+                or path_exists(self.spark, join_path(self.path(name), "_SUCCESS")))
 
     # ----------------------------------------------------------------- reads
     def read(self, name: str) -> DataFrame:
@@ -192,7 +205,7 @@ class TableStore:
         folder is left in place for the operator to remove.  Returns whether
         a recovery ran.
         """
-        if self.exists(name):
+        if path_exists(self.spark, join_path(self.path(name), "_SUCCESS")):
             return False
         stage_root = join_path(self.root, "_staging")
         candidates = []
@@ -249,13 +262,20 @@ class TableStore:
         self.append("listeners", listener_ids.select("listener_id").distinct().withColumn(
             "confirmed", F.lit(bool(confirmed))))
 
-    def mark_finished(self, batch_id: int) -> None:
-        """Record that a batch's run ended successfully."""
-        fs, hpath = _hadoop_path(self.spark, join_path(self.root, "_finished", f"batch-{int(batch_id)}"))
+    def _finished_path(self, batch_id: int, delivery: str | None) -> str:
+        name = f"batch-{int(batch_id)}" + (f"-{delivery}" if delivery else "")
+        return join_path(self.root, "_finished", name)
+
+    def mark_finished(self, batch_id: int, delivery: str | None = None) -> None:
+        """Record that a batch's run ended successfully.
+
+        A batch can land in several deliveries, each with a run of its own.
+        """
+        fs, hpath = _hadoop_path(self.spark, self._finished_path(batch_id, delivery))
         fs.create(hpath, True).close()
 
-    def is_finished(self, batch_id: int) -> bool:
-        return path_exists(self.spark, join_path(self.root, "_finished", f"batch-{int(batch_id)}"))
+    def is_finished(self, batch_id: int, delivery: str | None = None) -> bool:
+        return path_exists(self.spark, self._finished_path(batch_id, delivery))
 
     def seed_from(self, tables_dir: str, names=("artists", "albums", "tracks", "plays")) -> None:
         """Initialise the store from a snapshot folder of ``<name>.parquet`` tables."""

@@ -1,12 +1,10 @@
 """The ingest job as a stream: each landed batch is one ingest run.
 
-Responses are read from a landing folder, one file per micro-batch, and each
-micro-batch is applied with ``run_ingest`` for every landing ``batch_id`` it
-holds, in ascending order.  The stored tables are the only state besides the
-stream's own progress checkpoint.  A micro-batch that is delivered again
-after a failure is recognised from the load audit (its batch already ended
-with ``ALL``/``SUCCESS``) and skipped; an unfinished one is simply rerun,
-which converges because plays are written last.
+A micro-batch holds all files that landed since the last one, and is applied
+with ``run_ingest`` for every landing ``batch_id`` it holds, in ascending
+order.  Progress is kept per micro-batch and landing batch, so files that
+arrive later for a known batch are loaded too, and a micro-batch that is
+delivered again after a failure is not.
 """
 
 from __future__ import annotations
@@ -22,7 +20,8 @@ from encore.sources.landed import read_responses_stream
 from encore.sources.store import TableStore
 
 
-def apply_micro_batch(batch: DataFrame, store_root: str, landing_epoch: dt.datetime) -> list:
+def apply_micro_batch(batch: DataFrame, store_root: str, landing_epoch: dt.datetime,
+                      delivery: str | None = None) -> list:
     """Apply every landing batch of a micro-batch, oldest first."""
     store = TableStore(batch.sparkSession, store_root)
     ids = [r["batch_id"] for r in
@@ -30,7 +29,7 @@ def apply_micro_batch(batch: DataFrame, store_root: str, landing_epoch: dt.datet
     results = []
     for b in ids:
         part = batch.filter(F.col("batch_id") == b)
-        results.append(run_ingest(store, part, batch_now(landing_epoch, b), batch_id=b))
+        results.append(run_ingest(store, part, batch_now(landing_epoch, b), batch_id=b, delivery=delivery))
     return results
 
 
@@ -40,10 +39,10 @@ def start_ingest_stream(spark: SparkSession, landing_path: str, store_root: str,
                         processing_time: str | None = None) -> StreamingQuery:
     """Start the stream.  ``available_now`` processes what has landed and
     stops; otherwise it polls with ``processing_time``."""
-    stream = read_responses_stream(spark, landing_path, fmt, max_files_per_trigger=1)
+    stream = read_responses_stream(spark, landing_path, fmt)
 
     def handle(batch_df: DataFrame, epoch_id: int) -> None:
-        apply_micro_batch(batch_df, store_root, landing_epoch)
+        apply_micro_batch(batch_df, store_root, landing_epoch, delivery=f"epoch-{epoch_id}")
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
     if available_now:

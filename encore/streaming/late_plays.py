@@ -104,7 +104,7 @@ def start_late_plays_stream(spark: SparkSession, landing_path: str, stored_plays
     ``job_root/accepted/epoch=<n>``; state versions to ``job_root/state``."""
     versions = _StateVersions(spark, join_path(job_root, "state"))
     out_root = join_path(job_root, "accepted")
-    stream = read_responses_stream(spark, landing_path, fmt, max_files_per_trigger=1)
+    stream = read_responses_stream(spark, landing_path, fmt)
 
     def handle(batch_df: DataFrame, epoch_id: int) -> None:
         session = batch_df.sparkSession
