@@ -12,6 +12,7 @@ line feed.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,8 +24,10 @@ from encore.llm.tokens import span_hashes, text_slices
 
 WINDOW = 32             # bytes that decide on a cut
 MEAN_CHUNK = 512        # bytes between cuts on average; a power of two
-#: Most bytes of text whose ids a Python worker remembers, for words and chunks.
-REMEMBERED = 32 << 20
+#: Most words in each of two generations that a Python worker remembers (some
+#: 80 MB each), and most bytes of chunks.  Words in use outlive a generation.
+REMEMBERED_WORDS = 400_000
+REMEMBERED_CHUNKS = 16 << 20
 
 _encoders: dict[str, ChunkEncoder] = {}
 
@@ -44,8 +47,9 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.words: dict[bytes, bytes] = {b"": b""}
+        self.older: dict[bytes, bytes] = {}
         self.chunks: dict[bytes, tuple[bytes, bytes | None, bytes]] = {}
-        self.held = [0, 0]
+        self.held = 0
 
     @classmethod
     def shared(cls, definition: str) -> ChunkEncoder:
@@ -58,14 +62,16 @@ class ChunkEncoder:
     def _spaced(self, text: bytes) -> bytes:
         """Ids of a text that is cut at no word."""
         words = text.replace(b"\n", b" ").split(b" ")
-        new = list({x for x in words if x not in self.words})
-        if new:
-            if self.held[0] > REMEMBERED:
-                self.words, self.held[0] = {b"": b""}, 0
-                new = list(set(words) - {b""})
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words, self.older = {b"": b""}, self.words
+        missing = {x for x in words if x not in self.words}
+        if missing:
+            self.words.update((x, self.older[x]) for x in missing if x in self.older)
+            new = [x for x in missing if x not in self.older]
             found = self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
-            self.words.update((x, np.array(y.ids, "<u4").tobytes()) for x, y in zip(new, found, strict=True))
-            self.held[0] += sum(map(len, new)) + 64 * len(new)
+            for word, encoding in zip(new, found, strict=True):
+                ids = encoding.ids
+                self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
         return b"".join(map(self.words.__getitem__, words))
 
     def _chunk(self, chunk: bytes) -> tuple[bytes, bytes | None, bytes]:
@@ -76,10 +82,10 @@ class ChunkEncoder:
             plain = chunk.replace(b"\n", b" ")
             first, last = plain.find(b" "), plain.rfind(b" ")
             known = (chunk, None, b"") if first < 0 else (chunk[:first], self._spaced(chunk[first:last]), chunk[last + 1:])
-            if self.held[1] > REMEMBERED:
-                self.chunks, self.held[1] = {}, 0
+            if self.held > REMEMBERED_CHUNKS:
+                self.chunks, self.held = {}, 0
             self.chunks[chunk] = known
-            self.held[1] += 3 * len(chunk)
+            self.held += 3 * len(chunk)
         return known
 
     def encode(self, text: bytes, cuts: list[int]) -> bytes:

@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,18 +54,22 @@ def permute(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
 def whole_sequences(pieces: DataFrame, tokens: int, pad_id: int, dtype: str = "<u2") -> DataFrame:
     """Join packed pieces to sequences of ``tokens`` ids: ``doc_ids``, ``n_tokens``, ``ids``.
 
+    ``ids`` is a zstandard frame, as sequences are stored and shuffled before
+    they are written.
+
     ``pieces`` comes straight from the packer, which gives out the pieces of a
     sequence one after the other.  ``dtype`` is the width of stored ids.
     """
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, docs, parts = None, [], []
+        compressor = zstandard.ZstdCompressor()
 
         def done() -> tuple:
             ids = np.concatenate([np.frombuffer(x, "<u4") for x in parts])
             full = np.full(tokens, pad_id, dtype)
             full[:len(ids)] = ids
-            return docs, len(ids), full.tobytes()
+            return docs, len(ids), compressor.compress(full.tobytes())
 
         def batch_of(found: list[tuple]) -> pa.RecordBatch:
             lists, sizes, data = zip(*found, strict=True)
@@ -89,7 +94,7 @@ def whole_sequences(pieces: DataFrame, tokens: int, pad_id: int, dtype: str = "<
 
 
 def write_shards(sequences: DataFrame, folder: str, key: int, per_shard: int = SHARD_SEQUENCES) -> DataFrame:
-    """Write ``ids`` of all rows (equal lengths) to ``folder`` in training order.
+    """Write ``ids`` of all rows (zstandard frames of equal content length) to ``folder`` in training order.
 
     ``folder`` is a URI or path that all executors reach.  File ``shard-N.bin``
     holds slots N * ``per_shard`` on, in order.  A file gets its name once it
@@ -117,24 +122,27 @@ def write_shards(sequences: DataFrame, folder: str, key: int, per_shard: int = S
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         now, file = None, None
+        decompressor = zstandard.ZstdDecompressor()
 
         def close() -> None:
             file.close()
             store.move(f"{root}/{unfinished}", f"{root}/shard-{now:08d}.bin")
 
         for batch in batches:
-            positions = []
+            positions, checks = [], []
             for shard, slot, ids in zip(*(batch.column(x).to_pylist() for x in ("shard", "slot", "ids")), strict=True):
                 if shard != now:
                     if file:
                         close()
                     now, unfinished = shard, f".unfinished-{shard}-{uuid.uuid4().hex}"
                     file = store.open_output_stream(f"{root}/{unfinished}")
+                ids = decompressor.decompress(ids)
                 file.write(ids)
+                checks.append(zlib.crc32(ids))
                 positions.append((slot - shard * per_shard) * len(ids))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(x) for x in kept), pa.array(positions, pa.int64()),
-                 pa.array([zlib.crc32(x.as_buffer()) for x in batch.column("ids")], pa.int64())],
+                 pa.array(checks, pa.int64())],
                 names=[*kept, "position", "ids_crc32"])
         if file:
             close()

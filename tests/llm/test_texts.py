@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 
 from encore.llm.bpe import decode_documents, encode_documents
@@ -75,7 +76,7 @@ def test_permutation_and_shards(spark, docs, tokenizer_path):
     index = sorted(write_shards(sequences, folder, key=4, per_shard=16).collect(), key=lambda x: x.slot)
     assert [x.slot for x in index] == list(range(len(index)))
     read = [x.tobytes() for x in read_slots(folder, 0, 10**6, 64, per_shard=16)]
-    assert sorted(read) == sorted(bytes(x.ids) for x in sequences.collect())
+    assert sorted(read) == sorted(zstandard.decompress(x.ids) for x in sequences.collect())
     assert [x.tobytes() for x in read_slots(folder, 13, 9, 64, per_shard=16)] == read[13:22]
 
 
