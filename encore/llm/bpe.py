@@ -59,20 +59,26 @@ class ChunkEncoder:
             _encoders[definition] = cls(definition)
         return _encoders[definition]
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Make sure that the ids of all words are at hand."""
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words, self.older = {b"": b""}, self.words
+        missing = set(words).difference(self.words)
+        self.words.update((x, self.older[x]) for x in missing if x in self.older)
+        new = [x for x in missing if x not in self.older]
+        found = self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
+        for word, encoding in zip(new, found, strict=True):
+            ids = encoding.ids
+            self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
+
     def _spaced(self, text: bytes) -> bytes:
         """Ids of a text that is cut at no word."""
         words = text.replace(b"\n", b" ").split(b" ")
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words, self.older = {b"": b""}, self.words
-        missing = {x for x in words if x not in self.words}
-        if missing:
-            self.words.update((x, self.older[x]) for x in missing if x in self.older)
-            new = [x for x in missing if x not in self.older]
-            found = self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
-            for word, encoding in zip(new, found, strict=True):
-                ids = encoding.ids
-                self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
-        return b"".join(map(self.words.__getitem__, words))
+        try:
+            return b"".join(map(self.words.__getitem__, words))
+        except KeyError:
+            self._learn(words)
+            return b"".join(map(self.words.__getitem__, words))
 
     def _chunk(self, chunk: bytes) -> tuple[bytes, bytes | None, bytes]:
         """What stands before the first and after the last white space, and the
@@ -102,6 +108,7 @@ class ChunkEncoder:
     def encode_slice(self, raw: np.ndarray, offsets: np.ndarray) -> Iterator[bytes]:
         """Ids of every text of a slice, in order."""
         data, cuts = raw.tobytes(), chunk_cuts(raw)
+        self._learn(data.replace(b"\n", b" ").split(b" "))  # one call of the tokenizer for most words
         where = np.searchsorted(cuts, offsets, "right")
         for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
             inner = cuts[where[i]:where[i + 1]]
