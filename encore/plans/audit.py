@@ -14,7 +14,6 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from encore import schemas
 
@@ -33,21 +32,18 @@ def audit_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 def append_audit(store, rows: list[tuple]) -> None:
     """Append audit rows; a failed audit write is logged, never raised."""
-    if not rows:
-        return
+    if rows:
+        append_audit_frame(store, audit_frame(store.spark, rows))
+
+
+def append_audit_frame(store, frame: DataFrame) -> None:
+    """Append rows with the columns of the load audit, as ``append_audit``."""
     try:
-        store.append("load_audit", audit_frame(store.spark, rows))
+        store.append("load_audit", frame)
     except Exception as exc:  # the load itself must not fail on its audit
         log.error("could not write load audit rows: %s", exc)
 
 
-def finished_batches(store) -> DataFrame:
-    """Batch ids whose run ended with ``ALL``/``SUCCESS``."""
-    audit = store.read("load_audit")
-    return (audit.filter((F.col("table_name") == "ALL") & (F.col("status") == SUCCESS))
-            .select("batch_id").distinct())
-
-
 def message_for(table: str, status: str, count: int) -> str:
     if status == SKIP:
         return "No new data."

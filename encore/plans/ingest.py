@@ -3,9 +3,10 @@
 One run takes a landed batch, flattens its items (quarantining bad ones),
 keeps the plays strictly newer than each listener's cursor, and merges
 artists and albums (insert if absent), tracks (column upsert) and finally
-plays (insert if absent).  Plays decide the cursor and are written last: a
-run that stops before them is simply run again and sees the same cursor and
-the same kept rows, and every merge converges.  The store's listener index
+plays (insert if absent).  Plays decide the cursor, so the kept rows of a
+batch are stored before any table is written: a run that stops anywhere is
+simply run again, loads the same kept rows, and every merge converges.  The
+store's listener index
 stands in for older plays when telling first-time listeners apart; new
 listeners get an unconfirmed index row before the plays write and a
 confirmed one after it, and an unconfirmed listener is looked up in plays,
@@ -30,12 +31,13 @@ Two ways to apply batches:
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import itertools
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from encore.operators.cursor import (
@@ -53,12 +55,12 @@ from encore.plans.audit import (
     START,
     SUCCESS,
     append_audit,
-    finished_batches,
+    append_audit_frame,
     message_for,
 )
 from encore.session import checkpoint_root
 from encore.sources.landed import landed_items
-from encore.sources.store import TableStore
+from encore.sources.store import TableStore, delete_own_path
 
 ARTIST_KEYS, ARTIST_VALUES = ["artist_id"], ["artist_name"]
 ALBUM_KEYS, ALBUM_VALUES = ["album_id"], [c for c in ALBUM_COLUMNS if c != "album_id"]
@@ -145,6 +147,37 @@ def profile_and_index(store: TableStore, fields: DataFrame,
     return dict(profile.get, unsure=unsure.get["n"] > 0), index
 
 
+class FixedRows:
+    """The kept rows of a run, fixed before any table is written.
+
+    With a ``run`` name they are stored under it, and a run that stopped before
+    its end finds them again; without one they are checkpointed.  ``stats`` are
+    aggregates over the rows.
+    """
+
+    def __init__(self, store: TableStore, run: str | None, rows: DataFrame, stats: list[Column]):
+        self.store, self.created = store, None
+        spark = store.spark
+        folder = store.started_run(run) if run else None
+        if folder:
+            self.rows = spark.read.schema(rows.schema).parquet(folder)
+            self.stats = self.rows.agg(*stats).first().asDict()
+            return
+        found = Observation(f"kept-{uuid.uuid4().hex[:8]}")
+        observed = rows.observe(found, *stats)
+        if run:
+            self.created = store.start_run(run, observed)
+            self.rows = spark.read.schema(rows.schema).parquet(self.created)
+        else:
+            self.rows = observed.checkpoint(eager=True)
+        self.stats = found.get
+
+    def release(self) -> None:
+        """Remove the rows after the run was marked finished."""
+        if self.created:
+            delete_own_path(self.store.spark, self.created)
+
+
 class ListenerRegistration:
     """Keeps the listener index in step with one plays write: listeners of
     the kept rows new to the index get an unconfirmed row before the write
@@ -198,7 +231,8 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
     """
     spark = store.spark
     checkpoint_root(spark)
-    if skip_finished and batch_id is not None and store.is_finished(batch_id, delivery):
+    finished = batch_id is not None and store.is_finished(batch_id, delivery)
+    if skip_finished and finished:
         return RunResult(batch_id, skipped=True)
     store.recover_replace("tracks")
     store.create_missing()
@@ -223,7 +257,6 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
             _finish(store, batch_id, delivery)
             return result
 
-        kept_stats = Observation(f"kept-{uuid.uuid4().hex[:8]}")
         flat = flat_from_fields(fields)
         if profile["earliest"] is not None:
             horizon = profile["earliest"] + dt.timedelta(minutes=buffer_minutes)
@@ -236,17 +269,17 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
             kept = flat.limit(0)
         # Kept rows carry their listener's index status; the counts that
         # decide SKIP, bound the key lookup and say which index rows to write
-        # are observed while the kept rows are checkpointed, without a job of
-        # their own.
+        # are observed while the kept rows are stored, without a job of their
+        # own.
         kept = (kept.join(index.select("listener_id", "known", "confirmed"), "listener_id", "left")
                 .select(*flat.columns, "known", "confirmed"))
-        kept = kept.observe(kept_stats, F.count(F.lit(1)).alias("rows"),
-                            F.count("artist_id").alias("artists"),
-                            F.count("album_id").alias("albums"),
-                            F.min("played_at").alias("since"),
-                            F.count_if(~F.col("known")).alias("unknown"),
-                            F.count_if(~F.col("confirmed")).alias("unconfirmed")).checkpoint(eager=True)
-        st = kept_stats.get
+        run = None if batch_id is None or finished else store.run_name(batch_id, delivery)
+        fixed = FixedRows(store, run, kept, [
+            F.count(F.lit(1)).alias("rows"), F.count("artist_id").alias("artists"),
+            F.count("album_id").alias("albums"), F.min("played_at").alias("since"),
+            F.count_if(~F.col("known")).alias("unknown"),
+            F.count_if(~F.col("confirmed")).alias("unconfirmed")])
+        kept, st = fixed.rows, fixed.stats
         register = ListenerRegistration(store, kept.select("listener_id", "known", "confirmed"),
                                         st["unknown"], st["unconfirmed"])
         kept = kept.select(*flat.columns)
@@ -287,6 +320,7 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
         raise
     append_audit(store, rows)
     _finish(store, batch_id, delivery)
+    fixed.release()
     return result
 
 
@@ -338,15 +372,15 @@ def batch_cursors(flat: DataFrame, stored_plays: DataFrame, landing_epoch: dt.da
 
 def replay_ingest(responses: DataFrame, stored: dict[str, DataFrame], landing_epoch: dt.datetime, *,
                   buffer_minutes: int = BUFFER_MINUTES, fallback_hours: int = FALLBACK_HOURS,
-                  materialize: bool = False,
+                  fix: Callable[[DataFrame], DataFrame] | None = None,
                   plays_since: Callable[[dt.datetime], DataFrame] | None = None) -> ReplayPlan:
     """Plan the effect of loading every batch in ``responses`` in ascending
     ``batch_id`` order on top of ``stored`` (artists, albums, tracks, plays).
 
     Copies of a response need no dedupe here: they share arrival positions
     and values, so first and last arrivals and distinct counts are unchanged.
-    ``materialize`` checkpoints the kept rows, which every output shares; with
-    it, ``plays_since`` can supply only the stored plays at or after the
+    ``fix`` stores the kept rows, which every output shares, and returns them;
+    with it, ``plays_since`` can supply only the stored plays at or after the
     earliest kept play, the only ones a kept key can match.
     """
     fields = item_fields(landed_items(responses))
@@ -355,8 +389,8 @@ def replay_ingest(responses: DataFrame, stored: dict[str, DataFrame], landing_ep
     kept = (flat.join(cursors, ["listener_id", "batch_id"], "inner")
             .filter(F.col("played_at") > F.col("cursor")).drop("cursor"))
     key_plays = stored["plays"]
-    if materialize:
-        kept = kept.checkpoint(eager=True)
+    if fix is not None:
+        kept = fix(kept)
         if plays_since is not None:
             since = kept.agg(F.min("played_at")).first()[0]
             if since is not None:
@@ -428,36 +462,58 @@ def apply_replay(store: TableStore, responses: DataFrame, landing_epoch: dt.date
                  fallback_hours: int = FALLBACK_HOURS) -> DataFrame:
     """Load a backlog of batches into the store as one job.
 
-    Batches already finished according to the audit are left out, so a
-    rerun inserts nothing.  Writes go in load order, plays last; the audit
-    rows of every applied batch are appended at the end and returned.
+    Batches that the store has marked finished are left out, so a rerun
+    inserts nothing.  A job that stopped on the way loads the same rows when
+    the same batches are given again.  Writes go in load order, plays last; the
+    audit rows of every applied batch are appended at the end and returned.  If
+    a table load fails, its ``FAILURE`` rows are appended and the error raised.
     """
-    spark = store.spark
-    checkpoint_root(spark)
+    checkpoint_root(store.spark)
     store.recover_replace("tracks")
     store.create_missing()
     store.ensure_listeners()
-    if store.exists("load_audit"):
-        responses = responses.join(finished_batches(store), "batch_id", "left_anti")
-    stored = {name: store.read(name) for name in ("artists", "albums", "tracks", "plays")}
-    plan = replay_ingest(responses, stored, landing_epoch, buffer_minutes=buffer_minutes,
-                         fallback_hours=fallback_hours, materialize=True,
-                         plays_since=store.read_plays_since)
-    audit = plan.audit.checkpoint(eager=True)
-    keys = ["response_id", "item_pos"]
-    store.append("rejects", plan.rejects.join(store.read("rejects").select(*keys), keys, "left_anti"))
-    store.append("artists", plan.new_artists)
-    store.append("albums", plan.new_albums)
-    store.replace("tracks", plan.tracks)
-    register = ListenerRegistration.for_rows(store, plan.kept)
-    register.before_plays()
-    store.append("plays", plan.new_plays)
-    register.after_plays()
-    now = dt.datetime.now(dt.timezone.utc)
+    done = store.finished_batches()
+    if done:
+        responses = responses.filter(~F.col("batch_id").isin(done))
+    # One short row per landing batch, as batches are landing days.
+    batches = sorted(r.batch_id for r in responses.select("batch_id").distinct().collect())
+    run = "replay-" + hashlib.sha256(str(batches).encode()).hexdigest()[:16]
+    fixed: list[FixedRows] = []
+
+    def fix(kept: DataFrame) -> DataFrame:
+        fixed.append(FixedRows(store, run, kept, [F.count(F.lit(1)).alias("rows")]))
+        return fixed[0].rows
+
+    stage = "ALL"
+    try:
+        stored = {name: store.read(name) for name in ("artists", "albums", "tracks", "plays")}
+        plan = replay_ingest(responses, stored, landing_epoch, buffer_minutes=buffer_minutes,
+                             fallback_hours=fallback_hours, fix=fix, plays_since=store.read_plays_since)
+        audit = plan.audit.checkpoint(eager=True)
+        keys = ["response_id", "item_pos"]
+        store.append("rejects", plan.rejects.join(store.read("rejects").select(*keys), keys, "left_anti"))
+        stage = "artists"
+        store.append("artists", plan.new_artists)
+        stage = "albums"
+        store.append("albums", plan.new_albums)
+        stage = "tracks"
+        store.replace("tracks", plan.tracks)
+        stage = "plays"
+        register = ListenerRegistration.for_rows(store, plan.kept)
+        register.before_plays()
+        store.append("plays", plan.new_plays)
+        register.after_plays()
+    except Exception:
+        failed = [stage, "ALL"] if stage != "ALL" else ["ALL"]
+        append_audit(store, [(None, i, name, FAILURE, 0, message_for(name, FAILURE, 0)) for i, name in enumerate(failed)])
+        raise
     message = (F.when(F.col("status") == SKIP, F.lit("No new data."))
                .when(F.col("status") == START, F.lit("Load started."))
                .otherwise(F.concat(F.col("row_count").cast("string"), F.lit(" rows merged."))))
-    store.append("load_audit", audit.select(
+    append_audit_frame(store, audit.select(
         "batch_id", "seq", "table_name", "status", "row_count",
-        message.alias("message"), F.lit(now).alias("created_at")))
+        message.alias("message"), F.lit(dt.datetime.now(dt.timezone.utc)).alias("created_at")))
+    for batch_id in batches:
+        store.mark_finished(batch_id)
+    fixed[0].release()
     return audit

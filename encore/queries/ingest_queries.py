@@ -83,14 +83,6 @@ def upsert_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _merge_into_copy(spark, tables_dir, "tracks")
 
 
-def _single_run_plan(spark: SparkSession, tables_dir: str) -> plans.ReplayPlan:
-    # One run over everything landed: all responses form one batch whose
-    # clock is the standard single-run clock.  response_id grows with
-    # batch_id, so arrival order is unchanged.
-    one_batch = responses(spark, tables_dir).withColumn("batch_id", F.lit(0).cast("long"))
-    return plans.replay_ingest(one_batch, tables(spark, tables_dir), SINGLE_RUN_NOW)
-
-
 def merge_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = filter_after_cursor(spark, tables_dir)
     t = tables(spark, tables_dir)
@@ -109,9 +101,12 @@ def merge_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Audit rows of one run over all landed responses, in order."""
-    return (_single_run_plan(spark, tables_dir).audit.orderBy("seq")
-            .select("table_name", "status", "row_count"))
+    """Load all landed responses as one run on top of the stored tables, and
+    return the audit rows that it appended, in order."""
+    store = TableStore(spark, new_work_dir(spark, "load-audit"))
+    store.seed_from(tables_dir)
+    plans.run_ingest(store, responses(spark, tables_dir), SINGLE_RUN_NOW)
+    return store.read("load_audit").orderBy("seq").select("table_name", "status", "row_count")
 
 
 # ------------------------------------------------------------ all batches

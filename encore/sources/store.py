@@ -262,9 +262,41 @@ class TableStore:
         self.append("listeners", listener_ids.select("listener_id").distinct().withColumn(
             "confirmed", F.lit(bool(confirmed))))
 
+    # ------------------------------------------------------ progress of runs
+    @staticmethod
+    def run_name(batch_id: int, delivery: str | None = None) -> str:
+        return f"batch-{int(batch_id)}" + (f"-{delivery}" if delivery else "")
+
     def _finished_path(self, batch_id: int, delivery: str | None) -> str:
-        name = f"batch-{int(batch_id)}" + (f"-{delivery}" if delivery else "")
-        return join_path(self.root, "_finished", name)
+        return join_path(self.root, "_finished", self.run_name(batch_id, delivery))
+
+    def start_run(self, run: str, rows: DataFrame) -> str:
+        """Store the rows that a run sets out to load, before it writes any
+        table, and return their folder.  If the run stops and is run again, it
+        loads the same rows, whatever it had written by then."""
+        token = uuid.uuid4().hex[:12]
+        folder = join_path(self.root, "_started", run, f"rows-{token}")
+        rows.write.parquet(folder)
+        fs, ready = _hadoop_path(self.spark, join_path(self.root, "_started", run, f"ready-{token}"))
+        fs.create(ready, True).close()
+        return folder
+
+    def started_run(self, run: str) -> str | None:
+        """The folder of the rows that a stopped run had set out to load."""
+        folder = join_path(self.root, "_started", run)
+        if not path_exists(self.spark, folder):
+            return None
+        fs, hpath = _hadoop_path(self.spark, folder)
+        ready = sorted(name for st in fs.listStatus(hpath) if (name := st.getPath().getName()).startswith("ready-"))
+        return join_path(folder, ready[0].replace("ready-", "rows-", 1)) if ready else None
+
+    def finished_batches(self) -> list[int]:
+        """Landing batches of which at least one delivery was loaded."""
+        folder = join_path(self.root, "_finished")
+        if not path_exists(self.spark, folder):
+            return []
+        fs, hpath = _hadoop_path(self.spark, folder)
+        return sorted({int(st.getPath().getName().split("-")[1]) for st in fs.listStatus(hpath)})
 
     def mark_finished(self, batch_id: int, delivery: str | None = None) -> None:
         """Record that a batch's run ended successfully.
@@ -275,6 +307,9 @@ class TableStore:
         fs.create(hpath, True).close()
 
     def is_finished(self, batch_id: int, delivery: str | None = None) -> bool:
+        """Whether a delivery was loaded or, if none is named, any of the batch."""
+        if delivery is None:
+            return int(batch_id) in self.finished_batches()
         return path_exists(self.spark, self._finished_path(batch_id, delivery))
 
     def seed_from(self, tables_dir: str, names=("artists", "albums", "tracks", "plays")) -> None:
