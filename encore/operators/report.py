@@ -185,8 +185,7 @@ def approx_distinct_counts(current: DataFrame, lg_k: int = 14) -> DataFrame:
 def activity_heatmap(current: DataFrame) -> DataFrame:
     """Plays per listener, local weekday and hour; empty cells have no row."""
     return (current.groupBy("listener_id", "played_dayofweek", "played_hour")
-            .agg(F.count(F.lit(1)).alias("plays"))
-            .orderBy("listener_id", "played_dayofweek", "played_hour"))
+            .agg(F.count(F.lit(1)).alias("plays")))
 
 
 # ---------------------------------------------------------------- rankings
@@ -233,9 +232,8 @@ def top_one(counts: DataFrame, key: str, name: str) -> DataFrame:
 
 def top_k(counts: DataFrame, key: str, name: str, k: int = 5) -> DataFrame:
     """Per listener the first ``k`` rows by plays descending, key ascending,
-    with their 1-based rank, in listener and rank order."""
+    with their 1-based rank."""
     w = Window.partitionBy("listener_id").orderBy(F.col("plays").desc(), F.col(key).asc())
     return (counts.withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= k)
-            .select("listener_id", F.col("rank").cast("int").alias("rank"), key, name, "plays")
-            .orderBy("listener_id", "rank"))
+            .select("listener_id", F.col("rank").cast("int").alias("rank"), key, name, "plays"))

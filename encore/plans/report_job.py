@@ -1,75 +1,75 @@
-"""The period report job: every report table for one period, per listener.
+"""The period report job: everything a listener's report shows, as one table.
 
-The fact is sliced once to the two periods (the filter reaches the plays
-scan as UTC bounds) and every table derives from that slice; Spark reuses
-the shared exchanges.  ``summary`` gathers one row per listener with the
-KPIs, their labels, the leaders, the bounded top-k lists and the heatmap
-cells (at most 7 x 24 per listener).
+Each row is one item of a listener's report, and ``part`` says of which kind:
+
+``measure``
+    ``name`` (minutes, tracks or artists) with its ``value``, the ``previous``
+    period's, the relative ``change`` and its ``label``
+``track``, ``artist``
+    the most played ones by ``position``, with ``plays``; ``leads`` marks all
+    that share the highest count, however many there are
+``hour``
+    ``plays`` per local ``weekday`` (Sunday 0) and ``hour``
+``play``
+    the listings: every play of both periods, with ``period``
+
+Nothing is gathered per listener, so an active one is spread over many rows
+and tasks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.functions import LOCAL_OFFSET_HOURS, previous_period_start
+from encore.functions import LOCAL_OFFSET_HOURS, default_period, percent_label, previous_period_start
 from encore.operators import report as ops
 
 
-@dataclass
-class PeriodReport:
-    kpis: DataFrame
-    labels: DataFrame
-    top_track: DataFrame
-    top_tracks_tied: DataFrame
-    top_artists_tied: DataFrame
-    top_tracks: DataFrame
-    top_artists: DataFrame
-    heatmap: DataFrame
-    detail: DataFrame
-    summary: DataFrame
-
-
-def period_report(plays: DataFrame, tracks: DataFrame, albums: DataFrame, artists: DataFrame,
-                  start: dt.date, end: dt.date, k: int = 5,
-                  offset_hours: int = LOCAL_OFFSET_HOURS) -> PeriodReport:
-    prev = previous_period_start(start, end)
-    fact = ops.fact_for_dates(plays, tracks, albums, artists, prev, end, offset_hours)
+def stored_fact(spark: SparkSession, path: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Rows of the stored fact for a period and the one before it.  Only the
+    folders of their days are read."""
+    first = previous_period_start(start, end)
+    return spark.read.parquet(path).where(F.col("played_date").between(F.lit(first), F.lit(end))).drop("played_date")
+
+
+def _measures(tagged: DataFrame) -> DataFrame:
+    rows = [F.struct(F.lit(name).alias("name"), F.col(name).cast("double").alias("value"),
+                     F.col(f"prev_{name}").cast("double").alias("previous"), F.col(f"{name}_change").alias("change"),
+                     percent_label(f"{name}_change").alias("label")) for name in ("minutes", "tracks", "artists")]
+    return ops.period_kpis(tagged).select("listener_id", F.explode(F.array(*rows)).alias("row")).select("listener_id", "row.*")
+
+
+def _leaders(counts: DataFrame, key: str, name: str, k: int) -> DataFrame:
+    """The first ``k`` rows by plays, then key, and all that tie for the lead."""
+    by_plays = Window.partitionBy("listener_id").orderBy(F.col("plays").desc(), F.col(key).asc())
+    top = F.first("plays").over(by_plays)
+    return (counts.select("*", F.row_number().over(by_plays).alias("position"), (F.col("plays") == top).alias("leads"))
+            .where((F.col("position") <= k) | F.col("leads"))
+            .select("listener_id", "position", "leads", key, F.col(name).alias("name"), "plays"))
+
+
+def period_report(fact: DataFrame, start: dt.date | None = None, end: dt.date | None = None, k: int = 5) -> DataFrame:
+    """The report of every listener for a period of local dates, both included.
+
+    ``fact`` must hold that period and the one before it.  Without dates, the
+    period is the current month through today, in the listeners' local time.
+    """
+    if start is None or end is None:
+        local = dt.datetime.now(dt.timezone.utc) + dt.timedelta(hours=LOCAL_OFFSET_HOURS)
+        start, end = default_period(local.date())
     tagged = ops.tag_periods(fact, start, end)
-    current = tagged.filter(F.col("period") == ops.CURRENT).drop("period")
-    kpis = ops.period_kpis(tagged)
-    labels = ops.kpi_labels(kpis)
-    by_track = ops.plays_by_track(current)
-    by_artist = ops.plays_by_artist(current)
-    top_track = ops.top_one(by_track, "track_id", "track_name")
-    tracks_tied = ops.tied_leaders(by_track)
-    artists_tied = ops.tied_leaders(by_artist)
-    top_tracks = ops.top_k(by_track, "track_id", "track_name", k)
-    top_artists = ops.top_k(by_artist, "artist_id", "artist_name", k)
-    heatmap = ops.activity_heatmap(current)
-    detail = ops.period_detail(fact, start, end)
-
-    def listed(df, key, name):
-        item = F.struct("rank", key, name, "plays")
-        return df.groupBy("listener_id").agg(F.sort_array(F.collect_list(item)).alias(f"top_{key}s"))
-
-    artist_leader = ops.top_one(by_artist, "artist_id", "artist_name")
-    tie_counts = artists_tied.groupBy("listener_id").agg(F.count(F.lit(1)).alias("tied_top_artists"))
-    cells = (heatmap.groupBy("listener_id")
-             .agg(F.sort_array(F.collect_list(F.struct("played_dayofweek", "played_hour", "plays")))
-                  .alias("heatmap")))
-    summary = (kpis.join(labels, "listener_id", "left")
-               .join(top_track.select("listener_id", F.col("track_name").alias("top_track_name"),
-                                      F.col("plays").alias("top_track_plays")), "listener_id", "left")
-               .join(artist_leader.select("listener_id", F.col("artist_name").alias("top_artist_name"),
-                                          F.col("plays").alias("top_artist_plays")), "listener_id", "left")
-               .join(tie_counts, "listener_id", "left")
-               .join(listed(top_tracks, "track_id", "track_name"), "listener_id", "left")
-               .join(listed(top_artists, "artist_id", "artist_name"), "listener_id", "left")
-               .join(cells, "listener_id", "left")
-               .withColumn("previous_start", F.lit(prev)))
-    return PeriodReport(kpis, labels, top_track, tracks_tied, artists_tied, top_tracks, top_artists,
-                        heatmap, detail, summary)
+    current = tagged.where(F.col("period") == ops.CURRENT)
+    parts = {
+        "measure": _measures(tagged),
+        "track": _leaders(ops.plays_by_track(current), "track_id", "track_name", k),
+        "artist": _leaders(ops.plays_by_artist(current), "artist_id", "artist_name", k),
+        "hour": ops.activity_heatmap(current).withColumnsRenamed({"played_dayofweek": "weekday", "played_hour": "hour"}),
+        "play": tagged.select("listener_id", "period", "played_at", "track_id", F.col("track_name").alias("name"),
+                              "duration_ms", "album_name", "artist_id", "artist_name"),
+    }
+    named = [rows.withColumn("part", F.lit(part)) for part, rows in parts.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)

@@ -85,7 +85,8 @@ def approx_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def activity_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.activity_heatmap(_current(spark, tables_dir))
+    cells = ops.activity_heatmap(_current(spark, tables_dir))
+    return cells.orderBy("listener_id", "played_dayofweek", "played_hour")
 
 
 def plays_by_track(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +110,8 @@ def top_track(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top5_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.top_k(plays_by_track(spark, tables_dir), "track_id", "track_name", TOP_K)
+    top = ops.top_k(plays_by_track(spark, tables_dir), "track_id", "track_name", TOP_K)
+    return top.orderBy("listener_id", "rank")
 
 
 def top_artists_tied(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,14 +119,17 @@ def top_artists_tied(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top5_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.top_k(plays_by_artist(spark, tables_dir), "artist_id", "artist_name", TOP_K)
+    top = ops.top_k(plays_by_artist(spark, tables_dir), "artist_id", "artist_name", TOP_K)
+    return top.orderBy("listener_id", "rank")
 
 
 def period_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One summary row per listener with a play in the report week."""
+    """All parts of every listener's report for the report week: measures,
+    most played tracks and artists, plays by weekday and hour, and listings."""
     t = tables(spark, tables_dir)
-    return build_report(t["plays"], t["tracks"], t["albums"], t["artists"],
-                        REPORT_START, REPORT_END).summary
+    first = previous_period_start(REPORT_START, REPORT_END)
+    fact = ops.fact_for_dates(t["plays"], t["tracks"], t["albums"], t["artists"], first, REPORT_END)
+    return build_report(fact, REPORT_START, REPORT_END, TOP_K)
 
 
 # --------------------------------------------------------------------- SQL
