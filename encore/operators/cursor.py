@@ -22,12 +22,10 @@ FALLBACK_HOURS = 72
 
 def latest_stored_play(stored_plays: DataFrame, listeners: DataFrame | None = None) -> DataFrame:
     """``(listener_id, last_played_at)`` of stored plays, optionally only for
-    the given listeners.  Partial aggregation keeps the shuffle at one row per
-    listener and task, however many plays a listener has."""
-    plays = stored_plays.select("listener_id", "played_at")
-    if listeners is not None:
-        plays = plays.join(listeners, "listener_id", "left_semi")
-    return plays.groupBy("listener_id").agg(F.max("played_at").alias("last_played_at"))
+    the given listeners.  Plays are aggregated before the join, so the shuffle
+    holds one row per listener and task, however many plays a listener has."""
+    latest = stored_plays.groupBy("listener_id").agg(F.max("played_at").alias("last_played_at"))
+    return latest if listeners is None else latest.join(listeners, "listener_id", "left_semi")
 
 
 def ingest_cursor(listeners: DataFrame, stored_plays: DataFrame, now: dt.datetime,

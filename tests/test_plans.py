@@ -61,6 +61,18 @@ def test_small_dimensions_are_broadcast_and_large_ones_shuffled(spark, small_dir
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_cursor_shuffles_no_raw_plays(spark, small_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        lines = plan_text(iq.ingest_cursor(spark, small_dir), "simple").split("\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    scan = next(i for i, x in enumerate(lines) if "FileScan" in x and "plays.parquet" in x)
+    above = [x for x in lines[:scan] if "HashAggregate" in x or "Exchange" in x]
+    assert "partial_max(played_at" in above[-1]
+
+
 def test_results_do_not_depend_on_partition_count(spark, small_dir):
     want = sorted(rq.period_kpis(spark, small_dir).collect())
     heat = sorted(rq.activity_heatmap(spark, small_dir).collect())
