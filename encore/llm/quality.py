@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from encore.llm.tokens import line_starts, shingles, span_hashes, text_slices, word_spans
 
-#: Least and greatest ratio of raw to compressed bytes that prose of a length
-#: (in bytes, up to) shows.  Repetition compresses better, noise worse.  Short
-#: texts carry the fixed cost of a frame, and long ones repeat more words.
+#: Least and greatest ratio of raw to compressed bytes for texts of a length
+#: (in bytes, up to), where a table is too small to show what its texts have.
 BANDS = ((256, 0.5, 2.4), (1024, 1.1, 2.6), (4096, 1.3, 3.0), (16384, 1.5, 3.4), (float("inf"), 1.6, 3.8))
+#: Distinct texts that a length class needs to show its usual ratio.
+CLASS_TEXTS = 20
+#: How many usual deviations a ratio may lie from the usual one.
+DEVIATIONS = 4.0
 CHUNK_BYTES = 4096
 #: Greatest share of chunks that may lie outside the band of their length.
 ODD_CHUNKS = 0.25
@@ -74,40 +81,123 @@ def text_statistics(raw: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarra
             "n_repeat_words": np.bincount(owner[covered], minlength=texts)}
 
 
-def _outside(size: int, ratio: float) -> bool:
-    return next(not low <= ratio <= high for up_to, low, high in BANDS if size <= up_to)
+def _base_failed(counts: dict[str, np.ndarray]) -> np.ndarray:
+    return (counts["n_words"] < 50) | (100 * counts["n_repeat_words"] > 50 * counts["n_words"])
 
 
-def compression_verdict(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float, float, bool]:
+@dataclass(frozen=True)
+class RatioLimits:
+    """Least and greatest compression ratio by length, as lines between knots.
+
+    ``at`` holds the binary logarithms of lengths in bytes.  Without knots, the
+    wide ``BANDS`` hold, and so does their lower limit before the first knot:
+    how fast the ratio falls there is unknown.
+    """
+
+    at: tuple[float, ...] = ()
+    low: tuple[float, ...] = ()
+    high: tuple[float, ...] = ()
+
+    def outside(self, size: int, ratio: float) -> bool:
+        low, high = next((low, high) for up_to, low, high in BANDS if size <= up_to)
+        if self.at:
+            x = math.log2(size)
+            low = np.interp(x, self.at, self.low) if x >= self.at[0] else low
+            high = np.interp(x, self.at, self.high)
+        return not low <= ratio <= high
+
+
+def _median(values: np.ndarray, counts: np.ndarray) -> float:
+    order = np.argsort(values)
+    total = np.cumsum(counts[order])
+    return float(values[order][np.searchsorted(total, total[-1] / 2)])
+
+
+def fit_limits(size: np.ndarray, ratio: np.ndarray, counts: np.ndarray) -> RatioLimits:
+    """Limits around the usual ratio of each length, from counted texts.
+
+    ``size`` is the binary logarithm of the length.  Each class of half an
+    octave gives a median; lines through the medians are the usual ratio, and
+    the median distance from them, over a class and its neighbours, its
+    deviation.  Medians ignore the odd texts that the limits are to find.
+    """
+    classes = np.floor(2 * size).astype(int)
+    full = [c for c in np.unique(classes) if counts[classes == c].sum() >= CLASS_TEXTS]
+    if len(full) < 2:
+        return RatioLimits()
+    at = np.array([np.average(size[classes == c], weights=counts[classes == c]) for c in full])
+    usual = np.array([_median(ratio[classes == c], counts[classes == c]) for c in full])
+    # Beyond the last class the trend may go on or level off: both fit.
+    k = min(len(at), 4)
+    at = np.r_[at, 40.0]
+    usual = np.r_[usual, usual[-1] + (usual[-1] - usual[-k]) / (at[-2] - at[-1 - k]) * (at[-1] - at[-2])]
+    apart = np.abs(ratio - np.interp(size, at, usual))
+    spread = np.array([_median(apart[near], counts[near]) for near in (abs(classes - c) <= 1 for c in full)])
+    spread = DEVIATIONS * 1.4826 * np.r_[spread, spread[-1]]
+    low, high = usual - spread, usual + spread
+    low[-1] = min(low[-2:])
+    return RatioLimits(tuple(at.tolist()), tuple(low.tolist()), tuple(high.tolist()))
+
+
+def _chunks(text: bytes) -> list[bytes]:
+    """Parts of ``CHUNK_BYTES``; a last one of less than half joins the one before."""
+    cuts = list(range(0, len(text), CHUNK_BYTES))
+    if len(cuts) > 1 and len(text) - cuts[-1] < CHUNK_BYTES // 2:
+        cuts.pop()
+    return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)], strict=True)]
+
+
+def ratio_limits(docs: DataFrame) -> RatioLimits:
+    """Measure which compression ratios are usual for the texts of a table.
+
+    Whole texts and their chunks count if the text passes the base rules, and
+    copies count once, so that a text found many times does not pass for the
+    usual one.
+    """
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressor = zstandard.ZstdCompressor(level=LEVEL)
+        for _, raw, offsets in text_slices(batches):
+            data = raw.tobytes()
+            failed = _base_failed(text_statistics(raw, offsets))
+            texts = [data[a:b] for a, b, out in zip(offsets[:-1], offsets[1:], failed, strict=True) if not out]
+            parts = texts + [y for x in texts if len(z := _chunks(x)) > 1 for y in z]
+            yield pa.RecordBatch.from_pydict({"size": pa.array([len(x) for x in parts], pa.int64()),
+                                              "packed": pa.array([len(compressor.compress(x)) for x in parts], pa.int64()),
+                                              "sum": pa.array([zlib.crc32(x) for x in parts], pa.int64())})
+
+    # A few thousand cells: 1/16 octave of length by 1/200 of ratio.
+    cells = (docs.select("text").mapInArrow(rows, "size long, packed long, sum long").distinct()
+             .groupBy(F.round(16 * F.log2("size")).alias("size"), F.round(200 * F.col("size") / F.col("packed")).alias("ratio"))
+             .count().collect())
+    size, ratio, counts = np.array(cells, float).reshape(-1, 3).T
+    return fit_limits(size / 16, ratio / 200, counts)
+
+
+def compression_verdict(text: bytes, compressor: zstandard.ZstdCompressor, limits: RatioLimits) -> tuple[float, float, bool]:
     """Ratio of the whole text, share of odd chunks, and whether both fit.
 
-    Chunks have ``CHUNK_BYTES``; a last chunk of less than half joins the one
-    before it.  Empty text has ratio 0 and fits.
+    Empty text has ratio 0 and fits.
     """
     if not text:
         return 0.0, 0.0, True
     ratio = len(text) / len(compressor.compress(text))
-    cuts = list(range(0, len(text), CHUNK_BYTES))
-    if len(cuts) > 1 and len(text) - cuts[-1] < CHUNK_BYTES // 2:
-        cuts.pop()
-    if len(cuts) == 1:
-        odd = float(_outside(len(text), ratio))
-    else:
-        parts = [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)], strict=True)]
-        odd = sum(_outside(len(x), len(x) / len(compressor.compress(x))) for x in parts) / len(parts)
-    return ratio, odd, not _outside(len(text), ratio) and odd <= ODD_CHUNKS
+    outside, parts = limits.outside(len(text), ratio), _chunks(text)
+    odd = float(outside) if len(parts) == 1 else sum(
+        limits.outside(len(x), len(x) / len(compressor.compress(x))) for x in parts) / len(parts)
+    return ratio, odd, not outside and odd <= ODD_CHUNKS
 
 
-def _judge(raw: np.ndarray, offsets: np.ndarray, compressor: zstandard.ZstdCompressor) -> dict[str, np.ndarray]:
+def _judge(raw: np.ndarray, offsets: np.ndarray, compressor: zstandard.ZstdCompressor, limits: RatioLimits) -> dict[str, np.ndarray]:
     counts = text_statistics(raw, offsets)
-    failed = (counts["n_words"] < 50) | (100 * counts["n_repeat_words"] > 50 * counts["n_words"])
+    failed = _base_failed(counts)
     data = raw.tobytes()
-    ratio, odd, fits = zip(*(compression_verdict(data[a:b], compressor)
+    ratio, odd, fits = zip(*(compression_verdict(data[a:b], compressor, limits)
                              for a, b in zip(offsets[:-1], offsets[1:], strict=True)), strict=True)
     return counts | {"base_failed": failed, "ratio": np.array(ratio), "odd_chunks": np.array(odd), "kept": ~failed & np.array(fits)}
 
 
-def judge_quality(docs: DataFrame) -> DataFrame:
+def judge_quality(docs: DataFrame, limits: RatioLimits | None = None) -> DataFrame:
     """Count basic text statistics and judge every document.
 
     Returns per row of ``docs`` (``doc_id``, ``text``; others are ignored):
@@ -116,31 +206,36 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     ``n_repeat_words`` (words in three-word windows that the text holds twice
     or more), ``base_failed`` (under 50 words, or more than half of the words
     repeat), ``ratio``, ``odd_chunks`` and ``kept``.  A document is kept if it
-    passes the base rules, its compression ratio lies within the band of its
+    passes the base rules, its compression ratio lies within the limits for its
     length, and so do the ratios of at least three quarters of its chunks.
-    NULL counts as empty text and fails.
+    Repetition compresses better than usual text, noise worse.  NULL counts as
+    empty text and fails.
+
+    ``limits`` are measured on ``docs`` itself unless given, such as those of a
+    large table for a small addition to it.
     """
+    limits = limits or ratio_limits(docs)
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=LEVEL)
         for batch, raw, offsets in text_slices(batches):
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), **_judge(raw, offsets, compressor)})
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), **_judge(raw, offsets, compressor, limits)})
 
     return docs.select("doc_id", "text").mapInArrow(
         rows, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
               "base_failed boolean, ratio double, odd_chunks double, kept boolean")
 
 
-def keep_good_documents(docs: DataFrame) -> DataFrame:
+def keep_good_documents(docs: DataFrame, limits: RatioLimits | None = None) -> DataFrame:
     """Drop the documents that ``judge_quality`` rejects; columns stay.
 
     The text itself travels through the check, so no join is needed.
     """
-    columns = docs.columns
+    columns, limits = docs.columns, limits or ratio_limits(docs)
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=LEVEL)
         for batch, raw, offsets in text_slices(batches):
-            yield batch.filter(pa.array(_judge(raw, offsets, compressor)["kept"]))
+            yield batch.filter(pa.array(_judge(raw, offsets, compressor, limits)["kept"]))
 
     return docs.mapInArrow(rows, docs.schema).select(columns)

@@ -1,6 +1,8 @@
 """Rules, tokens, packing, shards and chat text against plain versions."""
 
 import os
+import random
+import string
 
 import numpy as np
 import pytest
@@ -39,6 +41,27 @@ def test_quality_counts_and_verdicts(spark, docs):
     assert got[3].kept
 
 
+def test_unusual_compression_alone_rejects(spark):
+    # Made up: prose of random words, and junk that no word count tells from it.
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choice("aeioulnrst") for _ in range(rng.randrange(2, 9))) for _ in range(3000)]
+
+    def prose(n):
+        return [vocabulary[int(len(vocabulary) * rng.random() ** 3)] for _ in range(n)]
+
+    def noise(letters, n):
+        return " ".join("".join(rng.choice(letters) for _ in range(8)) for _ in range(n))
+
+    texts = [" ".join(prose(int(60 * 2 ** rng.uniform(0, 5)))) for _ in range(500)]
+    junk = [noise(string.ascii_lowercase, n) for n in (100, 400, 1200)]
+    junk += [noise(string.ascii_letters + string.digits + "+/", n) for n in (100, 400, 1200)]
+    junk += [" ".join(prose(n) + 2 * prose(n // 3)) for n in (300, 600)]
+    got = {r.doc_id: r for r in judge_quality(frame(spark, dict(enumerate(texts + junk)))).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert sum(got[i].kept for i in range(len(texts))) >= 0.99 * len(texts)
+    assert not any(got[i].kept for i in range(len(texts), len(got)))
+
+
 def test_ids_and_text_round_trip(spark, docs, tokenizer_path):
     # Made up: special tokens, characters that normalise, and a word longer than any chunk.
     docs = docs | {1: "a <|endoftext|> b<|startoftext|>", 2: "e\u0301 \u00a0\u3000 ΑΣ Σ\tİ", 4: "é" * 5000 + " ok " + "x" * 3000}
