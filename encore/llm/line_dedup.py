@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.shared import BROADCAST_ROWS, written
-from encore.llm.similarity import Measure, similar_groups
+from encore.llm.similarity import Measure, later_items
 
 
 def later_matches(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -15,15 +15,12 @@ def later_matches(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFra
 
     Texts are split at line feeds and lines are numbered from 0.  Two lines
     match when the Jaccard similarity of their word shingles reaches
-    ``percent``; a line with fewer words than ``words`` is one shingle.  Of
-    each group of lines that matches connect, the first line (smallest
-    ``doc_id``, then line) stays.  Lines without words match nothing.
+    ``percent``; a line with fewer words than ``words`` is one shingle.  A line
+    is earlier if its ``doc_id`` is smaller or, in one text, its number.  A line
+    that matches no earlier one stays, even if a later line matches both it and
+    an earlier one.  Lines without words match nothing.
     """
-    measure = Measure(lines=True, words=words, percent=percent, parity_bits=256)
-    lines = similar_groups(docs.select("doc_id", "text"), measure)
-    first = (lines.groupBy("label").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies"))
-             .where("copies > 1").select("label", "first"))
-    return lines.join(first, "label").where(F.struct("doc_id", "line") != F.col("first")).select("doc_id", "line")
+    return later_items(docs.select("doc_id", "text"), Measure(lines=True, words=words, percent=percent, parity_bits=256))
 
 
 def _without(text: pd.Series, gone: pd.Series) -> pd.Series:

@@ -14,6 +14,9 @@ pairs of a large group:
 4. Within a gathering, only items of different groups are compared.  Length,
    position and parity filters run inside the join; pairs that pass are
    verified once each on their whole sets.
+
+``later_items`` asks only which items link to an earlier one, and compares the
+items of a gathering until each has a match or no candidate is left.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ FREQUENCY_CELLS = 1 << 20
 _CHUNK = 1 << 12
 #: A shingle counted this much above the table's mean counts as crowded.
 CROWDED = 1000
+#: About how many items of a large gathering a first comparison looks at.
+SAMPLE = 16
 
 
 @dataclass(frozen=True)
@@ -226,5 +231,42 @@ def similar_groups(docs: DataFrame, measure: Measure) -> DataFrame:
             .select("doc_id", "line", "n", F.coalesce("component", "item").alias("label")))
 
 
+def later_items(docs: DataFrame, measure: Measure) -> DataFrame:
+    """Find the items that link to an earlier item: ``doc_id`` and ``line``.
+
+    Items are ordered by ``doc_id``, then line.  An item counts only if its
+    similarity to some earlier one was verified; links of links do not count.
+
+    One match settles an item.  So items are first compared with a small sample
+    of each large gathering, then the open ones with more, and last with all:
+    in a large group of copies, few items get that far.
+    """
+    items, index = signatures(docs, measure)
+    sizes = items.groupBy("item").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies"),
+                                      F.first("n").alias("n"), *(F.first(x).alias(x) for x in measure.parities))
+    gathered = written(gather(index).join(sizes.drop("copies"), "item"), "gatherings")
+    largest = gathered.groupBy("centre").count().agg(F.max("count")).first()[0] or 0
+
+    def candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        return (later.alias("a").join(earlier.alias("b"), (F.col("a.centre") == F.col("b.centre"))
+                                      & (F.col("b.first") < F.col("a.first")) & _may_link(measure))
+                .select(F.col("a.item").alias("a"), F.col("b.item").alias("b"), _apart(measure).alias("apart")))
+
+    found, still_open = None, gathered
+    for bits in [*range((largest // SAMPLE).bit_length(), 0, -3), 0]:
+        sample = gathered.where(F.col("item").bitwiseAND((1 << bits) - 1) == 0)
+        nearest = candidates(still_open, sample).groupBy("a").agg(F.min(F.struct("apart", "b")).getField("b").alias("b"))
+        matched = verify(fixed(nearest), docs, items, measure).select(F.col("a").alias("item"))
+        found = matched if found is None else found.unionByName(matched)
+        still_open = gathered.join(small(found), "item", "left_anti")
+    rest = fixed(candidates(still_open, gathered).select("a", "b").distinct())
+    found = found.unionByName(verify(rest, docs, items, measure).select(F.col("a").alias("item")).distinct())
+
+    repeats = (sizes.select("item", "first", "copies").join(small(found.withColumn("matched", F.lit(True))), "item", "left")
+               .where("matched or copies > 1"))
+    return (items.select("item", "doc_id", "line").join(repeats, "item")
+            .where(F.col("matched").isNotNull() | (F.struct("doc_id", "line") != F.col("first"))).select("doc_id", "line"))
+
+
 def _once(pairs: DataFrame) -> DataFrame:
     return fixed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())

@@ -1,5 +1,7 @@
 """Duplicate removal against comparisons of everything with everything."""
 
+import random
+
 import numpy as np
 import pytest
 
@@ -29,14 +31,39 @@ def test_document_groups(spark, docs):
 
 def test_repeated_lines(spark, docs):
     lines = {(i, j): shingle_set(y) for i, x in docs.items() for j, y in enumerate((x or "").split("\n"))}
-    first = groups(lines)
+    order = sorted(x for x in lines if lines[x])
+    later = {y for i, y in enumerate(order) if any(
+        100 * len(lines[x] & lines[y]) >= 75 * len(lines[x] | lines[y]) for x in order[:i])}
     got = {r.doc_id: (r.text, r.lines_removed) for r in drop_repeated_lines(frame(spark, docs)).collect()}
     for i, text in docs.items():
         parts = (text or "").split("\n")
-        kept = [x for j, x in enumerate(parts) if first[i, j] == (i, j)]
+        kept = [x for j, x in enumerate(parts) if (i, j) not in later]
         assert got[i] == (None if text is None else "\n".join(kept), len(parts) - len(kept)), i
 
 
+def test_lines_linked_only_by_a_later_line_stay(spark):
+    words = [f"w{i}" for i in range(40)]
+    # The third line is 80% similar to both others, which are 64% similar.
+    texts = {1: " ".join(["a", "b", "c", "d", *words[4:]]), 2: " ".join([*words[:-4], "e", "f", "g", "h"]), 3: " ".join(words)}
+    got = {r.doc_id: r.text for r in drop_repeated_lines(frame(spark, texts)).collect()}
+    assert got == texts | {3: ""}
+
+
+def test_large_groups_of_edited_lines(spark):
+    rng = random.Random(4)
+    line = [f"w{i}" for i in range(60)]
+    texts = {}
+    for i in range(300):
+        edited = list(line)
+        for _ in range(rng.randrange(1, 4)):
+            edited[rng.randrange(60)] = f"x{rng.randrange(10**6)}"
+        texts[i] = " ".join(edited)
+    sets = [shingle_set(x) for x in texts.values()]
+    later = {i for i, y in enumerate(sets) if any(100 * len(x & y) >= 75 * len(x | y) for x in sets[:i])}
+    got = {r.doc_id for r in drop_repeated_lines(frame(spark, texts)).collect() if r.lines_removed}
+    assert got == later and 0 < len(later) < 299
+
+
 def test_repeated_passages(spark, docs):
     seen = set()
     got = {r.doc_id: r for r in drop_repeated_passages(frame(spark, docs)).collect()}
