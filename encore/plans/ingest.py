@@ -218,8 +218,9 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
     ``delivery`` names the part of the batch that ``responses`` holds, where a
     batch lands in parts; each part is loaded once.
 
-    A batch whose run already finished is skipped, so a redelivered
-    micro-batch changes nothing.  ``before_plays`` is called after the
+    A delivery whose run already finished is skipped, so a redelivered
+    micro-batch changes nothing.  Without a ``delivery`` name, the responses of
+    the batch that were loaded are left out.  ``before_plays`` is called after the
     dimension writes and before the plays write.
 
     Stored plays are read only where the batch needs them: the partitions
@@ -233,7 +234,13 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
     checkpoint_root(spark)
     finished = batch_id is not None and store.is_finished(batch_id, delivery)
     if skip_finished and finished:
-        return RunResult(batch_id, skipped=True)
+        parts = []
+        if delivery is None:
+            responses = store.not_loaded(responses.withColumn("batch_id", F.lit(batch_id).cast("long")))
+            parts = _contents(responses)
+        if not parts:
+            return RunResult(batch_id, skipped=True)
+        finished, delivery = False, "rest-" + _digest(parts)
     store.recover_replace("tracks")
     store.create_missing()
     store.ensure_listeners()
@@ -254,7 +261,7 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
         if profile["items"] == 0:
             record("ALL", SUCCESS, 0)
             append_audit(store, rows)
-            _finish(store, batch_id, delivery)
+            _finish(store, batch_id, delivery, responses)
             return result
 
         flat = flat_from_fields(fields)
@@ -319,13 +326,24 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
         append_audit(store, rows)
         raise
     append_audit(store, rows)
-    _finish(store, batch_id, delivery)
+    _finish(store, batch_id, delivery, responses)
     fixed.release()
     return result
 
 
-def _finish(store: TableStore, batch_id: int | None, delivery: str | None) -> None:
+def _contents(responses: DataFrame) -> list[tuple]:
+    """One short row per landing batch that tells which responses it holds."""
+    ids = F.sum(F.xxhash64("response_id").cast("decimal(38,0)"))
+    return sorted((r[0], str(r[1])) for r in responses.groupBy("batch_id").agg(ids).collect())
+
+
+def _digest(contents: list[tuple]) -> str:
+    return hashlib.sha256(str(contents).encode()).hexdigest()[:16]
+
+
+def _finish(store: TableStore, batch_id: int | None, delivery: str | None, responses: DataFrame) -> None:
     if batch_id is not None:
+        store.mark_loaded(responses.withColumn("batch_id", F.lit(batch_id).cast("long")), [batch_id])
         store.mark_finished(batch_id, delivery)
 
 
@@ -462,9 +480,10 @@ def apply_replay(store: TableStore, responses: DataFrame, landing_epoch: dt.date
                  fallback_hours: int = FALLBACK_HOURS) -> DataFrame:
     """Load a backlog of batches into the store as one job.
 
-    Batches that the store has marked finished are left out, so a rerun
-    inserts nothing.  A job that stopped on the way loads the same rows when
-    the same batches are given again.  Writes go in load order, plays last; the
+    Responses that a finished run has loaded are left out, so a rerun inserts
+    nothing, and of a batch that landed in parts the missing ones are loaded.
+    A job that stopped on the way loads the same rows when the same responses
+    are given again.  Writes go in load order, plays last; the
     audit rows of every applied batch are appended at the end and returned.  If
     a table load fails, its ``FAILURE`` rows are appended and the error raised.
     """
@@ -472,12 +491,10 @@ def apply_replay(store: TableStore, responses: DataFrame, landing_epoch: dt.date
     store.recover_replace("tracks")
     store.create_missing()
     store.ensure_listeners()
-    done = store.finished_batches()
-    if done:
-        responses = responses.filter(~F.col("batch_id").isin(done))
-    # One short row per landing batch, as batches are landing days.
-    batches = sorted(r.batch_id for r in responses.select("batch_id").distinct().collect())
-    run = "replay-" + hashlib.sha256(str(batches).encode()).hexdigest()[:16]
+    responses = store.not_loaded(responses)
+    contents = _contents(responses)
+    batches = [batch_id for batch_id, _ in contents]
+    run = "replay-" + _digest(contents)
     fixed: list[FixedRows] = []
 
     def fix(kept: DataFrame) -> DataFrame:
@@ -513,6 +530,7 @@ def apply_replay(store: TableStore, responses: DataFrame, landing_epoch: dt.date
     append_audit_frame(store, audit.select(
         "batch_id", "seq", "table_name", "status", "row_count",
         message.alias("message"), F.lit(dt.datetime.now(dt.timezone.utc)).alias("created_at")))
+    store.mark_loaded(responses, batches)
     for batch_id in batches:
         store.mark_finished(batch_id)
     fixed[0].release()

@@ -94,6 +94,7 @@ class TableStore:
         "load_audit": schemas.LOAD_AUDIT,
         "refresh_audit": schemas.REFRESH_AUDIT,
         "rejects": T.StructType(schemas.REJECTS.fields + [T.StructField("batch_id", T.LongType())]),
+        "loaded_responses": T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("response_id", T.LongType())]),
     }
 
     def __init__(self, spark: SparkSession, root: str):
@@ -298,6 +299,27 @@ class TableStore:
         fs, hpath = _hadoop_path(self.spark, folder)
         return sorted({int(st.getPath().getName().split("-")[1]) for st in fs.listStatus(hpath)})
 
+    def mark_loaded(self, responses: DataFrame, batches: list[int]) -> None:
+        """Record which responses of landing batches were loaded.  A row without
+        a response tells that the batch has such a record, even if it was empty."""
+        seen = self.spark.createDataFrame([(int(b), None) for b in batches], self.schema("loaded_responses"))
+        self.append("loaded_responses", responses.select("batch_id", "response_id").distinct().unionByName(seen))
+
+    def not_loaded(self, responses: DataFrame) -> DataFrame:
+        """The responses that no finished run has loaded.
+
+        Finished batches without a record of their responses (of a store
+        written before there was one) count as loaded whole.
+        """
+        done = self.finished_batches()
+        if not done:
+            return responses
+        loaded = self.read("loaded_responses")
+        whole = set(done) - {r.batch_id for r in loaded.select("batch_id").distinct().collect()}
+        if whole:
+            responses = responses.filter(~F.col("batch_id").isin(sorted(whole)))
+        return responses.join(loaded, ["batch_id", "response_id"], "left_anti").select(*responses.columns)
+
     def mark_finished(self, batch_id: int, delivery: str | None = None) -> None:
         """Record that a batch's run ended successfully.
 

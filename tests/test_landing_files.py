@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from encore.plans.ingest import apply_replay, batch_now, run_ingest
 from encore.queries.common import LANDING_EPOCH, responses
 from encore.session import join_path, new_work_dir
 from encore.sources.store import TableStore
@@ -36,6 +37,31 @@ def test_late_file_is_loaded(spark, small_dir):
     assert runs.count() == 2
 
 
+@pytest.mark.parametrize("load", ["backlog", "batch"])
+def test_rest_of_a_batch_is_loaded_after_one_file(spark, small_dir, load):
+    store = TableStore(spark, new_work_dir(spark, "rest-of-batch"))
+    store.seed_from(small_dir)
+    batch = responses(spark, small_dir).where("batch_id = 1")
+    # Whole listeners, so that no part moves the cursor of another.
+    first, rest = (batch.where(F.col("listener_id") % 2 == i) for i in (0, 1))
+
+    def apply(part):
+        if load == "backlog":
+            apply_replay(store, part, LANDING_EPOCH)
+        else:
+            run_ingest(store, part, batch_now(LANDING_EPOCH, 1), batch_id=1)
+
+    run_ingest(store, first, batch_now(LANDING_EPOCH, 1), batch_id=1, delivery="epoch-0")
+    before = store.read("plays").count()
+    apply(batch)
+    whole = _load(spark, small_dir, 1).read("plays")
+    assert rest.count() and before < whole.count()
+    assert sorted(map(str, store.read("plays").collect())) == sorted(map(str, whole.collect()))
+    runs = store.read("load_audit").count()
+    apply(batch)
+    assert store.read("load_audit").count() == runs
+
+
 def test_table_without_marker_keeps_its_rows(spark, small_dir):
     store = TableStore(spark, new_work_dir(spark, "no-marker"))
     kept = responses(spark, small_dir).select("listener_id", F.lit(dt.datetime(2025, 5, 1)).alias("played_at"),
