@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from encore.llm.tokens import span_hashes, text_slices
+from encore.llm.tokens import text_slices, window_hashes
 
 WINDOW = 32             # bytes that decide on a cut
 MEAN_CHUNK = 512        # bytes between cuts on average; a power of two
@@ -35,7 +35,7 @@ _encoders: dict[str, ChunkEncoder] = {}
 def chunk_cuts(raw: np.ndarray) -> np.ndarray:
     """Positions at which the hash of the ``WINDOW`` bytes before asks for a cut."""
     at = np.arange(WINDOW, len(raw))
-    return at[span_hashes(raw, at - WINDOW, at) & np.uint64(MEAN_CHUNK - 1) == 0]
+    return at[window_hashes(raw, at - WINDOW, at) & np.uint64(MEAN_CHUNK - 1) == 0]
 
 
 class ChunkEncoder:

@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.bpe import decode_documents, encode_documents
+from encore.llm.byte_bpe import decode_bytes, encode_bytes
 from encore.llm.document_join import document_groups
 from encore.llm.embedding_dedup import similar_vectors
 from encore.llm.line_dedup import drop_repeated_lines
 from encore.llm.packing import pack_documents
+from encore.llm.phrases import collocations
 from encore.llm.quality import judge_quality
 from encore.llm.repeats import drop_repeated_passages
 from encore.llm.shared import table
 from encore.llm.shards import whole_sequences, write_shards
+from encore.llm.source_audit import divergence_audit
 from encore.llm.url_rules import judge_urls, rule_table
 from encore.session import checkpoint_root, join_path
 
@@ -95,3 +98,22 @@ def training_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = pack_documents(table(spark, sf_dir, "documents"), _tokenizer(), END_ID)
     folder = join_path(checkpoint_root(spark), f"shards-{uuid.uuid4().hex[:12]}")
     return write_shards(whole_sequences(pieces, 2048, pad_id=END_ID), folder, ORDER_KEY)
+
+
+def byte_encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Byte-level token counts and digests of the ids and the decoded bytes of every document."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    found = decode_bytes(encode_bytes(table(spark, sf_dir, "documents"), ranks), ranks)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def frequent_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of every language."""
+    return collocations(table(spark, sf_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and in which."""
+    return divergence_audit(table(spark, sf_dir, "documents"))

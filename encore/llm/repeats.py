@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.llm.shared import BROADCAST_ROWS, small, written
-from encore.llm.tokens import span_hashes, text_slices
+from encore.llm.tokens import text_slices, window_hashes
 
 SEED_BYTES = 20
 #: Most windows in a run, so that runs of periodic text stay short.
@@ -51,7 +51,7 @@ def runs_of(raw: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarr
     if len(raw) < length:
         return nothing
     at = np.arange(len(raw) - SEED_BYTES + 1)
-    grams = span_hashes(raw, at, at + SEED_BYTES)
+    grams = window_hashes(raw, at, at + SEED_BYTES)
     seed = _sliding_min(grams, length - SEED_BYTES + 1)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(seed)]
     where = np.flatnonzero(np.arange(len(seed)) + length <= offsets[text + 1])
@@ -63,7 +63,7 @@ def runs_of(raw: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarr
     new = np.flatnonzero(since % RUN_WINDOWS == 0)
     windows = np.diff(np.r_[new, len(where)])
     begin = where[new]
-    content = span_hashes(raw, begin, begin + windows + length - 1)
+    content = window_hashes(raw, begin, begin + windows + length - 1)
     covered = windows + length - SEED_BYTES
     first = np.cumsum(covered) - covered
     inside = np.arange(covered.sum()) + np.repeat(begin - first, covered)

@@ -54,9 +54,9 @@ def powers(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text"
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
                 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut batches into slices of about ``SLICE_BYTES`` of text.
+    """Cut batches into slices of about ``size`` bytes of text.
 
     Yields the rows, their text bytes end to end, and the ``rows + 1`` offsets
     at which each text starts.  NULL counts as empty.
@@ -70,16 +70,19 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text"
         raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
         begin = 0
         while begin < len(text):
-            end = int(np.searchsorted(offsets, offsets[begin] + SLICE_BYTES, "right")) - 1
+            end = int(np.searchsorted(offsets, offsets[begin] + size, "right")) - 1
             end = min(max(end, begin + 1), len(text))
             yield (batch.slice(begin, end - begin), raw[offsets[begin]:offsets[end]],
                    offsets[begin:end + 1] - offsets[begin])
             begin = end
 
 
-def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every word; words never cross texts."""
-    solid = ~_SPACE[raw]
+def word_spans(raw: np.ndarray, offsets: np.ndarray, space: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word; words never cross texts.
+
+    ``space`` tells for each of the 256 bytes whether it parts words.
+    """
+    solid = ~space[raw]
     edge = np.zeros(len(raw) + 1, bool)
     edge[offsets] = True
     gap = np.ones(len(raw) + 2, bool)
@@ -89,13 +92,80 @@ def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def span_hashes(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A hash of each byte span, equal for equal bytes wherever they stand."""
+def lowered(raw: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z lower-cased."""
+    return _LOWER[raw]
+
+
+def window_hashes(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Rolling hashes of short windows, equal for equal bytes wherever they stand.
+
+    They cost the same for any number of overlapping windows.  From 1,024 bytes
+    on, there are texts that agree in such a hash but not in their bytes; use
+    ``span_hashes`` for spans of any length.
+    """
     total = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_BYTE_CODE[raw] * powers(_STEP, len(raw)), out=total[1:])
     return mix((total[end] - total[begin]) * powers(_STEP_INVERSE, len(raw) + 1)[begin])
 
 
+def _eights(raw: np.ndarray) -> np.ndarray:
+    """The 8 bytes from every position on as an integer; zeros follow the end."""
+    return np.ndarray(len(raw) + 1, "<u8", np.concatenate([raw, np.zeros(8, np.uint8)]), strides=(1,))
+
+
+#: Masks for the first 0 to 8 bytes of a little-endian integer.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
+
+def _later_blocks(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the 8-byte blocks of spans after their first: the span, and the block's number."""
+    count = np.maximum(end - begin - 1, 0) >> 3
+    span = np.repeat(np.arange(len(begin)), count)
+    return span, np.arange(len(span)) - (np.cumsum(count) - count)[span] + 1
+
+
+def span_hashes(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each byte span of any length, equal for equal bytes."""
+    eights, step = _eights(raw), np.uint64(_STEP)
+    found = mix((eights[begin] & _FIRST_BYTES[np.minimum(end - begin, 8)]) + (end - begin).astype(np.uint64) * step)
+    span, number = _later_blocks(begin, end)
+    if len(span):
+        at = begin[span] + 8 * number
+        block = eights[at] & _FIRST_BYTES[np.minimum(end[span] - at, 8)]
+        total = np.zeros(len(span) + 1, np.uint64)
+        np.cumsum(mix(block ^ mix(number.astype(np.uint64) * step)), out=total[1:])
+        edges = np.searchsorted(span, np.arange(len(begin) + 1))
+        found += total[edges[1:]] - total[edges[:-1]]
+    return found
+
+
+def equal_spans(raw: np.ndarray, begin: np.ndarray, end: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether each span has the bytes of the span numbered ``other``."""
+    eights, size = _eights(raw), end - begin
+    same = size == size[other]
+    same &= ((eights[begin] ^ eights[begin[other]]) & _FIRST_BYTES[np.minimum(size, 8)]) == 0
+    span, number = _later_blocks(begin, end)
+    inside = same[span]
+    span, number = span[inside], number[inside]
+    apart = eights[begin[span] + 8 * number] ^ eights[begin[other[span]] + 8 * number]
+    same[span[(apart & _FIRST_BYTES[np.minimum(size[span] - 8 * number, 8)]) != 0]] = False
+    return same
+
+
+def distinct_spans(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number spans by their bytes: the number of each, and the first span of each number.
+
+    Hashes only group the spans; the bytes decide.
+    """
+    _, first, number = np.unique(span_hashes(raw, begin, end), return_index=True, return_inverse=True)
+    if equal_spans(raw, begin, end, first[number]).all():
+        return number, first
+    numbers: dict[bytes, int] = {}
+    number = np.array([numbers.setdefault(raw[a:b].tobytes(), len(numbers)) for a, b in zip(begin, end, strict=True)])
+    return number, np.unique(number, return_index=True)[1]
+
+
 def lower_words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of every word, A-Z lower-cased."""
     begin, end = word_spans(raw, offsets)
