@@ -9,7 +9,6 @@ normalisation, so it adds nothing to any table.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,61 +50,18 @@ def ingest_cursor(listeners: DataFrame, stored_plays: DataFrame, now: dt.datetim
                     from_epoch_millis("cursor_ms").alias("cursor"), "has_history"))
 
 
-def kept_after_recent_cursor(flat: DataFrame, recent_plays: DataFrame,
-                             older_plays: Callable[[], DataFrame],
-                             now: dt.datetime, earliest: dt.datetime, needs_history_probe: bool,
-                             buffer_minutes: int = BUFFER_MINUTES,
-                             fallback_hours: int = FALLBACK_HOURS,
-                             listener_index: DataFrame | None = None) -> DataFrame:
-    """``flat`` with a ``kept`` flag, reading only recent stored plays.
-
-    ``earliest`` is the batch's earliest item time and ``recent_plays`` the
-    stored plays at or after ``earliest + buffer``.  A listener whose latest
-    play is that recent gets its exact cursor.  For any other listener with
-    history, the cursor lies before ``earliest``, so every item is kept; for
-    one without history the look-back applies.  The two differ only for items
-    at or before ``now - fallback``.
-
-    Without ``listener_index``, ``older_plays()`` is read and probed (for
-    those listeners only) when ``needs_history_probe`` says such items exist.
-    With it (``listener_id, known, confirmed`` for the batch's listeners, from
-    the store's listener index), a confirmed listener has history and an
-    unknown one has none; only known but unconfirmed listeners are probed,
-    and ``needs_history_probe`` says whether any of them has such items.
-    The result equals ``filter_after_cursor`` over the whole plays table.
+def flag_after_latest_play(rows: DataFrame, latest: DataFrame, now: dt.datetime,
+                           buffer_minutes: int = BUFFER_MINUTES,
+                           fallback_hours: int = FALLBACK_HOURS) -> DataFrame:
+    """``rows`` with ``kept``: whether ``played_at`` is later than the cursor.
+
+    ``latest`` has ``last_played_at`` of the listeners with stored plays, one
+    row each.  A NULL ``played_at`` is never kept.
     """
-    del earliest  # the caller has already cut recent_plays at earliest + buffer
-    listeners = flat.select("listener_id").distinct()
-    latest = latest_stored_play(recent_plays, listeners)
-    fallback = F.timestamp_millis(F.unix_millis(F.lit(now) - F.expr(f"INTERVAL {int(fallback_hours)} HOURS")))
-    exact = F.timestamp_millis(F.unix_millis(
-        F.col("last_played_at") - F.expr(f"INTERVAL {int(buffer_minutes)} MINUTES")))
-    rows = flat.join(latest, "listener_id", "left")
-    beyond_look_back = F.col("last_played_at").isNull() & (F.col("played_at") <= fallback)
-
-    def probe(candidates: DataFrame) -> DataFrame:
-        return (older_plays().select("listener_id").join(candidates, "listener_id", "left_semi")
-                .distinct().withColumn("_probed", F.lit(True)))
-
-    has_older = F.lit(False)
-    if listener_index is not None:
-        index = listener_index.select("listener_id", F.col("known").alias("_known"),
-                                      F.col("confirmed").alias("_confirmed"))
-        rows = rows.join(index, "listener_id", "left")
-        has_older = F.coalesce(F.col("_confirmed"), F.lit(False))
-        if needs_history_probe:
-            unsure = (rows.filter(beyond_look_back & F.col("_known") & ~F.col("_confirmed"))
-                      .select("listener_id").distinct())
-            rows = rows.join(probe(unsure), "listener_id", "left")
-            has_older = has_older | F.coalesce(F.col("_probed"), F.lit(False))
-    elif needs_history_probe:
-        old_items = rows.filter(beyond_look_back).select("listener_id").distinct()
-        rows = rows.join(probe(old_items), "listener_id", "left")
-        has_older = F.coalesce(F.col("_probed"), F.lit(False))
-    no_recent_cursor = F.when(has_older, F.lit(None)).otherwise(fallback)
-    cursor = F.when(F.col("last_played_at").isNotNull(), exact).otherwise(no_recent_cursor)
-    kept = F.coalesce(F.col("played_at") > cursor, F.lit(True))
-    return rows.withColumn("kept", kept).select(*flat.columns, "kept")
+    cursor = F.coalesce(F.col("last_played_at") - F.expr(f"INTERVAL {int(buffer_minutes)} MINUTES"),
+                        F.lit(now) - F.expr(f"INTERVAL {int(fallback_hours)} HOURS"))
+    return (rows.join(latest, "listener_id", "left")
+            .select(*rows.columns, F.coalesce(F.col("played_at") > from_epoch_millis(epoch_millis(cursor)), F.lit(False)).alias("kept")))
 
 
 def filter_after_cursor(flat: DataFrame, cursors: DataFrame) -> DataFrame:

@@ -3,14 +3,10 @@
 One run takes a landed batch, flattens its items (quarantining bad ones),
 keeps the plays strictly newer than each listener's cursor, and merges
 artists and albums (insert if absent), tracks (column upsert) and finally
-plays (insert if absent).  Plays decide the cursor, so the kept rows of a
-batch are stored before any table is written: a run that stops anywhere is
-simply run again, loads the same kept rows, and every merge converges.  The
-store's listener index
-stands in for older plays when telling first-time listeners apart; new
-listeners get an unconfirmed index row before the plays write and a
-confirmed one after it, and an unconfirmed listener is looked up in plays,
-so a stop between the two changes no cursor either.
+plays (insert if absent).  Cursors come from the latest plays that earlier
+landing batches left, never from the batch's own.  So a run that stops anywhere
+is simply run again, and a batch that lands in several deliveries loads as if
+it had come in one.
 
 Two ways to apply batches:
 
@@ -43,7 +39,7 @@ from pyspark.sql import functions as F
 from encore.operators.cursor import (
     BUFFER_MINUTES,
     FALLBACK_HOURS,
-    kept_after_recent_cursor,
+    flag_after_latest_play,
     latest_stored_play,
 )
 from encore.operators.flatten import flat_from_fields, item_fields, rejects_from_fields
@@ -60,7 +56,7 @@ from encore.plans.audit import (
 )
 from encore.session import checkpoint_root
 from encore.sources.landed import landed_items
-from encore.sources.store import TableStore, delete_own_path
+from encore.sources.store import TRACK_BUCKETS, TableStore, track_bucket
 
 ARTIST_KEYS, ARTIST_VALUES = ["artist_id"], ["artist_name"]
 ALBUM_KEYS, ALBUM_VALUES = ["album_id"], [c for c in ALBUM_COLUMNS if c != "album_id"]
@@ -107,15 +103,37 @@ def merge_new_rows(store: TableStore, name: str, kept: DataFrame,
     return int(obs.get["n"])
 
 
-def merge_tracks(store: TableStore, kept: DataFrame) -> int:
-    """Upsert the batch's tracks through a staged replace; returns the rows
-    inserted plus matched."""
-    merged = upsert_columns(kept, store.read("tracks"), TRACK_KEYS, TRACK_UPDATES, TRACK_COLUMNS)
+def _touched_buckets(kept: Column) -> Column:
+    """Which buckets of the tracks table the kept rows touch, as the bits of a number."""
+    return F.bit_or(F.when(kept, F.call_function("shiftleft", F.lit(1).cast("long"), track_bucket())))
+
+
+def merge_tracks(store: TableStore, kept: DataFrame, touched: int | None = None) -> int:
+    """Upsert the batch's tracks into the buckets that they lie in; returns the
+    rows inserted plus matched."""
+    touched = kept.agg(_touched_buckets(F.lit(True))).first()[0] if touched is None else touched
+    stored = store.read_track_buckets([i for i in range(TRACK_BUCKETS) if (touched or 0) >> i & 1])
+    merged = upsert_columns(kept, stored, TRACK_KEYS, TRACK_UPDATES, TRACK_COLUMNS)
     merged, obs = _observed_count(merged, F.count_if(F.col("label") != "untouched"))
     store.replace("tracks", merged)
     return int(obs.get["n"])
 
 
+def fix_rows(flagged: DataFrame) -> tuple[dict, DataFrame]:
+    """Fix the kept and the rejected items of a run in the shared folder, with
+    what decides which tables are written, observed on the way."""
+    found = Observation(f"items-{uuid.uuid4().hex[:8]}")
+    kept = F.col("kept") & F.col("reject_reason").isNull()
+    wanted = flagged.withColumn("kept", kept).observe(
+        found, F.count(F.lit(1)).alias("items"), F.count("reject_reason").alias("rejects"), F.count_if("kept").alias("rows"),
+        F.count_if(F.col("kept") & F.col("artist_id").isNotNull()).alias("artists"),
+        F.count_if(F.col("kept") & F.col("album_id").isNotNull()).alias("albums"),
+        F.min(F.when(F.col("kept"), F.col("played_at"))).alias("since"),
+        _touched_buckets(F.col("kept")).alias("buckets"))
+    fixed = wanted.filter(F.col("kept") | F.col("reject_reason").isNotNull()).drop("kept").checkpoint(eager=True)
+    return found.get, fixed
+
+
 def quarantine(store: TableStore, rejects: DataFrame, batch_id: int | None) -> None:
     """Append rejected items to the quarantine table, each item once, however
     often its response landed or its batch was rerun."""
@@ -124,90 +142,6 @@ def quarantine(store: TableStore, rejects: DataFrame, batch_id: int | None) -> N
     store.append("rejects", once.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
 
-def profile_and_index(store: TableStore, fields: DataFrame,
-                      fallback: dt.datetime) -> tuple[dict, DataFrame]:
-    """One job over the batch: its profile (items, rejects, earliest loadable
-    play, and ``unsure``, whether a listener the index knows without
-    confirmation has items beyond the look-back, so only then older plays
-    are looked into) and the index status of its listeners, one row each,
-    fixed with a checkpoint."""
-    profile = Observation(f"profile-{uuid.uuid4().hex[:8]}")
-    unsure = Observation(f"unsure-{uuid.uuid4().hex[:8]}")
-    loadable = F.col("reject_reason").isNull()
-    listeners = (fields.observe(profile, F.count(F.lit(1)).alias("items"),
-                                F.count("reject_reason").alias("rejects"),
-                                F.min(F.when(loadable, F.col("played_at"))).alias("earliest"))
-                 .filter(loadable)
-                 .groupBy("listener_id")
-                 .agg(F.max(F.col("played_at") <= F.lit(fallback)).alias("has_old")))
-    index = (store.listener_status(listeners)
-             .observe(unsure, F.count_if(F.col("has_old") & F.col("known") & ~F.col("confirmed"))
-                      .alias("n"))
-             .checkpoint(eager=True))
-    return dict(profile.get, unsure=unsure.get["n"] > 0), index
-
-
-class FixedRows:
-    """The kept rows of a run, fixed before any table is written.
-
-    With a ``run`` name they are stored under it, and a run that stopped before
-    its end finds them again; without one they are checkpointed.  ``stats`` are
-    aggregates over the rows.
-    """
-
-    def __init__(self, store: TableStore, run: str | None, rows: DataFrame, stats: list[Column]):
-        self.store, self.created = store, None
-        spark = store.spark
-        folder = store.started_run(run) if run else None
-        if folder:
-            self.rows = spark.read.schema(rows.schema).parquet(folder)
-            self.stats = self.rows.agg(*stats).first().asDict()
-            return
-        found = Observation(f"kept-{uuid.uuid4().hex[:8]}")
-        observed = rows.observe(found, *stats)
-        if run:
-            self.created = store.start_run(run, observed)
-            self.rows = spark.read.schema(rows.schema).parquet(self.created)
-        else:
-            self.rows = observed.checkpoint(eager=True)
-        self.stats = found.get
-
-    def release(self) -> None:
-        """Remove the rows after the run was marked finished."""
-        if self.created:
-            delete_own_path(self.store.spark, self.created)
-
-
-class ListenerRegistration:
-    """Keeps the listener index in step with one plays write: listeners of
-    the kept rows new to the index get an unconfirmed row before the write
-    and a confirmed row after it.  ``status`` holds ``listener_id, known,
-    confirmed`` of the kept rows as of the run's start, materialized, with
-    the counts of rows not known and not confirmed; nothing else writes the
-    index meanwhile."""
-
-    def __init__(self, store: TableStore, status: DataFrame, unknown: int, unconfirmed: int):
-        self.store, self.status = store, status
-        self.unknown, self.unconfirmed = unknown, unconfirmed
-
-    @classmethod
-    def for_rows(cls, store: TableStore, kept: DataFrame) -> ListenerRegistration:
-        obs = Observation(f"register-{uuid.uuid4().hex[:8]}")
-        status = (store.listener_status(kept.select("listener_id").distinct())
-                  .observe(obs, F.count_if(~F.col("known")).alias("unknown"),
-                           F.count_if(~F.col("confirmed")).alias("unconfirmed"))
-                  .checkpoint(eager=True))
-        return cls(store, status, obs.get["unknown"], obs.get["unconfirmed"])
-
-    def before_plays(self) -> None:
-        if self.unknown:
-            self.store.register_listeners(self.status.filter(~F.col("known")), confirmed=False)
-
-    def after_plays(self) -> None:
-        if self.unconfirmed:
-            self.store.register_listeners(self.status.filter(~F.col("confirmed")), confirmed=True)
-
-
 def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
                batch_id: int | None = None, *,
                buffer_minutes: int = BUFFER_MINUTES, fallback_hours: int = FALLBACK_HOURS,
@@ -223,15 +157,10 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
     the batch that were loaded are left out.  ``before_plays`` is called after the
     dimension writes and before the plays write.
 
-    Stored plays are read only where the batch needs them: the partitions
-    from the batch's earliest item on (for cursors and key lookups).  The
-    store's listener index tells a first-time listener from one whose last
-    play is older; older partitions are read only for listeners the index
-    holds unconfirmed (a run stopped between its index and plays writes)
-    that have items beyond the look-back.
+    Stored plays are read only for key lookups, from the day of the earliest
+    kept play on.
     """
-    spark = store.spark
-    checkpoint_root(spark)
+    checkpoint_root(store.spark)
     finished = batch_id is not None and store.is_finished(batch_id, delivery)
     if skip_finished and finished:
         parts = []
@@ -240,10 +169,10 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
             parts = _contents(responses)
         if not parts:
             return RunResult(batch_id, skipped=True)
-        finished, delivery = False, "rest-" + _digest(parts)
+        delivery = "rest-" + _digest(parts)
     store.recover_replace("tracks")
     store.create_missing()
-    store.ensure_listeners()
+    store.ensure_latest_plays()
     seq = itertools.count()
     append_audit(store, [(batch_id, next(seq), "ALL", START, 0, "Load started.")])
     result = RunResult(batch_id)
@@ -256,42 +185,17 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
     stage = "ALL"
     try:
         fields = item_fields(landed_items(responses))
-        fallback = now - dt.timedelta(hours=fallback_hours)
-        profile, index = profile_and_index(store, fields, fallback)
-        if profile["items"] == 0:
+        latest = store.latest_plays(responses, before=batch_id)
+        flagged = flag_after_latest_play(fields, latest, now, buffer_minutes, fallback_hours)
+        st, fixed = fix_rows(flagged)
+        if st["items"] == 0:
             record("ALL", SUCCESS, 0)
             append_audit(store, rows)
             _finish(store, batch_id, delivery, responses)
             return result
-
-        flat = flat_from_fields(fields)
-        if profile["earliest"] is not None:
-            horizon = profile["earliest"] + dt.timedelta(minutes=buffer_minutes)
-            flagged = kept_after_recent_cursor(
-                flat, store.read_plays_since(horizon),
-                lambda: store.read_plays_before(horizon), now, profile["earliest"],
-                profile["unsure"], buffer_minutes, fallback_hours, listener_index=index)
-            kept = flagged.filter("kept").drop("kept")
-        else:
-            kept = flat.limit(0)
-        # Kept rows carry their listener's index status; the counts that
-        # decide SKIP, bound the key lookup and say which index rows to write
-        # are observed while the kept rows are stored, without a job of their
-        # own.
-        kept = (kept.join(index.select("listener_id", "known", "confirmed"), "listener_id", "left")
-                .select(*flat.columns, "known", "confirmed"))
-        run = None if batch_id is None or finished else store.run_name(batch_id, delivery)
-        fixed = FixedRows(store, run, kept, [
-            F.count(F.lit(1)).alias("rows"), F.count("artist_id").alias("artists"),
-            F.count("album_id").alias("albums"), F.min("played_at").alias("since"),
-            F.count_if(~F.col("known")).alias("unknown"),
-            F.count_if(~F.col("confirmed")).alias("unconfirmed")])
-        kept, st = fixed.rows, fixed.stats
-        register = ListenerRegistration(store, kept.select("listener_id", "known", "confirmed"),
-                                        st["unknown"], st["unconfirmed"])
-        kept = kept.select(*flat.columns)
-        if profile["rejects"]:
-            quarantine(store, rejects_from_fields(fields), batch_id)
+        kept = flat_from_fields(fixed)
+        if st["rejects"]:
+            quarantine(store, rejects_from_fields(fixed), batch_id)
 
         for name, present in (("artists", st["artists"]), ("albums", st["albums"])):
             stage = name
@@ -304,10 +208,9 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
         if st["rows"] == 0:
             record("tracks", SKIP, 0)
         else:
-            record("tracks", SUCCESS, merge_tracks(store, kept))
+            record("tracks", SUCCESS, merge_tracks(store, kept, st["buckets"]))
 
         stage = "plays"
-        register.before_plays()
         if before_plays is not None:
             before_plays(batch_id)
         if st["rows"] == 0:
@@ -315,7 +218,7 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
         else:
             result.plays_inserted = merge_new_rows(store, "plays", kept,
                                                    store.read_plays_since(st["since"]))
-            register.after_plays()
+            store.note_latest_plays(kept.withColumn("batch_id", F.lit(batch_id).cast("long")))
             record("plays", SUCCESS, result.plays_inserted)
         stage = "ALL"
         record("ALL", SUCCESS, result.plays_inserted)
@@ -327,7 +230,6 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
         raise
     append_audit(store, rows)
     _finish(store, batch_id, delivery, responses)
-    fixed.release()
     return result
 
 
@@ -360,36 +262,39 @@ class ReplayPlan:
     audit: DataFrame
 
 
-def batch_cursors(flat: DataFrame, stored_plays: DataFrame, landing_epoch: dt.datetime,
+def batch_cursors(flat: DataFrame, latest: DataFrame, landing_epoch: dt.datetime,
                   buffer_minutes: int = BUFFER_MINUTES,
                   fallback_hours: int = FALLBACK_HOURS) -> DataFrame:
     """``(listener_id, batch_id, cursor)`` for every listener and batch it
-    appears in, as if the batches had been loaded one after the other."""
-    per_batch = flat.groupBy("listener_id", "batch_id").agg(F.max("played_at").alias("bmax"))
-    stored_max = latest_stored_play(stored_plays, per_batch.select("listener_id").distinct())
+    appears in, as if the batches had been loaded one after the other.
+
+    ``latest`` has the latest plays that are stored, by listener and landing
+    batch; a NULL batch is older than all others.
+    """
+    new = flat.groupBy("listener_id", "batch_id").agg(F.max("played_at").alias("landed"))
+    old = latest.join(new.select("listener_id").distinct(), "listener_id", "left_semi")
+    rows = (new.withColumn("stored", F.lit(None).cast("timestamp"))
+            .unionByName(old.select("listener_id", "batch_id", F.lit(None).cast("timestamp").alias("landed"),
+                                    F.col("last_played_at").alias("stored")))
+            .groupBy("listener_id", "batch_id").agg(F.max("landed").alias("landed"), F.max("stored").alias("stored")))
     epoch_ms = int(landing_epoch.timestamp() * 1000)
-    now_b = F.timestamp_millis(F.lit(epoch_ms) + F.col("batch_id") * F.lit(DAY_MS))
-    fallback_b = now_b - F.expr(f"INTERVAL {int(fallback_hours)} HOURS")
-    j = per_batch.join(stored_max, "listener_id", "left")
+    fallback = (F.timestamp_millis(F.lit(epoch_ms) + F.col("batch_id") * F.lit(DAY_MS))
+                - F.expr(f"INTERVAL {int(fallback_hours)} HOURS"))
+    listener = Window.partitionBy("listener_id")
+    earlier = listener.orderBy(F.col("batch_id").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     # A listener without stored plays starts its history at the first batch
     # holding an item newer than that batch's look-back limit.
-    first_active = F.min(F.when(F.col("bmax") > fallback_b, F.col("batch_id"))).over(
-        Window.partitionBy("listener_id"))
-    j = j.withColumn("first_active", first_active)
-    contrib = F.when(F.col("last_played_at").isNotNull()
-                     | (F.col("batch_id") >= F.col("first_active")), F.col("bmax"))
-    earlier = Window.partitionBy("listener_id").orderBy("batch_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    j = j.withColumn("contrib", contrib)
-    before = F.greatest(F.col("last_played_at"), F.max("contrib").over(earlier))
-    raw = F.when(before.isNotNull(), before - F.expr(f"INTERVAL {int(buffer_minutes)} MINUTES")
-                 ).otherwise(fallback_b)
-    return j.select("listener_id", "batch_id",
-                    F.timestamp_millis(F.unix_millis(raw)).alias("cursor"))
+    first = F.min(F.when(F.col("landed") > fallback, F.col("batch_id"))).over(listener)
+    counts = F.max("stored").over(earlier).isNotNull() | (F.col("batch_id") >= first)
+    rows = rows.withColumn("left", F.greatest("stored", F.when(counts, F.col("landed"))))
+    cursor = F.coalesce(F.max("left").over(earlier) - F.expr(f"INTERVAL {int(buffer_minutes)} MINUTES"), fallback)
+    return (rows.select("listener_id", "batch_id", "landed", F.timestamp_millis(F.unix_millis(cursor)).alias("cursor"))
+            .filter(F.col("landed").isNotNull()).drop("landed"))
 
 
 def replay_ingest(responses: DataFrame, stored: dict[str, DataFrame], landing_epoch: dt.datetime, *,
                   buffer_minutes: int = BUFFER_MINUTES, fallback_hours: int = FALLBACK_HOURS,
+                  latest: DataFrame | None = None,
                   fix: Callable[[DataFrame], DataFrame] | None = None,
                   plays_since: Callable[[dt.datetime], DataFrame] | None = None) -> ReplayPlan:
     """Plan the effect of loading every batch in ``responses`` in ascending
@@ -397,13 +302,17 @@ def replay_ingest(responses: DataFrame, stored: dict[str, DataFrame], landing_ep
 
     Copies of a response need no dedupe here: they share arrival positions
     and values, so first and last arrivals and distinct counts are unchanged.
+    ``latest`` has the latest plays by listener and landing batch; without it,
+    the stored plays count as older than all batches.
     ``fix`` stores the kept rows, which every output shares, and returns them;
     with it, ``plays_since`` can supply only the stored plays at or after the
     earliest kept play, the only ones a kept key can match.
     """
     fields = item_fields(landed_items(responses))
     flat = flat_from_fields(fields)
-    cursors = batch_cursors(flat, stored["plays"], landing_epoch, buffer_minutes, fallback_hours)
+    if latest is None:
+        latest = latest_stored_play(stored["plays"]).withColumn("batch_id", F.lit(None).cast("long"))
+    cursors = batch_cursors(flat, latest, landing_epoch, buffer_minutes, fallback_hours)
     kept = (flat.join(cursors, ["listener_id", "batch_id"], "inner")
             .filter(F.col("played_at") > F.col("cursor")).drop("cursor"))
     key_plays = stored["plays"]
@@ -482,30 +391,23 @@ def apply_replay(store: TableStore, responses: DataFrame, landing_epoch: dt.date
 
     Responses that a finished run has loaded are left out, so a rerun inserts
     nothing, and of a batch that landed in parts the missing ones are loaded.
-    A job that stopped on the way loads the same rows when the same responses
-    are given again.  Writes go in load order, plays last; the
+    A job that stopped on the way loads the same rows when it is run again.  Writes go in load order, plays last; the
     audit rows of every applied batch are appended at the end and returned.  If
     a table load fails, its ``FAILURE`` rows are appended and the error raised.
     """
     checkpoint_root(store.spark)
     store.recover_replace("tracks")
     store.create_missing()
-    store.ensure_listeners()
+    store.ensure_latest_plays()
     responses = store.not_loaded(responses)
     contents = _contents(responses)
     batches = [batch_id for batch_id, _ in contents]
-    run = "replay-" + _digest(contents)
-    fixed: list[FixedRows] = []
-
-    def fix(kept: DataFrame) -> DataFrame:
-        fixed.append(FixedRows(store, run, kept, [F.count(F.lit(1)).alias("rows")]))
-        return fixed[0].rows
-
     stage = "ALL"
     try:
         stored = {name: store.read(name) for name in ("artists", "albums", "tracks", "plays")}
         plan = replay_ingest(responses, stored, landing_epoch, buffer_minutes=buffer_minutes,
-                             fallback_hours=fallback_hours, fix=fix, plays_since=store.read_plays_since)
+                             fallback_hours=fallback_hours, latest=store.read("latest_plays"),
+                             fix=lambda kept: kept.checkpoint(eager=True), plays_since=store.read_plays_since)
         audit = plan.audit.checkpoint(eager=True)
         keys = ["response_id", "item_pos"]
         store.append("rejects", plan.rejects.join(store.read("rejects").select(*keys), keys, "left_anti"))
@@ -516,10 +418,8 @@ def apply_replay(store: TableStore, responses: DataFrame, landing_epoch: dt.date
         stage = "tracks"
         store.replace("tracks", plan.tracks)
         stage = "plays"
-        register = ListenerRegistration.for_rows(store, plan.kept)
-        register.before_plays()
         store.append("plays", plan.new_plays)
-        register.after_plays()
+        store.note_latest_plays(plan.kept)
     except Exception:
         failed = [stage, "ALL"] if stage != "ALL" else ["ALL"]
         append_audit(store, [(None, i, name, FAILURE, 0, message_for(name, FAILURE, 0)) for i, name in enumerate(failed)])
@@ -533,5 +433,4 @@ def apply_replay(store: TableStore, responses: DataFrame, landing_epoch: dt.date
     store.mark_loaded(responses, batches)
     for batch_id in batches:
         store.mark_finished(batch_id)
-    fixed[0].release()
     return audit

@@ -150,12 +150,13 @@ REFRESH_AUDIT = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
-# Listeners known to the store.  A ``confirmed`` row is appended once the
-# listener's plays are written; an unconfirmed row is appended just before, so
-# a listener without any row has no stored play at all.
-LISTENERS = T.StructType([
+# Latest play that each run stored for a listener.  The cursors of a landing batch
+# come from the rows of earlier batches; ``batch_id`` is NULL for plays that were
+# stored before any batch, or without one.
+LATEST_PLAYS = T.StructType([
     T.StructField("listener_id", T.LongType()),
-    T.StructField("confirmed", T.BooleanType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("last_played_at", T.TimestampType()),
 ])
 
 # Stored tables of the ingest job, by name, in load order.

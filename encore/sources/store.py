@@ -1,9 +1,10 @@
 """A folder of parquet tables: the ingest job's stored state.
 
 ``plays`` is append-only and partitioned by the UTC date of ``played_at`` so
-that cursor and key lookups read only recent partitions.  The small dimension
-tables are plain parquet folders.  ``tracks`` changes in place; it is replaced
-through a staged copy that is kept until the overwrite has succeeded.
+that key lookups read only recent partitions.  ``artists`` and ``albums`` are
+append-only parquet folders.  ``tracks`` changes in place: it lies in hash buckets,
+and only those that a batch touches are replaced, through a staged copy that is
+kept until the overwrite has succeeded.
 
 There is no transaction across tables: one writer is assumed, and the ingest
 job orders its writes so that a rerun after a failure converges (plays, the
@@ -15,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,12 +25,19 @@ from encore.functions.clock import utc_date
 from encore.session import join_path
 
 PLAY_PARTITION = "play_date"
+TRACK_PARTITION = "bucket"
+TRACK_BUCKETS = 16
 
 
 def _utc_day(instant: dt.datetime) -> dt.date:
     return (instant.astimezone(dt.timezone.utc) if instant.tzinfo else instant).date()
 
 
+def track_bucket() -> Column:
+    """The bucket of the tracks table that holds a ``track_id``."""
+    return F.pmod(F.xxhash64("track_id"), F.lit(TRACK_BUCKETS)).cast("int")
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -80,14 +88,13 @@ def read_tables(spark: SparkSession, tables_dir: str,
 
 class TableStore:
     """Stored artists, albums, tracks and plays, plus audit and reject tables
-    and the listener index.
-
-    The listener index (``listeners``) answers "does this listener have any
-    stored play?" without reading plays.  Every writer of plays appends an
-    unconfirmed row for each listener new to the index *before* writing
-    plays and a confirmed row *after*, so a listener without any row has no
-    stored play, and one with a confirmed row has some.  Only a listener left
-    unconfirmed by a run that stopped in between is still looked up in plays.
+    and ``latest_plays``.
+
+    ``latest_plays`` holds the latest play that each run stored for a listener, so
+    that cursors are found without reading plays.  It keeps the landing batch,
+    and a batch only looks at rows of earlier ones: all its deliveries, and a
+    run that is repeated, see the same cursors.  Every writer of plays appends
+    to it after its plays.
     """
 
     AUDIT_SCHEMAS = {
@@ -108,8 +115,8 @@ class TableStore:
     def schema(self, name: str) -> T.StructType:
         if name in schemas.TABLE_SCHEMAS:
             return schemas.TABLE_SCHEMAS[name]
-        if name == "listeners":
-            return schemas.LISTENERS
+        if name == "latest_plays":
+            return schemas.LATEST_PLAYS
         return self.AUDIT_SCHEMAS[name]
 
     def exists(self, name: str) -> bool:
@@ -127,52 +134,35 @@ class TableStore:
         if not self.exists(name):
             return self.spark.createDataFrame([], schema)
         if name == "plays":
-            disk = T.StructType(schema.fields + [T.StructField(PLAY_PARTITION, T.DateType())])
-            return (self.spark.read.schema(disk).parquet(self.path(name))
-                    .select(*schema.fieldNames()))
-        return self.spark.read.schema(schema).parquet(self.path(name))
-
-    def read_plays_since(self, since, plays: DataFrame | None = None) -> DataFrame:
+            return self.plays_since_day().select(*schema.fieldNames())
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
+
+    def read_track_buckets(self, buckets: list[int]) -> DataFrame:
+        """Stored tracks of some buckets; no other files are read."""
+        disk = T.StructType(schemas.TRACKS.fields + [T.StructField(TRACK_PARTITION, T.IntegerType())])
+        if not self.exists("tracks"):
+            return self.read("tracks")
+        return (self.spark.read.schema(disk).parquet(self.path("tracks"))
+                .filter(F.col(TRACK_PARTITION).isin(buckets)).select(*schemas.TRACKS.fieldNames()))
+
+    def read_plays_since(self, since: dt.datetime) -> DataFrame:
         """Stored plays at or after an instant.  Only the date partitions from
         that day on are listed and read; ``played_at`` is also pushed to the
         parquet reader for row-group skipping."""
-        plays = plays if plays is not None else self.plays_in_days(first=_utc_day(since))
-        return (plays.filter(F.col(PLAY_PARTITION) >= F.lit(_utc_day(since)))
-                .filter(F.col("played_at") >= F.lit(since))
+        return (self.plays_since_day(_utc_day(since)).filter(F.col("played_at") >= F.lit(since))
                 .select(*schemas.PLAYS.fieldNames()))
 
-    def read_plays_before(self, until, plays: DataFrame | None = None) -> DataFrame:
-        """Stored plays strictly before an instant; the partition filter prunes
-        later days at planning time."""
-        plays = plays if plays is not None else self.plays_in_days()
-        return (plays.filter(F.col(PLAY_PARTITION) <= F.lit(_utc_day(until)))
-                .filter(F.col("played_at") < F.lit(until))
-                .select(*schemas.PLAYS.fieldNames()))
-
-    def plays_in_days(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
-        """Plays with their partition column, reading only the partition
-        folders of days in ``[first, last]``.  Listing the top-level folders is
-        one call; only the chosen folders' files are listed."""
+    def plays_since_day(self, first: dt.date | None = None) -> DataFrame:
+        """Plays with their partition column, from a UTC day on.  Listing the
+        top-level folders is one call; only the chosen folders' files are listed."""
         disk = T.StructType(schemas.PLAYS.fields + [T.StructField(PLAY_PARTITION, T.DateType())])
-        if not self.exists("plays"):
-            return self.spark.createDataFrame([], disk)
-        if first is None and last is None:
+        if first is None:
             return self.spark.read.schema(disk).parquet(self.path("plays"))
-        prefix = PLAY_PARTITION + "="
-        chosen = []
-        for name, _ in list_folders(self.spark, self.path("plays")):
-            if not name.startswith(prefix):
-                continue
-            day = dt.date.fromisoformat(name[len(prefix):])
-            if (first is None or day >= first) and (last is None or day <= last):
-                chosen.append(join_path(self.path("plays"), name))
+        chosen = [join_path(self.path("plays"), name) for name, _ in list_folders(self.spark, self.path("plays"))
+                  if name.startswith(PLAY_PARTITION + "=") and name.split("=")[1] >= first.isoformat()]
         if not chosen:
             return self.spark.createDataFrame([], disk)
-        return (self.spark.read.schema(disk).option("basePath", self.path("plays"))
-                .parquet(*chosen))
-
-    def plays_with_partition(self) -> DataFrame:
-        return self.plays_in_days()
+        return self.spark.read.schema(disk).option("basePath", self.path("plays")).parquet(*chosen)
 
     # ---------------------------------------------------------------- writes
     def create_missing(self, names=("artists", "albums", "tracks", "plays")) -> None:
@@ -187,81 +177,89 @@ class TableStore:
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace a table whose new content is computed from its old content.
 
+        Of ``tracks``, only the buckets that ``df`` has rows of are replaced.
+
         Spark cannot overwrite a folder it is reading in the same plan, so the
         new version is written to a staging folder first, then copied over the
         table.  The staged copy is removed only after that overwrite succeeded;
-        after a failure it holds the complete new version.
+        until then a marker beside it tells that it is complete and still due.
         """
         stage = join_path(self.root, "_staging", f"{name}-{uuid.uuid4().hex[:12]}")
-        df.select(*self.schema(name).fieldNames()).write.mode("overwrite").parquet(stage)
-        staged = self.spark.read.schema(self.schema(name)).parquet(stage)
-        self._write(name, staged, "overwrite")
+        df.select(*self.schema(name).fieldNames()).write.parquet(stage)
+        fs, due = _hadoop_path(self.spark, stage + ".due")
+        fs.create(due, True).close()
+        self._write(name, self.spark.read.schema(self.schema(name)).parquet(stage), "overwrite")
+        fs.delete(due, False)
         delete_own_path(self.spark, stage)
 
     def recover_replace(self, name: str) -> bool:
-        """Finish a replace that stopped during its overwrite.
+        """Finish the replaces of a table that stopped during their overwrite.
 
-        If the table has no completed version but a complete staged copy
-        exists, the newest staged copy is written over the table.  The staged
-        folder is left in place for the operator to remove.  Returns whether
-        a recovery ran.
+        The staged copies are left in place for the operator to remove; a second
+        marker tells that they are no longer due.  Returns whether any was.
         """
-        if path_exists(self.spark, join_path(self.path(name), "_SUCCESS")):
-            return False
-        stage_root = join_path(self.root, "_staging")
-        candidates = []
-        for folder, mtime in list_folders(self.spark, stage_root):
-            if folder.startswith(name + "-") and path_exists(
-                    self.spark, join_path(stage_root, folder, "_SUCCESS")):
-                candidates.append((mtime, folder))
-        if not candidates:
+        root = join_path(self.root, "_staging")
+        if not path_exists(self.spark, root):
             return False
-        newest = join_path(stage_root, max(candidates)[1])
-        self._write(name, self.spark.read.schema(self.schema(name)).parquet(newest), "overwrite")
-        return True
-
-    def _write(self, name: str, df: DataFrame, mode: str) -> None:
-        writer_df = df
+        fs, hpath = _hadoop_path(self.spark, root)
+        files = {st.getPath().getName(): int(st.getModificationTime()) for st in fs.listStatus(hpath)}
+        due = [x[:-len(".due")] for x in sorted(files, key=files.get) if x.startswith(name + "-") and x.endswith(".due")]
+        due = [x for x in due if x + ".done" not in files]
+        for stage in due:
+            self._write(name, self.spark.read.schema(self.schema(name)).parquet(join_path(root, stage)), "overwrite")
+            _, done = _hadoop_path(self.spark, join_path(root, stage + ".done"))
+            fs.create(done, True).close()
+        return bool(due)
+
+    def _write(self, name: str, df: DataFrame, mode: str, buckets: str = "dynamic") -> None:
         if name == "plays":
-            writer_df = df.withColumn(PLAY_PARTITION, utc_date("played_at"))
+            df = df.withColumn(PLAY_PARTITION, utc_date("played_at"))
             if mode == "overwrite":
                 # A full rewrite spans every date: range-partition by date so
                 # each task writes a contiguous run of dates, not every date.
-                writer_df = writer_df.repartitionByRange(PLAY_PARTITION, "listener_id")
-            writer_df.write.mode(mode).partitionBy(PLAY_PARTITION).parquet(self.path(name))
-            return
-        writer_df.write.mode(mode).parquet(self.path(name))
-
-    # -------------------------------------------------------- listener index
-    def ensure_listeners(self) -> None:
-        """Build the listener index from stored plays when the store has none
-        (a store written before the index existed): one scan of the plays'
-        listener column, once per store."""
-        if not self.exists("listeners"):
-            self.rebuild_listeners()
-
-    def rebuild_listeners(self) -> None:
-        """Write the index anew as one confirmed row per listener in plays."""
-        known = (self.read("plays").select("listener_id").distinct()
-                 .withColumn("confirmed", F.lit(True)))
-        self._write("listeners", known, "overwrite")
-
-    def listener_status(self, listeners: DataFrame) -> DataFrame:
-        """The rows of ``listeners`` (one per listener) with ``known`` (the
-        index holds a row) and ``confirmed`` (it holds a confirmed row).  Only
-        index rows of the given listeners reach the aggregate."""
-        index = self.read("listeners").join(listeners.select("listener_id"), "listener_id", "left_semi")
-        rows = index.groupBy("listener_id").agg(F.max(F.col("confirmed").cast("int")).alias("_c"))
-        return (listeners.join(rows, "listener_id", "left")
-                .withColumn("known", F.col("_c").isNotNull())
-                .withColumn("confirmed", F.coalesce(F.col("_c") == 1, F.lit(False)))
-                .drop("_c"))
-
-    def register_listeners(self, listener_ids: DataFrame, confirmed: bool) -> None:
-        """Append one index row per distinct listener id given (the caller
-        passes only ids that lack such a row)."""
-        self.append("listeners", listener_ids.select("listener_id").distinct().withColumn(
-            "confirmed", F.lit(bool(confirmed))))
+                df = df.repartitionByRange(PLAY_PARTITION, "listener_id")
+            df.write.mode(mode).partitionBy(PLAY_PARTITION).parquet(self.path(name))
+        elif name == "tracks":
+            (df.withColumn(TRACK_PARTITION, track_bucket()).repartition(TRACK_PARTITION)
+             .write.mode(mode).option("partitionOverwriteMode", buckets).partitionBy(TRACK_PARTITION).parquet(self.path(name)))
+        else:
+            df.write.mode(mode).parquet(self.path(name))
+
+    # ---------------------------------------------------------- latest plays
+    def ensure_latest_plays(self) -> None:
+        """Build ``latest_plays`` from stored plays when the store has none:
+        one scan of the plays, once per store."""
+        if not self.exists("latest_plays"):
+            self.rebuild_latest_plays()
+
+    def rebuild_latest_plays(self) -> None:
+        """Write one row per listener in plays, older than any landing batch."""
+        latest = self.read("plays").groupBy("listener_id").agg(F.max("played_at").alias("last_played_at"))
+        self._write("latest_plays", latest.withColumn("batch_id", F.lit(None).cast("long"))
+                    .select(*schemas.LATEST_PLAYS.fieldNames()), "overwrite")
+
+    def latest_plays(self, listeners: DataFrame, before: int | None) -> DataFrame:
+        """``last_played_at`` of the given listeners as of the landing batches
+        ``before`` one, or as of now; listeners without a play have no row."""
+        rows = self.read("latest_plays")
+        if before is not None:
+            rows = rows.filter(F.col("batch_id").isNull() | (F.col("batch_id") < int(before)))
+        return (rows.join(listeners.select("listener_id").distinct(), "listener_id", "left_semi")
+                .groupBy("listener_id").agg(F.max("last_played_at").alias("last_played_at")))
+
+    def note_latest_plays(self, plays: DataFrame) -> None:
+        """Append the latest play per listener and landing batch of a run."""
+        self.append("latest_plays", plays.groupBy("listener_id", "batch_id").agg(F.max("played_at").alias("last_played_at")))
+
+    def compact_latest_plays(self, before: int) -> None:
+        """Merge the rows of landing batches ``before`` one into a row per listener.
+
+        Deliveries of those batches that land later get newer cursors than the
+        first ones had, so keep as many batches apart as deliveries may be late.
+        """
+        recent = F.when(F.col("batch_id") >= int(before), F.col("batch_id")).alias("batch_id")
+        self.replace("latest_plays", self.read("latest_plays").groupBy("listener_id", recent)
+                     .agg(F.max("last_played_at").alias("last_played_at")))
 
     # ------------------------------------------------------ progress of runs
     @staticmethod
@@ -271,26 +269,6 @@ class TableStore:
     def _finished_path(self, batch_id: int, delivery: str | None) -> str:
         return join_path(self.root, "_finished", self.run_name(batch_id, delivery))
 
-    def start_run(self, run: str, rows: DataFrame) -> str:
-        """Store the rows that a run sets out to load, before it writes any
-        table, and return their folder.  If the run stops and is run again, it
-        loads the same rows, whatever it had written by then."""
-        token = uuid.uuid4().hex[:12]
-        folder = join_path(self.root, "_started", run, f"rows-{token}")
-        rows.write.parquet(folder)
-        fs, ready = _hadoop_path(self.spark, join_path(self.root, "_started", run, f"ready-{token}"))
-        fs.create(ready, True).close()
-        return folder
-
-    def started_run(self, run: str) -> str | None:
-        """The folder of the rows that a stopped run had set out to load."""
-        folder = join_path(self.root, "_started", run)
-        if not path_exists(self.spark, folder):
-            return None
-        fs, hpath = _hadoop_path(self.spark, folder)
-        ready = sorted(name for st in fs.listStatus(hpath) if (name := st.getPath().getName()).startswith("ready-"))
-        return join_path(folder, ready[0].replace("ready-", "rows-", 1)) if ready else None
-
     def finished_batches(self) -> list[int]:
         """Landing batches of which at least one delivery was loaded."""
         folder = join_path(self.root, "_finished")
@@ -338,6 +316,6 @@ class TableStore:
         """Initialise the store from a snapshot folder of ``<name>.parquet`` tables."""
         snap = read_tables(self.spark, tables_dir, names)
         for name in names:
-            self._write(name, snap[name], "overwrite")
+            self._write(name, snap[name], "overwrite", buckets="static")
         if "plays" in names:
-            self.rebuild_listeners()
+            self.rebuild_latest_plays()

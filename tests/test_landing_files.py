@@ -10,6 +10,7 @@ from encore.queries.common import LANDING_EPOCH, responses
 from encore.session import join_path, new_work_dir
 from encore.sources.store import TableStore
 from encore.streaming import start_ingest_stream
+from tests.builders import item, responses_frame
 
 
 def _load(spark, tables_dir, files, late=False):
@@ -31,10 +32,42 @@ def test_several_files_load_as_one(spark, small_dir):
         assert sorted(map(str, one.read(name).collect())) == sorted(map(str, three.read(name).collect())), name
 
 
+def _tables(store):
+    return {name: sorted(map(str, store.read(name).collect())) for name in ("artists", "albums", "tracks", "plays")}
+
+
 def test_late_file_is_loaded(spark, small_dir):
     store = _load(spark, small_dir, 1, late=True)
     runs = store.read("load_audit").where("table_name = 'ALL' and status = 'SUCCESS'")
     assert runs.count() == 2
+    assert _tables(store)["plays"] == _tables(_load(spark, small_dir, 1))["plays"]
+
+
+@pytest.mark.parametrize("backlog", [False, True])
+def test_listener_split_over_two_deliveries(spark, backlog):
+    """Made up: the second delivery holds plays that lie far behind those of the first."""
+    def play(at, track, name):
+        return item(at, track, name, [("a-" + track, "Artist " + name)], "b-" + track, "2020", 1000, 5)
+
+    rows = [(1, 1, 7, None, [play("2025-06-01T20:00:00Z", "t", "Old"), play("2025-06-01T19:00:00Z", "u", "U")]),
+            (2, 1, 7, None, [play("2025-06-01T09:00:00Z", "v", "V"), play("2025-06-01T08:00:00Z", "t", "New")]),
+            (3, 1, 8, None, [play("2025-06-01T07:00:00Z", "w", "W"), play("2025-05-20T07:00:00Z", "x", "Too old")]),
+            (4, 2, 7, None, [play("2025-06-02T09:00:00Z", "v", "V2"), play("2025-06-01T10:00:00Z", "z", "Behind")])]
+    landed = responses_frame(spark, rows).checkpoint()
+    found = []
+    for cut in (0, 1, 2, 3):
+        store = TableStore(spark, new_work_dir(spark, "two-deliveries"))
+        for name, part in (("first", landed.where(f"response_id <= {cut}")), ("second", landed.where(f"response_id > {cut}"))):
+            if backlog:
+                apply_replay(store, part, LANDING_EPOCH)
+                continue
+            for batch_id in (1, 2):
+                one = part.where(F.col("batch_id") == batch_id)
+                if one.count():
+                    run_ingest(store, one, batch_now(LANDING_EPOCH, batch_id), batch_id=batch_id, delivery=name)
+        found.append(_tables(store))
+    assert len(found[0]["plays"]) == 6 and "Too old" not in str(found[0]) and "Behind" not in str(found[0])
+    assert found[0] == found[1] == found[2] == found[3]
 
 
 @pytest.mark.parametrize("load", ["backlog", "batch"])
@@ -42,8 +75,7 @@ def test_rest_of_a_batch_is_loaded_after_one_file(spark, small_dir, load):
     store = TableStore(spark, new_work_dir(spark, "rest-of-batch"))
     store.seed_from(small_dir)
     batch = responses(spark, small_dir).where("batch_id = 1")
-    # Whole listeners, so that no part moves the cursor of another.
-    first, rest = (batch.where(F.col("listener_id") % 2 == i) for i in (0, 1))
+    first, rest = (batch.where(F.col("response_id") % 2 == i) for i in (0, 1))
 
     def apply(part):
         if load == "backlog":

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from encore import schemas
@@ -9,7 +10,7 @@ from encore.operators import cursor as cur
 from encore.operators import merge as mg
 from encore.operators.flatten import flatten_plays, reject_bad_items
 from encore.operators.normalize import TRACK_COLUMNS
-from encore.plans.ingest import run_ingest
+from encore.plans.ingest import merge_tracks, run_ingest
 from encore.sources.store import TableStore
 from tests.builders import item, responses_frame
 
@@ -118,108 +119,78 @@ def _cursor_case(spark):
     return rows, flat, plays
 
 
-def test_pruned_cursor_equals_full_cursor(spark, tmp_path):
-    now = CURSOR_NOW
+def test_stored_latest_plays_give_the_same_cursor(spark, tmp_path):
     rows, flat, plays = _cursor_case(spark)
-    full = cur.filter_after_cursor(flat, cur.ingest_cursor(flat.select("listener_id"), plays, now))
-    earliest = flat.agg(F.min("played_at")).first()[0]
-    horizon = earliest + dt.timedelta(minutes=30)
-    recent = plays.filter(F.col("played_at") >= F.lit(horizon))
-    older = plays.filter(F.col("played_at") < F.lit(horizon))
-    pruned = cur.kept_after_recent_cursor(flat, recent, lambda: older, now, earliest, True)
-    want = sorted((r.listener_id, r.played_at) for r in full.collect())
-    got = sorted((r.listener_id, r.played_at) for r in pruned.filter("kept").collect())
-    assert got == want
-    assert (3, dt.datetime(2025, 6, 7, 0, 0)) not in got and (2, dt.datetime(2025, 6, 1)) in got
-
-    # The same batch through the store-backed run keeps the same plays.
+    full = cur.filter_after_cursor(flat, cur.ingest_cursor(flat.select("listener_id"), plays, CURSOR_NOW))
+    want = {(r.listener_id, r.played_at) for r in full.collect()}
+    assert (3, dt.datetime(2025, 6, 7, 0, 0)) not in want and (2, dt.datetime(2025, 6, 1)) in want
+
     store = TableStore(spark, str(tmp_path / "store"))
     store.create_missing()
     store.append("plays", plays)
-    run_ingest(store, responses_frame(spark, rows), now, batch_id=1)
-    inserted = sorted((r.listener_id, r.played_at) for r in store.read("plays").collect()
-                      if r.track_id != "s")
-    assert inserted == sorted(set(want))
+    run_ingest(store, responses_frame(spark, rows), CURSOR_NOW, batch_id=1)
+    assert {(r.listener_id, r.played_at) for r in store.read("plays").collect() if r.track_id != "s"} == want
 
 
-def test_interrupted_replace_is_recovered_from_the_staged_copy(spark, tmp_path):
+def test_latest_plays_stay_in_step_with_plays(spark, tmp_path):
+    rows, _, plays = _cursor_case(spark)
     store = TableStore(spark, str(tmp_path / "store"))
-    old = spark.createDataFrame([("t1", "Old", "b1", 1, 1)], schemas.TRACKS)
-    new = spark.createDataFrame([("t1", "New", "b1", 1, 2), ("t2", "Two", "b2", 2, 3)], schemas.TRACKS)
-    store.append("tracks", old)
-    # A staged copy is complete, but the overwrite of the table never finished:
-    # the table folder lost its completion marker.
-    stage = str(tmp_path / "store" / "_staging" / "tracks-0123456789ab")
-    new.write.parquet(stage)
-    (tmp_path / "store" / "tracks" / "_SUCCESS").unlink()
-    assert not store.exists("tracks")
-    assert store.recover_replace("tracks")
-    assert sorted(store.read("tracks").collect()) == sorted(new.collect())
-    assert not store.recover_replace("tracks")
+    store.create_missing()
+    store.append("plays", plays)
 
+    def stop(_batch):
+        raise RuntimeError("stopped before plays")
 
-def _index(spark, rows):
-    return spark.createDataFrame(rows, "listener_id long, known boolean, confirmed boolean")
+    with pytest.raises(RuntimeError, match="stopped"):
+        run_ingest(store, responses_frame(spark, rows), CURSOR_NOW, batch_id=1, before_plays=stop)
+    stored = {r.listener_id for r in store.read("latest_plays").collect()}
+    assert stored == {1, 2, 4, 5}      # listener 3 has no play yet
+    run_ingest(store, responses_frame(spark, rows), CURSOR_NOW, batch_id=1)
 
+    def latest(before=None):
+        listeners = store.read("plays").select("listener_id")
+        return {r.listener_id: r.last_played_at for r in store.latest_plays(listeners, before).collect()}
 
-def _never_read():
-    raise AssertionError("older plays must not be read")
+    now = {r[0]: r[1] for r in store.read("plays").groupBy("listener_id").agg(F.max("played_at")).collect()}
+    then = {r[0]: r[1] for r in plays.groupBy("listener_id").agg(F.max("played_at")).collect()}
+    assert latest() == latest(before=2) == now and set(now) == {1, 2, 3, 4, 5}
+    assert latest(before=1) == then
+    store.compact_latest_plays(before=2)
+    assert latest() == now and store.read("latest_plays").count() == 5
 
 
-def test_listener_index_replaces_the_history_probe(spark):
-    now = CURSOR_NOW
-    _, flat, plays = _cursor_case(spark)
-    full = cur.filter_after_cursor(flat, cur.ingest_cursor(flat.select("listener_id"), plays, now))
-    want = sorted((r.listener_id, r.played_at) for r in full.collect())
-    earliest = flat.agg(F.min("played_at")).first()[0]
-    horizon = earliest + dt.timedelta(minutes=30)
-    recent = plays.filter(F.col("played_at") >= F.lit(horizon))
-    older = plays.filter(F.col("played_at") < F.lit(horizon))
-
-    def kept(index, probe, older_plays):
-        out = cur.kept_after_recent_cursor(flat, recent, older_plays, now, earliest, probe,
-                                           listener_index=index)
-        return sorted((r.listener_id, r.played_at) for r in out.filter("kept").collect())
-
-    # Every listener with plays confirmed, listener 3 unknown: no read of older plays.
-    exact = _index(spark, [(1, True, True), (2, True, True), (3, False, False),
-                           (4, True, True), (5, True, True)])
-    assert kept(exact, False, _never_read) == want
-    # Listeners 2 and 3 left unconfirmed by a stopped run: only they are probed,
-    # and the probe tells 2 (older plays) from 3 (none).
-    unsure = _index(spark, [(1, True, True), (2, True, False), (3, True, False),
-                            (4, True, True), (5, True, True)])
-    assert kept(unsure, True, lambda: older) == want
-
-
-def test_store_keeps_the_listener_index_in_step_with_plays(spark, tmp_path):
-    now = CURSOR_NOW
-    rows, flat, plays = _cursor_case(spark)
+def _stored_tracks(store):
+    return {r.track_id: r.track_name for r in store.read("tracks").collect()}
+
+
+def test_only_touched_track_buckets_are_written(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
-    store.create_missing()
-    store.append("plays", plays)
-    store.rebuild_listeners()
+    store.append("tracks", spark.createDataFrame([(f"t{i}", "Old", "b1", 1, 1) for i in range(200)], schemas.TRACKS))
+
+    def files():
+        return {x.parent.name: x.name for x in (tmp_path / "store" / "tracks").glob("bucket=*/*.parquet")}
+
+    before = files()
+    assert merge_tracks(store, flat_rows(spark, [item("2025-06-01T10:00:00Z", "t7", "New", [], "b", "2020", 5, 5)])) == 1
+    assert len(before) > 8 and sum(before[x] != y for x, y in files().items()) == 1
+    assert _stored_tracks(store) == {f"t{i}": "New" if i == 7 else "Old" for i in range(200)}
 
-    def stop(_batch):
-        raise RuntimeError("stopped before plays")
 
-    try:
-        run_ingest(store, responses_frame(spark, rows), now, batch_id=1, before_plays=stop)
-    except RuntimeError:
-        pass
-    index = {(r.listener_id, r.confirmed) for r in store.read("listeners").collect()}
-    # Listener 3 is new: registered unconfirmed before the plays write that never came.
-    assert (3, False) in index and (3, True) not in index
-    run_ingest(store, responses_frame(spark, rows), now, batch_id=1)
-    index = store.read("listeners")
-    confirmed = {r.listener_id for r in index.filter("confirmed").collect()}
-    with_plays = {r.listener_id for r in store.read("plays").select("listener_id").distinct().collect()}
-    assert confirmed == with_plays == {1, 2, 3, 4, 5}
-    assert index.count() == 6  # listener 3 once unconfirmed, once confirmed
-
-    # The rerun after the stop ends as an uninterrupted run.
-    clean = TableStore(spark, str(tmp_path / "clean"))
-    clean.create_missing()
-    clean.append("plays", plays)
-    run_ingest(clean, responses_frame(spark, rows), now, batch_id=1)
-    assert sorted(store.read("plays").collect()) == sorted(clean.read("plays").collect())
+def test_interrupted_replace_is_finished(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.append("tracks", spark.createDataFrame([("t1", "Old", "b1", 1, 1), ("t3", "Old", "b1", 1, 1)], schemas.TRACKS))
+    new = spark.createDataFrame([("t1", "New", "b1", 1, 2), ("t2", "Two", "b2", 2, 3)], schemas.TRACKS)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError, match="stopped"):
+        stopped.setattr(store, "_write", stop)
+        store.replace("tracks", new)
+    assert _stored_tracks(store) == {"t1": "Old", "t3": "Old"}
+    assert store.recover_replace("tracks")
+    assert _stored_tracks(store) == {"t1": "New", "t2": "Two", "t3": "Old"}
+    # Later versions are safe from the copy that was left behind.
+    store.replace("tracks", spark.createDataFrame([("t1", "Newer", "b1", 1, 2)], schemas.TRACKS))
+    assert not store.recover_replace("tracks")
+    assert _stored_tracks(store)["t1"] == "Newer"
