@@ -87,14 +87,14 @@ def _observed_count(df: DataFrame, metric) -> tuple[DataFrame, Observation]:
 MERGE_SPECS = {
     "artists": (ARTIST_KEYS, ARTIST_VALUES),
     "albums": (ALBUM_KEYS, ALBUM_VALUES),
+    "tracks": (TRACK_KEYS, [c for c in TRACK_COLUMNS if c not in TRACK_KEYS]),
     "plays": (PLAY_KEYS, PLAY_VALUES),
 }
 
 
 def merge_new_rows(store: TableStore, name: str, kept: DataFrame,
                    stored: DataFrame | None = None) -> int:
-    """Append the batch's unseen keys of ``name`` (artists, albums or plays)
-    with their first-arrival values; returns the rows inserted, counted
+    """Append the batch's unseen keys of ``name`` with their first-arrival values; returns the rows inserted, counted
     from the write itself."""
     keys, values = MERGE_SPECS[name]
     stored = store.read(name) if stored is None else stored
@@ -218,6 +218,7 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
         else:
             result.plays_inserted = merge_new_rows(store, "plays", kept,
                                                    store.read_plays_since(st["since"]))
+            store.note_first_heard(kept)
             store.note_latest_plays(kept.withColumn("batch_id", F.lit(batch_id).cast("long")))
             record("plays", SUCCESS, result.plays_inserted)
         stage = "ALL"
@@ -419,6 +420,7 @@ def apply_replay(store: TableStore, responses: DataFrame, landing_epoch: dt.date
         store.replace("tracks", plan.tracks)
         stage = "plays"
         store.append("plays", plan.new_plays)
+        store.note_first_heard(plan.kept)
         store.note_latest_plays(plan.kept)
     except Exception:
         failed = [stage, "ALL"] if stage != "ALL" else ["ALL"]

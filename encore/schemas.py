@@ -159,6 +159,13 @@ LATEST_PLAYS = T.StructType([
     T.StructField("last_played_at", T.TimestampType()),
 ])
 
+# When listeners first played a track; the earliest row of a pair counts.
+FIRST_HEARD = T.StructType([
+    T.StructField("listener_id", T.LongType()),
+    T.StructField("track_id", T.StringType()),
+    T.StructField("first_played_at", T.TimestampType()),
+])
+
 # Stored tables of the ingest job, by name, in load order.
 TABLE_SCHEMAS = {
     "artists": ARTISTS,

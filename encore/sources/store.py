@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from encore import schemas
 from encore.functions.clock import utc_date
+from encore.operators.new_songs import first_heard
 from encore.session import join_path
 
 PLAY_PARTITION = "play_date"
@@ -117,6 +118,8 @@ class TableStore:
             return schemas.TABLE_SCHEMAS[name]
         if name == "latest_plays":
             return schemas.LATEST_PLAYS
+        if name == "first_heard":
+            return schemas.FIRST_HEARD
         return self.AUDIT_SCHEMAS[name]
 
     def exists(self, name: str) -> bool:
@@ -251,6 +254,16 @@ class TableStore:
         """Append the latest play per listener and landing batch of a run."""
         self.append("latest_plays", plays.groupBy("listener_id", "batch_id").agg(F.max("played_at").alias("last_played_at")))
 
+    def ensure_first_heard(self) -> None:
+        """Build ``first_heard`` from stored plays.  From then on loads keep it up to date."""
+        if not self.exists("first_heard"):
+            self._write("first_heard", first_heard(self.read("plays")), "overwrite")
+
+    def note_first_heard(self, plays: DataFrame) -> None:
+        """Append what a run's plays may add to ``first_heard``, if the store keeps it."""
+        if self.exists("first_heard"):
+            self.append("first_heard", first_heard(plays))
+
     def compact_latest_plays(self, before: int) -> None:
         """Merge the rows of landing batches ``before`` one into a row per listener.
 
