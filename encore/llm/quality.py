@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from encore.llm.tokens import line_starts, shingles, span_hashes, text_slices, word_spans
 
-#: Least and greatest ratio of raw to compressed bytes for texts of a length
-#: (in bytes, up to), where a table is too small to show what its texts have.
-BANDS = ((256, 0.5, 2.4), (1024, 1.1, 2.6), (4096, 1.3, 3.0), (16384, 1.5, 3.4), (float("inf"), 1.6, 3.8))
-#: Distinct texts that a length class needs to show its usual ratio.
-CLASS_TEXTS = 20
+#: What is known of prose before a table is looked at: binary logarithm of the
+#: length in bytes, usual ratio of raw to compressed bytes, and how far a text's
+#: ratio may lie from it.
+PROSE = ((8, 1.55, 0.45), (9, 1.7, 0.4), (10, 1.9, 0.35), (11, 2.05, 0.25), (12, 2.15, 0.25), (13, 2.25, 0.3), (14, 2.35, 0.4),
+         (16, 2.45, 0.6), (20, 2.6, 1.0))
+#: How many texts of each length class that knowledge counts for.
+PRIOR_TEXTS = 20
 #: How many usual deviations a ratio may lie from the usual one.
 DEVIATIONS = 4.0
 CHUNK_BYTES = 4096
@@ -89,22 +91,16 @@ def _base_failed(counts: dict[str, np.ndarray]) -> np.ndarray:
 class RatioLimits:
     """Least and greatest compression ratio by length, as lines between knots.
 
-    ``at`` holds the binary logarithms of lengths in bytes.  Without knots, the
-    wide ``BANDS`` hold, and so does their lower limit before the first knot:
-    how fast the ratio falls there is unknown.
+    ``at`` holds the binary logarithms of lengths in bytes.
     """
 
-    at: tuple[float, ...] = ()
-    low: tuple[float, ...] = ()
-    high: tuple[float, ...] = ()
+    at: tuple[float, ...]
+    low: tuple[float, ...]
+    high: tuple[float, ...]
 
     def outside(self, size: int, ratio: float) -> bool:
-        low, high = next((low, high) for up_to, low, high in BANDS if size <= up_to)
-        if self.at:
-            x = math.log2(size)
-            low = np.interp(x, self.at, self.low) if x >= self.at[0] else low
-            high = np.interp(x, self.at, self.high)
-        return not low <= ratio <= high
+        x = math.log2(size)
+        return not np.interp(x, self.at, self.low) <= ratio <= np.interp(x, self.at, self.high)
 
 
 def _median(values: np.ndarray, counts: np.ndarray) -> float:
@@ -120,23 +116,24 @@ def fit_limits(size: np.ndarray, ratio: np.ndarray, counts: np.ndarray) -> Ratio
     octave gives a median; lines through the medians are the usual ratio, and
     the median distance from them, over a class and its neighbours, its
     deviation.  Medians ignore the odd texts that the limits are to find.
+
+    ``PRIOR_TEXTS`` of usual prose join every class.  They decide in a small
+    table and for rare lengths, and weigh nothing where there are many texts.
     """
-    classes = np.floor(2 * size).astype(int)
-    full = [c for c in np.unique(classes) if counts[classes == c].sum() >= CLASS_TEXTS]
-    if len(full) < 2:
-        return RatioLimits()
-    at = np.array([np.average(size[classes == c], weights=counts[classes == c]) for c in full])
-    usual = np.array([_median(ratio[classes == c], counts[classes == c]) for c in full])
-    # Beyond the last class the trend may go on or level off: both fit.
-    k = min(len(at), 4)
-    at = np.r_[at, 40.0]
-    usual = np.r_[usual, usual[-1] + (usual[-1] - usual[-k]) / (at[-2] - at[-1 - k]) * (at[-1] - at[-2])]
+    classes = np.arange(2 * PROSE[0][0], 2 * PROSE[-1][0] + 1)
+    middle, (known, usual, width) = (classes + 0.5) / 2, np.array(PROSE).T
+    apart = np.linspace(-1, 1, PRIOR_TEXTS) / (DEVIATIONS * 1.4826 / 2)
+    prior = np.interp(middle, known, usual)[:, None] + np.interp(middle, known, width)[:, None] * apart
+    size = np.r_[size, np.repeat(middle, PRIOR_TEXTS)]
+    ratio, counts = np.r_[ratio, prior.ravel()], np.r_[counts, np.ones(prior.size)]
+
+    own = np.clip(np.floor(2 * size).astype(int), classes[0], classes[-1])
+    at = np.array([np.average(size[own == c], weights=counts[own == c]) for c in classes])
+    usual = np.array([_median(ratio[own == c], counts[own == c]) for c in classes])
     apart = np.abs(ratio - np.interp(size, at, usual))
-    spread = np.array([_median(apart[near], counts[near]) for near in (abs(classes - c) <= 1 for c in full)])
-    spread = DEVIATIONS * 1.4826 * np.r_[spread, spread[-1]]
-    low, high = usual - spread, usual + spread
-    low[-1] = min(low[-2:])
-    return RatioLimits(tuple(at.tolist()), tuple(low.tolist()), tuple(high.tolist()))
+    spread = np.array([_median(apart[near], counts[near]) for near in (abs(own - c) <= 1 for c in classes)])
+    spread *= DEVIATIONS * 1.4826
+    return RatioLimits(tuple(at.tolist()), tuple((usual - spread).tolist()), tuple((usual + spread).tolist()))
 
 
 def _chunks(text: bytes) -> list[bytes]:

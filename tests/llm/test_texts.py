@@ -62,6 +62,19 @@ def test_unusual_compression_alone_rejects(spark):
     assert not any(got[i].kept for i in range(len(texts), len(got)))
 
 
+def test_small_and_large_tables_agree(spark):
+    """Made up: the same prose and junk among 15 and among 500 rows."""
+    rng = random.Random(9)
+    vocabulary = ["".join(rng.choice("aeioulnrst") for _ in range(rng.randrange(2, 9))) for _ in range(3000)]
+    prose = [" ".join(vocabulary[int(3000 * rng.random() ** 3)] for _ in range(rng.randrange(300, 900))) for _ in range(500)]
+    junk = [" ".join("".join(rng.choice(string.ascii_letters) for _ in range(8)) for _ in range(n)) for n in (300, 600, 1200)]
+    junk += [" ".join([*x.split(), *2 * x.split()[:250]]) for x in prose[:2]]
+    for rows in (15, 500):
+        texts = dict(enumerate(junk + prose[:rows - len(junk)]))
+        kept = {r.doc_id for r in judge_quality(frame(spark, texts)).collect() if r.kept}
+        assert not kept & set(range(len(junk))) and len(kept) >= 0.99 * (rows - len(junk)), rows
+
+
 def test_ids_and_text_round_trip(spark, docs, tokenizer_path):
     # Made up: special tokens, characters that normalise, and a word longer than any chunk.
     docs = docs | {1: "a <|endoftext|> b<|startoftext|>", 2: "e\u0301 \u00a0\u3000 ΑΣ Σ\tİ", 4: "é" * 5000 + " ok " + "x" * 3000}
