@@ -36,8 +36,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that nearly repeat an earlier line."""
-    return _with_text(docs, drop_repeated_lines(docs))
+    """Remove lines that nearly repeat an earlier line, and documents of which nothing is left."""
+    return _with_text(docs, drop_repeated_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]")))
 
 
 def similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
