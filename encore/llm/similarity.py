@@ -11,9 +11,12 @@ pairs of a large group:
    Shingles with the same centre share one gathering.
 3. Every item is compared with its most promising centre.  The links found
    give first groups.
-4. Within a gathering, only items of different groups are compared.  Length,
-   position and parity filters run inside the join; pairs that pass are
-   verified once each on their whole sets.
+4. Most of a gathering now is in one group.  The items outside it are compared
+   with a sample of the gathering, first each with its nearest of another
+   group, then the nearest of any two groups, and groups merge.  Larger samples
+   follow, and last all items, for the few that are still outside.  Length,
+   position and parity filters run inside the joins; pairs that pass are
+   verified on their whole sets.
 
 ``later_items`` asks only which items link to an earlier one, and compares the
 items of a gathering until each has a match or no candidate is left.
@@ -217,20 +220,43 @@ def similar_groups(docs: DataFrame, measure: Measure) -> DataFrame:
     first_links = verify(_once(nearest), docs, items, measure)
     groups = connected_components(first_links)
 
-    group_of = small(groups)
-    known = (gathered.join(group_of.withColumnRenamed("node", "item"), "item", "left")
-             .withColumn("component", F.coalesce("component", "item")))
-    settled = group_of.select(F.col("node").alias("centre"), F.col("component").alias("settled"))
-    open_items = known.join(settled, "centre", "left").where("component <> coalesce(settled, centre)")
-    rest = (open_items.alias("a").join(known.alias("b"), (F.col("a.centre") == F.col("b.centre"))
-                                       & (F.col("a.component") != F.col("b.component")) & _may_link(measure))
-            .select(F.col("a.item").alias("a"), F.col("b.item").alias("b")))
-    links = verify(_once(rest), docs, items, measure)
-    groups = small(connected_components(first_links.unionByName(links)))
-    return (items.join(groups, F.col("item") == F.col("node"), "left")
+    largest = gathered.groupBy("centre").count().agg(F.max("count")).first()[0] or 0
+    links = first_links
+    for bits, by_group in [*((x, y) for x in _samples(largest)[:-1] for y in (False, True)), (0, None)]:
+        pairs = _between_groups(gathered, small(groups), measure, bits)
+        if by_group is not None:
+            ends = (F.least("x", "y"), F.greatest("x", "y")) if by_group else (F.col("a"),)
+            pairs = pairs.groupBy(*ends).agg(F.min(F.struct("apart", "a", "b")).alias("best")).select("best.*")
+        pairs = _once(pairs)
+        if pairs.isEmpty():
+            continue
+        links = links.unionByName(verify(pairs, docs, items, measure))
+        groups = connected_components(links)
+    return (items.join(small(groups), F.col("item") == F.col("node"), "left")
             .select("doc_id", "line", "n", F.coalesce("component", "item").alias("label")))
 
 
+def _samples(largest: int) -> list[int]:
+    """How many low bits of an item's id are zero in the samples of each round."""
+    return [*range((largest // SAMPLE).bit_length(), 0, -3), 0]
+
+
+def _between_groups(gathered: DataFrame, groups: DataFrame, measure: Measure, bits: int) -> DataFrame:
+    """Candidates ``a`` outside the main group of a gathering and ``b`` of its
+    sample, from the groups ``x`` and ``y``."""
+    known = (gathered.join(groups.withColumnRenamed("node", "item"), "item", "left")
+             .withColumn("component", F.coalesce("component", "item")))
+    main = (known.groupBy("centre", "component").count().groupBy("centre")
+            .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1"))
+    apart = known.join(main, "centre")
+    sample = apart.where(F.col("item").bitwiseAND((1 << bits) - 1) == 0)
+    return (apart.where("component <> main").alias("a")
+            .join(sample.alias("b"), (F.col("a.centre") == F.col("b.centre")) & (F.col("a.component") != F.col("b.component"))
+                  & _may_link(measure))
+            .select(F.col("a.item").alias("a"), F.col("b.item").alias("b"), F.col("a.component").alias("x"),
+                    F.col("b.component").alias("y"), _apart(measure).alias("apart")))
+
+
 def later_items(docs: DataFrame, measure: Measure) -> DataFrame:
     """Find the items that link to an earlier item: ``doc_id`` and ``line``.
 
@@ -253,7 +279,7 @@ def later_items(docs: DataFrame, measure: Measure) -> DataFrame:
                 .select(F.col("a.item").alias("a"), F.col("b.item").alias("b"), _apart(measure).alias("apart")))
 
     found, still_open = None, gathered
-    for bits in [*range((largest // SAMPLE).bit_length(), 0, -3), 0]:
+    for bits in _samples(largest):
         sample = gathered.where(F.col("item").bitwiseAND((1 << bits) - 1) == 0)
         nearest = candidates(still_open, sample).groupBy("a").agg(F.min(F.struct("apart", "b")).getField("b").alias("b"))
         matched = verify(fixed(nearest), docs, items, measure).select(F.col("a").alias("item"))
