@@ -24,10 +24,10 @@ from encore.llm.tokens import text_slices, window_hashes
 
 WINDOW = 32             # bytes that decide on a cut
 MEAN_CHUNK = 512        # bytes between cuts on average; a power of two
-#: Most words in each of two generations that a Python worker remembers (some
-#: 80 MB each), and most bytes of chunks.  Words in use outlive a generation.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_CHUNKS = 16 << 20
+#: Most words in each of two generations that a task remembers (some 40 MB each),
+#: and most bytes of chunks.  Words in use outlive a generation.
+REMEMBERED_WORDS = 200_000
+REMEMBERED_CHUNKS = 8 << 20
 
 _encoders: dict[str, ChunkEncoder] = {}
 
@@ -46,6 +46,10 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all words and chunks, so that an idle worker holds no memory for them."""
         self.words: dict[bytes, bytes] = {b"": b""}
         self.older: dict[bytes, bytes] = {}
         self.chunks: dict[bytes, tuple[bytes, bytes | None, bytes]] = {}
@@ -129,6 +133,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         for batch, raw, offsets in text_slices(batches):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(encoder.encode_slice(raw, offsets), pa.binary())],
                                              names=["doc_id", "ids"])
+        encoder.forget()
 
     return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, ids binary")
 

@@ -126,6 +126,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, limits: Li
                 pieces += packer.add(document, np.frombuffer(first + ids + closing, "<u4"), len(first) // 4)
             if pieces:
                 yield batch_of(pieces)
+        encoder.forget()
         yield batch_of(list(packer.place()))
 
     return docs.select("doc_id", "text", *([prompt] if prompt else [])).mapInArrow(
