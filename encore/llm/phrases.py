@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from encore.llm.shared import written
 from encore.llm.tokens import distinct_spans, lowered, mix, powers, span_hashes, text_slices, word_spans
 
+#: Bits of a fingerprint that are added up; fewer bytes for the shuffle to move.
+FINGERPRINT_BITS = 40
 #: The bit table: 16 MB however many phrases are frequent.
 TABLE_BITS = 27
 SLICE_BYTES = 1 << 22
@@ -87,11 +89,12 @@ def _frequent(docs: DataFrame, size: int, least: int, table: np.ndarray) -> np.n
             words = SliceWords(*part)
             *_, at = words.phrases(size, shared.value)
             if len(at):
-                found, count = np.unique(words.fingerprints(at, size), return_counts=True)
+                values = words.fingerprints(at, size) >> np.uint64(64 - FINGERPRINT_BITS)
+                found, count = np.unique(values, return_counts=True)
                 yield pa.RecordBatch.from_pydict({"value": found.view(np.int64), "n": count})
 
     counted = docs.mapInArrow(rows, "value long, n long").groupBy("value").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bit = F.shiftrightunsigned("value", 64 - TABLE_BITS)
+    bit = F.shiftright("value", FINGERPRINT_BITS - TABLE_BITS)
     cells = (counted.groupBy(F.shiftright(bit, 6).alias("cell"))
              .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))).alias("bits")))
     cells = cells.toArrow()
@@ -103,9 +106,9 @@ def _frequent(docs: DataFrame, size: int, least: int, table: np.ndarray) -> np.n
 def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30) -> DataFrame:
     """Count the phrases of up to ``longest`` words that occur at least ``least`` times.
 
-    Returns ``lang``, ``phrase`` (words joined by spaces), ``size`` and ``f``,
-    all occurrences in the language, overlaps included; and per language a row
-    without ``phrase`` that counts all words.
+    Returns ``lang``, ``phrase`` (words joined by spaces), ``f`` and ``size``:
+    all occurrences in the language, overlaps included, and its words.  Per
+    language, a row without ``phrase`` counts all words.
     """
     docs = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     table = np.zeros(1 << (TABLE_BITS - 6), np.uint64)
@@ -120,7 +123,7 @@ def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30) -> DataFra
             data = words.raw.tobytes()
             vocabulary = pa.array([data[a:b] for a, b in zip(words.begin[first].tolist(), words.end[first].tolist(), strict=True)],
                                   pa.binary()).cast(pa.string())
-            yield _counted(words.langs, pa.nulls(len(words.langs), pa.string()), 0, np.bincount(words.lang, minlength=len(words.langs)))
+            yield _counted(words.langs, pa.nulls(len(words.langs), pa.string()), np.bincount(words.lang, minlength=len(words.langs)))
             ids = words.lang.astype(np.int64)           # numbers of the phrases one word shorter
             for size, at in enumerate(words.phrases(longest, shared.value), 1):
                 if size < longest:
@@ -132,15 +135,14 @@ def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30) -> DataFra
                 ids[at] = found
                 parts = [vocabulary.take(pa.array(number[at[where] + k])) for k in range(size)]
                 yield _counted(words.langs.take(pa.array(words.lang[at[where]])),
-                               pc.binary_join_element_wise(*parts, " "), size, count)
+                               pc.binary_join_element_wise(*parts, " "), count)
 
-    return (docs.mapInArrow(rows, "lang string, phrase string, size int, n long").groupBy("lang", "phrase", "size")
-            .agg(F.sum("n").alias("f")).where((F.col("f") >= least) | F.col("phrase").isNull()))
+    return (docs.mapInArrow(rows, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
+            .where((F.col("f") >= least) | F.col("phrase").isNull()).withColumn("size", F.size(F.split("phrase", " "))))
 
 
-def _counted(lang: pa.Array, phrase: pa.Array, size: int, count: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([lang, phrase, pa.array(np.full(len(lang), size, np.int32)), pa.array(count)],
-                                      names=["lang", "phrase", "size", "n"])
+def _counted(lang: pa.Array, phrase: pa.Array, count: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([lang, phrase, pa.array(count)], names=["lang", "phrase", "n"])
 
 
 def collocations(docs: DataFrame, top: int = 2000, longest: int = 4, least: int = 30, covered: int = 80) -> DataFrame:
