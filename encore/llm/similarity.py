@@ -12,11 +12,10 @@ pairs of a large group:
 3. Every item is compared with its most promising centre.  The links found
    give first groups.
 4. Most of a gathering now is in one group.  The items outside it are compared
-   with a sample of the gathering, first each with its nearest of another
-   group, then the nearest of any two groups, and groups merge.  Larger samples
-   follow, and last all items, for the few that are still outside.  Length,
-   position and parity filters run inside the joins; pairs that pass are
-   verified on their whole sets.
+   with a sample of the gathering, taking the nearest items of any two groups,
+   and groups merge.  A larger sample follows, and last all items, for the few
+   that are still outside.  Length, position and parity filters run inside the
+   joins; pairs that pass are verified, by sketches and then on their whole sets.
 
 ``later_items`` asks only which items link to an earlier one, and compares the
 items of a gathering until each has a match or no candidate is left.
@@ -132,8 +131,8 @@ def signatures(docs: DataFrame, measure: Measure) -> tuple[DataFrame, DataFrame]
 def gather(index: DataFrame) -> DataFrame:
     """Gather the items of each shared shingle around the smallest of them.
 
-    Returns ``centre``, ``item`` and the item's first ``position`` under that
-    centre.  Crowded shingles are reduced before the shuffle and joined back,
+    Returns ``centre``, ``item``, the item's first ``position`` under that
+    centre and how many shingles they have there (``shared``).  Crowded shingles are reduced before the shuffle and joined back,
     so that their rows can be split over tasks; all others have a bounded
     number of rows and need one shuffle.
     """
@@ -144,7 +143,7 @@ def gather(index: DataFrame) -> DataFrame:
     others = index.where("not crowded").select("*", F.min("item").over(same).alias("centre"),
                                                F.max("item").over(same).alias("last"))
     return (others.unionByName(crowded).where("centre <> last")
-            .groupBy("centre", "item").agg(F.min("position").alias("position")))
+            .groupBy("centre", "item").agg(F.min("position").alias("position"), F.count("*").alias("shared")))
 
 
 def _apart(measure: Measure) -> Column:
@@ -171,8 +170,38 @@ def _overlap(a: pd.Series, b: pd.Series) -> pd.Series:
                       for x, y in zip(a, b, strict=True)], dtype="int64")
 
 
+def _sketch(values: np.ndarray) -> bytes:
+    """Parity bits of a set, at least two per value."""
+    bits = max(8, 1 << (2 * len(values) - 1).bit_length())
+    return np.packbits(np.bincount((values & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
+
+
+def _least_apart(a: pd.Series, b: pd.Series) -> pd.Series:
+    """How many values at least are in only one of two sketched sets.  The
+    longer sketch is folded to the length of the other."""
+    def one(x: bytes, y: bytes) -> int:
+        short, long = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+        return int(np.bitwise_count(short ^ np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)).sum())
+    return pd.Series([one(x, y) for x, y in zip(a, b, strict=True)], dtype="int64")
+
+
+def _attach(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Add a column of the sets of ``a`` and ``b`` as ``x`` and ``y``.
+
+    Few pairs are sent to the sets of ``a``, and those of ``b`` are picked
+    before they move.
+    """
+    ends = small(fixed(pairs.select(F.col("b").alias("item")).distinct()))
+    first = sets.select(F.col("item").alias("a"), F.col("n").alias("n_a"), F.col(column).alias("x"))
+    second = sets.join(ends, "item", "left_semi").select(F.col("item").alias("b"), F.col("n").alias("n_b"), F.col(column).alias("y"))
+    return first.join(small(pairs), "a").join(second, "b").withColumn("size", F.col("n_a") + F.col("n_b"))
+
+
 def verify(pairs: DataFrame, docs: DataFrame, items: DataFrame, measure: Measure) -> DataFrame:
-    """Keep the pairs (``a``, ``b``) whose whole sets reach the threshold."""
+    """Keep the pairs (``a``, ``b``) whose whole sets reach the threshold.
+
+    Sketches, a small part of the sets' size, rule out most other pairs first.
+    """
     needed = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
     places = fixed(items.select("item", "doc_id").join(needed, "item", "left_semi")
                    .groupBy("item").agg(F.min("doc_id").alias("doc_id")))
@@ -183,22 +212,23 @@ def verify(pairs: DataFrame, docs: DataFrame, items: DataFrame, measure: Measure
             doc = np.searchsorted(offsets, begins[sets.owner], "right") - 1 if measure.lines else sets.owner
             ids = sets.ids()
             first = np.unique(np.stack([doc, ids]), axis=1, return_index=True)[1] if measure.lines else np.arange(len(ids))
+            values = [sets.values[sets.begin[i]:sets.begin[i] + sets.size[i]] for i in first]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(doc[first])), pa.array(ids[first]),
-                 pa.array([sets.values[sets.begin[i]:sets.begin[i] + sets.size[i]].tobytes() for i in first], pa.binary())],
-                names=["doc_id", "item", "shingles"])
+                 pa.array(sets.size[first]), pa.array([_sketch(x) for x in values], pa.binary()),
+                 pa.array([x.tobytes() for x in values], pa.binary())],
+                names=["doc_id", "item", "n", "sketch", "shingles"])
 
     holders = places.select("doc_id").distinct()
     sets = (docs.select("doc_id", "text").join(small(fixed(holders)), "doc_id", "left_semi")
-            .mapInArrow(rows, "doc_id long, item long, shingles binary")
-            .join(small(places), ["doc_id", "item"], "left_semi").select("item", "shingles"))
+            .mapInArrow(rows, "doc_id long, item long, n long, sketch binary, shingles binary")
+            .join(small(places), ["doc_id", "item"], "left_semi").drop("doc_id"))
     sets = written(sets, "sets")
-    overlap = F.pandas_udf(_overlap, "long")
-    both = (pairs.join(sets.select(F.col("item").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("item").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", overlap("x", "y").alias("both"),
-                    ((F.length("x") + F.length("y")) / 8).cast("long").alias("size")))
-    return fixed(both.where((100 + measure.percent) * F.col("both") >= measure.percent * F.col("size")).select("a", "b"))
+    least_apart, overlap = F.pandas_udf(_least_apart, "long"), F.pandas_udf(_overlap, "long")
+    t = measure.percent
+    likely = _attach(pairs, sets, "sketch").where((100 + t) * least_apart("x", "y") <= (100 - t) * F.col("size"))
+    return fixed(_attach(fixed(likely.select("a", "b")), sets, "shingles")
+                 .where((100 + t) * overlap("x", "y") >= t * F.col("size")).select("a", "b"))
 
 
 def similar_groups(docs: DataFrame, measure: Measure) -> DataFrame:
@@ -209,24 +239,18 @@ def similar_groups(docs: DataFrame, measure: Measure) -> DataFrame:
     same label if links connect them or their sets are equal.
     """
     items, index = signatures(docs, measure)
-    sizes = items.groupBy("item").agg(F.first("n").alias("n"), *(F.first(x).alias(x) for x in measure.parities))
+    sizes = items.groupBy("item").agg(F.first("n").alias("n"))
     gathered = written(gather(index).join(sizes, "item"), "gatherings")
 
-    centres = gathered.where("item = centre")
-    nearest = (gathered.alias("a").join(centres.alias("b"), (F.col("a.centre") == F.col("b.centre"))
-                                        & (F.col("a.item") != F.col("b.item")) & _may_link(measure))
-               .select(F.col("a.item").alias("a"), F.col("b.item").alias("b"), _apart(measure).alias("apart"))
-               .groupBy("a").agg(F.min(F.struct("apart", "b")).getField("b").alias("b")))
-    first_links = verify(_once(nearest), docs, items, measure)
-    groups = connected_components(first_links)
+    links = verify(_nearest_centres(gathered, measure), docs, items, measure)
+    groups = connected_components(links)
 
     largest = gathered.groupBy("centre").count().agg(F.max("count")).first()[0] or 0
-    links = first_links
-    for bits, by_group in [*((x, y) for x in _samples(largest)[:-1] for y in (False, True)), (0, None)]:
-        pairs = _between_groups(gathered, small(groups), measure, bits)
-        if by_group is not None:
-            ends = (F.least("x", "y"), F.greatest("x", "y")) if by_group else (F.col("a"),)
-            pairs = pairs.groupBy(*ends).agg(F.min(F.struct("apart", "a", "b")).alias("best")).select("best.*")
+    parities = items.groupBy("item").agg(*(F.first(x).alias(x) for x in measure.parities))
+    for bits in _samples(largest, 6):
+        pairs = _between_groups(gathered, small(groups), parities, measure, bits)
+        if bits:
+            pairs = pairs.groupBy(F.least("x", "y"), F.greatest("x", "y")).agg(F.min(F.struct("apart", "a", "b")).alias("best")).select("best.*")
         pairs = _once(pairs)
         if pairs.isEmpty():
             continue
@@ -236,23 +260,39 @@ def similar_groups(docs: DataFrame, measure: Measure) -> DataFrame:
             .select("doc_id", "line", "n", F.coalesce("component", "item").alias("label")))
 
 
-def _samples(largest: int) -> list[int]:
+def _nearest_centres(gathered: DataFrame, measure: Measure) -> DataFrame:
+    """Each item with the centre that shares most of its prefix.
+
+    Beyond the prefixes, two sets share at most the rest of the longer one.
+    Shingles that gathered around a smaller item are not counted, so this may
+    miss a link; the comparison between groups finds it.
+    """
+    t = measure.percent
+    centres = gathered.where("item = centre").select("centre", F.col("n").alias("m"))
+    size, longer = F.col("n") + F.col("m"), F.greatest("n", "m")
+    likely = ((100 * F.least("n", "m") >= t * longer)
+              & ((100 + t) * (F.col("shared") + F.ceil(t * longer / 100) - 1) >= t * size))
+    return _once(gathered.where("item <> centre").join(centres, "centre").where(likely)
+                 .groupBy(F.col("item").alias("a")).agg(F.max_by("centre", F.struct("shared", "centre")).alias("b")))
+
+
+def _samples(largest: int, step: int = 3) -> list[int]:
     """How many low bits of an item's id are zero in the samples of each round."""
-    return [*range((largest // SAMPLE).bit_length(), 0, -3), 0]
+    return [*range((largest // SAMPLE).bit_length(), 0, -step), 0]
 
 
-def _between_groups(gathered: DataFrame, groups: DataFrame, measure: Measure, bits: int) -> DataFrame:
+def _between_groups(gathered: DataFrame, groups: DataFrame, parities: DataFrame, measure: Measure, bits: int) -> DataFrame:
     """Candidates ``a`` outside the main group of a gathering and ``b`` of its
     sample, from the groups ``x`` and ``y``."""
-    known = (gathered.join(groups.withColumnRenamed("node", "item"), "item", "left")
+    known = (gathered.drop("shared").join(groups.withColumnRenamed("node", "item"), "item", "left")
              .withColumn("component", F.coalesce("component", "item")))
     main = (known.groupBy("centre", "component").count().groupBy("centre")
             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1"))
-    apart = known.join(main, "centre")
-    sample = apart.where(F.col("item").bitwiseAND((1 << bits) - 1) == 0)
+    sampled = F.col("item").bitwiseAND((1 << bits) - 1) == 0
+    apart = known.join(main, "centre").where(sampled | (F.col("component") != F.col("main"))).join(parities, "item")
     return (apart.where("component <> main").alias("a")
-            .join(sample.alias("b"), (F.col("a.centre") == F.col("b.centre")) & (F.col("a.component") != F.col("b.component"))
-                  & _may_link(measure))
+            .join(apart.where(sampled).alias("b"), (F.col("a.centre") == F.col("b.centre"))
+                  & (F.col("a.component") != F.col("b.component")) & _may_link(measure))
             .select(F.col("a.item").alias("a"), F.col("b.item").alias("b"), F.col("a.component").alias("x"),
                     F.col("b.component").alias("y"), _apart(measure).alias("apart")))
 
