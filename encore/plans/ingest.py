@@ -219,6 +219,7 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
             result.plays_inserted = merge_new_rows(store, "plays", kept,
                                                    store.read_plays_since(st["since"]))
             store.note_first_heard(kept)
+            store.note_track_values(kept.withColumn("batch_id", F.lit(batch_id).cast("long")))
             store.note_latest_plays(kept.withColumn("batch_id", F.lit(batch_id).cast("long")))
             record("plays", SUCCESS, result.plays_inserted)
         stage = "ALL"
@@ -421,6 +422,7 @@ def apply_replay(store: TableStore, responses: DataFrame, landing_epoch: dt.date
         stage = "plays"
         store.append("plays", plan.new_plays)
         store.note_first_heard(plan.kept)
+        store.note_track_values(plan.kept)
         store.note_latest_plays(plan.kept)
     except Exception:
         failed = [stage, "ALL"] if stage != "ALL" else ["ALL"]

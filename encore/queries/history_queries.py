@@ -12,6 +12,7 @@ from encore.operators.credits import artist_credits as credited_plays
 from encore.operators.credits import track_credits
 from encore.operators.new_songs import new_songs as new_song_counts
 from encore.operators.sessions import listening_sessions as sessions_of
+from encore.operators.track_history import track_history as versions_of
 from encore.plans.ingest import apply_replay, replay_ingest
 from encore.plans.recover import recover_late_plays as recover
 from encore.plans.refresh import refresh_fact
@@ -22,6 +23,7 @@ from encore.queries.ingest_queries import (
     INGEST_ARTISTS_STATE_SQL,
     INGEST_PLAYS_STATE_SQL,
     INGEST_TRACKS_STATE_SQL,
+    kept_all_batches_sql,
 )
 from encore.queries.parse_queries import FLATTEN_PLAYS_SQL
 from encore.session import new_work_dir
@@ -59,6 +61,14 @@ def refresh_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(store.path("fact"))
 
 
+def track_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every name and popularity that tracks had while all landed batches were loaded."""
+    store = _seeded(spark, tables_dir, "track-history")
+    store.ensure_track_values()
+    apply_replay(store, responses(spark, tables_dir), LANDING_EPOCH)
+    return versions_of(store.read("track_values"))
+
+
 def listening_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listener's sittings, with the time really spent listening."""
     t = tables(spark, tables_dir)
@@ -148,3 +158,16 @@ SELECT listener_id, count(DISTINCT CASE WHEN stored THEN track_id END) AS tracks
        minutes / 44640 AS time_share
 FROM p JOIN f USING (listener_id, track_id) WHERE day BETWEEN DATE '2025-05-01' AND DATE '2025-05-31' GROUP BY listener_id
 """
+
+TRACK_HISTORY_SQL = f"""
+WITH v AS (
+  SELECT track_id, 0 AS batch_id, track_name, popularity FROM tracks
+  UNION ALL
+  SELECT track_id, batch_id, track_name, popularity FROM ({kept_all_batches_sql()})
+  QUALIFY row_number() OVER (PARTITION BY track_id, batch_id ORDER BY response_id DESC, item_pos DESC) = 1),
+c AS (
+  SELECT *, row_number() OVER w AS n, lag(track_name) OVER w AS old_name, lag(popularity) OVER w AS old_popularity
+  FROM v WINDOW w AS (PARTITION BY track_id ORDER BY batch_id))
+SELECT track_id, batch_id AS from_batch, lead(batch_id) OVER (PARTITION BY track_id ORDER BY batch_id) AS to_batch, track_name, popularity
+FROM c WHERE n = 1 OR track_name IS DISTINCT FROM old_name OR popularity IS DISTINCT FROM old_popularity
+"""

@@ -166,6 +166,15 @@ FIRST_HEARD = T.StructType([
     T.StructField("first_played_at", T.TimestampType()),
 ])
 
+TRACK_VALUES = T.StructType([
+    T.StructField("track_id", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("response_id", T.LongType()),
+    T.StructField("item_pos", T.IntegerType()),
+    T.StructField("track_name", T.StringType()),
+    T.StructField("popularity", T.IntegerType()),
+])
+
 # Stored tables of the ingest job, by name, in load order.
 TABLE_SCHEMAS = {
     "artists": ARTISTS,

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from encore import schemas
 from encore.functions.clock import utc_date
 from encore.operators.new_songs import first_heard
+from encore.operators.track_history import track_values
 from encore.session import join_path
 
 PLAY_PARTITION = "play_date"
@@ -120,6 +121,8 @@ class TableStore:
             return schemas.LATEST_PLAYS
         if name == "first_heard":
             return schemas.FIRST_HEARD
+        if name == "track_values":
+            return schemas.TRACK_VALUES
         return self.AUDIT_SCHEMAS[name]
 
     def exists(self, name: str) -> bool:
@@ -264,6 +267,18 @@ class TableStore:
         if self.exists("first_heard"):
             self.append("first_heard", first_heard(plays))
 
+    def ensure_track_values(self) -> None:
+        """Start ``track_values`` with the stored tracks, as of batch 0.  From then on loads keep it up to date."""
+        if not self.exists("track_values"):
+            rows = self.read("tracks").select("track_id", F.lit(0).cast("long").alias("batch_id"), F.lit(None).cast("long").alias("response_id"),
+                                              F.lit(None).cast("int").alias("item_pos"), "track_name", "popularity")
+            self._write("track_values", rows, "overwrite")
+
+    def note_track_values(self, kept: DataFrame) -> None:
+        """Append the names and popularities that a run's rows bring, if the store keeps them."""
+        if self.exists("track_values"):
+            self.append("track_values", track_values(kept))
+
     def compact_latest_plays(self, before: int) -> None:
         """Merge the rows of landing batches ``before`` one into a row per listener.
 
