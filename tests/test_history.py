@@ -7,6 +7,7 @@ import pytest
 from encore import schemas
 from encore.operators.new_songs import new_songs
 from encore.operators.sessions import listening_sessions
+from encore.operators.track_history import track_history
 from encore.plans.ingest import run_ingest
 from encore.plans.recover import recover_late_plays
 from encore.queries import history_queries as hq
@@ -21,6 +22,7 @@ QUERIES = {
     "listening_sessions": (hq.listening_sessions, hq.LISTENING_SESSIONS_SQL),
     "artist_credits": (hq.artist_credits, hq.ARTIST_CREDITS_SQL),
     "new_songs": (hq.new_songs, hq.NEW_SONGS_SQL),
+    "track_history": (hq.track_history, hq.TRACK_HISTORY_SQL),
 }
 
 
@@ -78,3 +80,16 @@ def test_sessions_cross_midnight(spark):
         (1, _at("2025-06-01T23:50:00"), _at("2025-06-02T01:15:00"), 4, 1500.0),
         (1, _at("2025-06-02T01:45:00.000001"), _at("2025-06-02T01:45:00.000001"), 1, 0.0),
         (2, _at("2025-06-01T00:00:00"), _at("2025-06-01T00:00:00"), 1, 0.0)}
+
+
+def test_track_history_over_daily_runs(spark):
+    """Made up: a track that is renamed and takes its old name again."""
+    store = TableStore(spark, new_work_dir(spark, "names"))
+    store.create_missing()
+    store.ensure_track_values()
+    for day, name in enumerate(["Old", "Old", "New", "Old"], start=1):
+        now = dt.datetime(2025, 6, 1 + day, tzinfo=dt.timezone.utc)
+        played = item(f"2025-06-0{day}T20:00:00.000Z", "t", name, [("a", "A")], "b", "2020", 60_000, 5)
+        run_ingest(store, responses_frame(spark, [(day, day, 7, now, [played])]), now, batch_id=day)
+    got = sorted(tuple(r) for r in track_history(store.read("track_values")).collect())
+    assert got == [("t", 1, 3, "Old", 5), ("t", 3, 4, "New", 5), ("t", 4, None, "Old", 5)]
