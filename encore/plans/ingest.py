@@ -54,7 +54,7 @@ from encore.plans.audit import (
     append_audit_frame,
     message_for,
 )
-from encore.session import checkpoint_root
+from encore.session import all_together, checkpoint_root, run_together
 from encore.sources.landed import landed_items
 from encore.sources.store import TRACK_BUCKETS, TableStore, track_bucket
 
@@ -157,6 +157,10 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
     the batch that were loaded are left out.  ``before_plays`` is called after the
     dimension writes and before the plays write.
 
+    Artists, albums, tracks and rejected items are written at the same time, and
+    plays once all of them are stored.  If a write fails, the others still end
+    and have their audit rows.
+
     Stored plays are read only for key lookups, from the day of the earliest
     kept play on.
     """
@@ -174,7 +178,7 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
     store.create_missing()
     store.ensure_latest_plays()
     seq = itertools.count()
-    append_audit(store, [(batch_id, next(seq), "ALL", START, 0, "Load started.")])
+    started = [(batch_id, next(seq), "ALL", START, 0, "Load started.")]
     result = RunResult(batch_id)
     rows: list[tuple] = []
 
@@ -182,35 +186,43 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
         rows.append((batch_id, next(seq), table, status, int(count), message_for(table, status, count)))
         result.audit.append((table, status, int(count)))
 
-    stage = "ALL"
+    def end() -> RunResult:
+        all_together(store.spark, lambda: append_audit(store, rows), lambda: _note_loaded(store, batch_id, responses))
+        if batch_id is not None:
+            store.mark_finished(batch_id, delivery)
+        return result
+
+    failed = []
     try:
         fields = item_fields(landed_items(responses))
-        latest = store.latest_plays(responses, before=batch_id)
-        flagged = flag_after_latest_play(fields, latest, now, buffer_minutes, fallback_hours)
-        st, fixed = fix_rows(flagged)
+        flagged = flag_after_latest_play(fields, store.latest_plays(before=batch_id), now, buffer_minutes, fallback_hours)
+        _, (st, fixed) = all_together(store.spark, lambda: append_audit(store, started), lambda: fix_rows(flagged))
         if st["items"] == 0:
             record("ALL", SUCCESS, 0)
-            append_audit(store, rows)
-            _finish(store, batch_id, delivery, responses)
-            return result
+            return end()
         kept = flat_from_fields(fixed)
-        if st["rejects"]:
-            quarantine(store, rejects_from_fields(fixed), batch_id)
 
-        for name, present in (("artists", st["artists"]), ("albums", st["albums"])):
-            stage = name
-            if present == 0:
-                record(name, SKIP, 0)
+        merges = {}
+        if st["artists"]:
+            merges["artists"] = lambda: merge_new_rows(store, "artists", kept)
+        if st["albums"]:
+            merges["albums"] = lambda: merge_new_rows(store, "albums", kept)
+        if st["rows"]:
+            merges["tracks"] = lambda: merge_tracks(store, kept, st["buckets"])
+        if st["rejects"]:
+            merges["rejects"] = lambda: quarantine(store, rejects_from_fields(fixed), batch_id)
+        merged = run_together(store.spark, merges)
+        for name in ("artists", "albums", "tracks"):
+            count, error = merged.get(name, (0, None))
+            if error is not None:
+                failed.append(name)
             else:
-                record(name, SUCCESS, merge_new_rows(store, name, kept))
+                record(name, SUCCESS if name in merged else SKIP, count)
+        for _, error in merged.values():
+            if error is not None:
+                raise error
 
-        stage = "tracks"
-        if st["rows"] == 0:
-            record("tracks", SKIP, 0)
-        else:
-            record("tracks", SUCCESS, merge_tracks(store, kept, st["buckets"]))
-
-        stage = "plays"
+        failed = ["plays"]
         if before_plays is not None:
             before_plays(batch_id)
         if st["rows"] == 0:
@@ -218,21 +230,18 @@ def run_ingest(store: TableStore, responses: DataFrame, now: dt.datetime,
         else:
             result.plays_inserted = merge_new_rows(store, "plays", kept,
                                                    store.read_plays_since(st["since"]))
-            store.note_first_heard(kept)
-            store.note_track_values(kept.withColumn("batch_id", F.lit(batch_id).cast("long")))
-            store.note_latest_plays(kept.withColumn("batch_id", F.lit(batch_id).cast("long")))
+            loaded = kept.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            all_together(store.spark, lambda: store.note_first_heard(kept), lambda: store.note_track_values(loaded),
+                         lambda: store.note_latest_plays(loaded))
             record("plays", SUCCESS, result.plays_inserted)
-        stage = "ALL"
+        failed = []
         record("ALL", SUCCESS, result.plays_inserted)
     except Exception:
-        if stage != "ALL":
-            record(stage, FAILURE, 0)
-        record("ALL", FAILURE, 0)
+        for name in [*failed, "ALL"]:
+            record(name, FAILURE, 0)
         append_audit(store, rows)
         raise
-    append_audit(store, rows)
-    _finish(store, batch_id, delivery, responses)
-    return result
+    return end()
 
 
 def _contents(responses: DataFrame) -> list[tuple]:
@@ -245,10 +254,9 @@ def _digest(contents: list[tuple]) -> str:
     return hashlib.sha256(str(contents).encode()).hexdigest()[:16]
 
 
-def _finish(store: TableStore, batch_id: int | None, delivery: str | None, responses: DataFrame) -> None:
+def _note_loaded(store: TableStore, batch_id: int | None, responses: DataFrame) -> None:
     if batch_id is not None:
         store.mark_loaded(responses.withColumn("batch_id", F.lit(batch_id).cast("long")), [batch_id])
-        store.mark_finished(batch_id, delivery)
 
 
 # ------------------------------------------------------------ replay

@@ -12,7 +12,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from typing import Any
 
+from pyspark import InheritableThread
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session clock, adaptive execution with
@@ -81,6 +84,38 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def run_together(spark: SparkSession, jobs: dict[str, Callable[[], Any]]) -> dict[str, tuple[Any, Exception | None]]:
+    """Run jobs that don't depend on each other at the same time.
+
+    Small jobs wait for planning and scheduling more than they compute, so they
+    take about as long together as the longest alone.  All jobs end before this
+    returns each one's result and error.
+    """
+    ended: dict[str, tuple[Any, Exception | None]] = {}
+
+    def run(name: str) -> None:
+        try:
+            ended[name] = jobs[name](), None
+        except Exception as error:
+            ended[name] = None, error
+
+    threads = [InheritableThread(target=run, args=(name,), session=spark) for name in jobs]
+    for thread in threads:
+        thread.start()
+    for thread in threads:
+        thread.join()
+    return {name: ended[name] for name in jobs}
+
+
+def all_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """Results of jobs that run at the same time; raises the first one's error."""
+    ended = run_together(spark, {str(i): job for i, job in enumerate(jobs)}).values()
+    for _, error in ended:
+        if error is not None:
+            raise error
+    return [result for result, _ in ended]
+
+
 def strip_file_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 

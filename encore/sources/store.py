@@ -244,14 +244,15 @@ class TableStore:
         self._write("latest_plays", latest.withColumn("batch_id", F.lit(None).cast("long"))
                     .select(*schemas.LATEST_PLAYS.fieldNames()), "overwrite")
 
-    def latest_plays(self, listeners: DataFrame, before: int | None) -> DataFrame:
-        """``last_played_at`` of the given listeners as of the landing batches
+    def latest_plays(self, listeners: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """``last_played_at`` of the given or all listeners as of the landing batches
         ``before`` one, or as of now; listeners without a play have no row."""
         rows = self.read("latest_plays")
         if before is not None:
             rows = rows.filter(F.col("batch_id").isNull() | (F.col("batch_id") < int(before)))
-        return (rows.join(listeners.select("listener_id").distinct(), "listener_id", "left_semi")
-                .groupBy("listener_id").agg(F.max("last_played_at").alias("last_played_at")))
+        if listeners is not None:
+            rows = rows.join(listeners.select("listener_id").distinct(), "listener_id", "left_semi")
+        return rows.groupBy("listener_id").agg(F.max("last_played_at").alias("last_played_at"))
 
     def note_latest_plays(self, plays: DataFrame) -> None:
         """Append the latest play per listener and landing batch of a run."""
@@ -307,9 +308,10 @@ class TableStore:
 
     def mark_loaded(self, responses: DataFrame, batches: list[int]) -> None:
         """Record which responses of landing batches were loaded.  A row without
-        a response tells that the batch has such a record, even if it was empty."""
+        a response tells that the batch has such a record, even if it was empty.
+        Responses that landed twice may have two rows."""
         seen = self.spark.createDataFrame([(int(b), None) for b in batches], self.schema("loaded_responses"))
-        self.append("loaded_responses", responses.select("batch_id", "response_id").distinct().unionByName(seen))
+        self.append("loaded_responses", responses.select("batch_id", "response_id").unionByName(seen))
 
     def not_loaded(self, responses: DataFrame) -> DataFrame:
         """The responses that no finished run has loaded.

@@ -1,6 +1,7 @@
 """Runs that stop on the way end like uninterrupted ones when run again."""
 
 import datetime as dt
+import threading
 
 import pytest
 
@@ -86,3 +87,33 @@ def test_failed_audit_write_does_not_fail_the_load(spark, whole):
     store = _Stopping(spark, new_work_dir(spark, "no-audit"), "load_audit", False)
     apply_replay(store, _batch(spark), EPOCH)
     assert _rows(store) == whole
+
+
+class _Meeting(TableStore):
+    """Writes artists only once the write of albums has begun too, and the other way round."""
+
+    def __init__(self, spark, root):
+        super().__init__(spark, root)
+        self.both = threading.Barrier(2, timeout=60)
+
+    def append(self, name, df):
+        if name in ("artists", "albums"):
+            self.both.wait()
+        super().append(name, df)
+
+
+def test_artists_and_albums_are_written_at_the_same_time(spark, whole):
+    store = _Meeting(spark, new_work_dir(spark, "meeting"))
+    run_ingest(store, _batch(spark), NOW, batch_id=1)
+    assert _rows(store) == whole
+
+
+def test_other_tables_are_kept_when_one_fails(spark, whole):
+    root = new_work_dir(spark, "one-fails")
+    with pytest.raises(RuntimeError, match="stopped"):
+        run_ingest(_Stopping(spark, root, "artists", False), _batch(spark), NOW, batch_id=1)
+    store = TableStore(spark, root)
+    audit = [(r.table_name, r.status) for r in store.read("load_audit").orderBy("seq").collect()]
+    assert audit == [("ALL", "START"), ("albums", "SUCCESS"), ("tracks", "SUCCESS"), ("artists", "FAILURE"), ("ALL", "FAILURE")]
+    run_ingest(store, _batch(spark), NOW, batch_id=1)
+    assert _rows(store) == whole
