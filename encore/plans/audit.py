@@ -33,7 +33,7 @@ def audit_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 def append_audit(store, rows: list[tuple]) -> None:
     """Append audit rows; a failed audit write is logged, never raised."""
     if rows:
-        append_audit_frame(store, audit_frame(store.spark, rows))
+        append_audit_frame(store, audit_frame(store.spark, rows).coalesce(1))
 
 
 def append_audit_frame(store, frame: DataFrame) -> None:
