@@ -27,12 +27,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from encore.operators.cursor import BUFFER_MINUTES
 from encore.operators.flatten import flatten_plays
-from encore.operators.merge import arrivals
+from encore.operators.merge import ARRIVAL_COLUMNS, arrivals
 from encore.session import join_path
 from encore.sources.landed import read_responses_stream
 from encore.sources.store import list_folders, path_exists
 
 KEYS = ["listener_id", "played_at"]
+ACCEPTED = "listener_id long, played_at timestamp, track_id string"
+#: All that decides on a play; names and albums need not be stored on the way.
+ACCEPTANCE_COLUMNS = [*KEYS, "track_id", *ARRIVAL_COLUMNS]
 RECENT = T.StructType([
     T.StructField("listener_id", T.LongType()),
     T.StructField("played_at", T.TimestampType()),
@@ -59,15 +62,19 @@ def initial_recent_keys(stored_plays: DataFrame, buffer_minutes: int = BUFFER_MI
 def accept_batch(flat: DataFrame, state: DataFrame,
                  buffer_minutes: int = BUFFER_MINUTES) -> tuple[DataFrame, DataFrame]:
     """Accepted plays of one landing batch and the next state."""
+    accepted = accepted_plays(flat, state, buffer_minutes)
+    return accepted, recent_keys(state.unionByName(accepted.select(*KEYS)), buffer_minutes)
+
+
+def accepted_plays(flat: DataFrame, state: DataFrame, buffer_minutes: int = BUFFER_MINUTES) -> DataFrame:
+    """The plays of one landing batch that are new and not too late."""
     latest = state.groupBy("listener_id").agg(F.max("played_at").alias("latest"))
     limited = (flat.join(latest, "listener_id", "left")
                .filter(F.col("latest").isNull()
                        | (F.col("played_at") > F.col("latest") - _buffer(buffer_minutes)))
                .drop("latest"))
     fresh = limited.join(state, KEYS, "left_anti")
-    accepted = arrivals(fresh, KEYS, first_cols=["track_id"]).drop("first_arrival")
-    next_state = recent_keys(state.unionByName(accepted.select(*KEYS)), buffer_minutes)
-    return accepted, next_state
+    return arrivals(fresh, KEYS, first_cols=["track_id"]).drop("first_arrival")
 
 
 class _StateVersions:
@@ -108,24 +115,23 @@ def start_late_plays_stream(spark: SparkSession, landing_path: str, stored_plays
 
     def handle(batch_df: DataFrame, epoch_id: int) -> None:
         session = batch_df.sparkSession
+        out = join_path(out_root, f"epoch={epoch_id:012d}")
         prev = versions.latest_before(epoch_id)
-        state = (versions.read(prev) if prev is not None
-                 else initial_recent_keys(stored_plays, buffer_minutes))
-        flat = flatten_plays(batch_df, dedupe=False).checkpoint(eager=True)
+        before = (versions.read(prev) if prev is not None
+                  else initial_recent_keys(stored_plays, buffer_minutes).checkpoint(eager=True))
+        flat = flatten_plays(batch_df, dedupe=False).select(*ACCEPTANCE_COLUMNS).checkpoint(eager=True)
         ids = [r["batch_id"] for r in flat.select("batch_id").distinct().orderBy("batch_id").collect()]
-        outputs = []
+        if not ids:
+            session.createDataFrame([], ACCEPTED).write.mode("overwrite").parquet(out)
+        state = before
         for b in ids:
-            accepted, state = accept_batch(flat.filter(F.col("batch_id") == b), state, buffer_minutes)
-            accepted = accepted.checkpoint(eager=True)
-            state = state.checkpoint(eager=True)
-            outputs.append(accepted)
-        if outputs:
-            out = outputs[0]
-            for o in outputs[1:]:
-                out = out.unionByName(o)
-        else:
-            out = session.createDataFrame([], "listener_id long, played_at timestamp, track_id string")
-        out.write.mode("overwrite").parquet(join_path(out_root, f"epoch={epoch_id:012d}"))
+            accepted = accepted_plays(flat.filter(F.col("batch_id") == b), state, buffer_minutes)
+            accepted.write.mode("overwrite" if b == ids[0] else "append").parquet(out)
+            # What this micro-batch has accepted so far is read back, not computed again.
+            known = before.unionByName(session.read.schema(ACCEPTED).parquet(out).select(*KEYS))
+            state = recent_keys(known, buffer_minutes)
+            if b != ids[-1]:
+                state = state.checkpoint(eager=True)
         versions.write(epoch_id, state)
 
     writer = (stream.writeStream.foreachBatch(handle)
@@ -138,7 +144,6 @@ def start_late_plays_stream(spark: SparkSession, landing_path: str, stored_plays
 def read_accepted(spark: SparkSession, job_root: str) -> DataFrame:
     """All plays the stream has accepted so far."""
     path = join_path(job_root, "accepted")
-    schema = "listener_id long, played_at timestamp, track_id string"
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], ACCEPTED)
     return spark.read.parquet(path).select("listener_id", "played_at", "track_id")
