@@ -8,6 +8,8 @@ local ``played_date`` so report periods read only their days.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import itertools
 import logging
 import time
 import uuid
@@ -16,21 +18,47 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from encore import schemas
-from encore.operators.fact import play_fact
+from encore.functions import played_date, to_local_time
+from encore.operators.fact import play_fact, track_details
+from encore.operators.sizing import broadcast_if_bounded
 from encore.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
+#: Spans of time, of about as many plays each, that are joined to large dimensions one by one.
+SPANS = 8
+
+
+def fact_by_date(plays: DataFrame, tracks: DataFrame, albums: DataFrame, artists: DataFrame) -> DataFrame:
+    """The fact, dealt so that each task holds few dates and writes few folders.
+
+    Only plays are shuffled for that, never the far wider rows of the fact.
+    Small dimensions are broadcast to plays that lie by date.  Large ones are
+    joined to one span of time after the other, so a task's dates are those of a span.
+    """
+    details = track_details(tracks, albums, artists)
+    if broadcast_if_bounded(details, tracks, albums, artists) is not details:
+        by_date = plays.repartitionByRange(played_date(to_local_time(F.col("played_at"))), "listener_id")
+        return play_fact(by_date, tracks, albums, artists, with_date=True)
+    at = F.unix_seconds("played_at")
+    cuts = plays.agg(F.percentile_approx(at, [i / SPANS for i in range(1, SPANS)], 1000)).first()[0] or []
+    cuts = sorted({x - x % 86_400 for x in cuts})
+    # The first span also has the plays without a time.
+    spans = [F.lit(True)] if not cuts else [
+        F.col("played_at").isNull() | (F.col("played_at") < F.timestamp_seconds(F.lit(cuts[0]))),
+        *((F.col("played_at") >= F.timestamp_seconds(F.lit(a))) & (F.col("played_at") < F.timestamp_seconds(F.lit(b)))
+          for a, b in itertools.pairwise(cuts)),
+        F.col("played_at") >= F.timestamp_seconds(F.lit(cuts[-1]))]
+    parts = [play_fact(plays.where(span), tracks, albums, artists, with_date=True) for span in spans]
+    return functools.reduce(DataFrame.unionByName, parts)
+
 
 def materialize_fact(plays: DataFrame, tracks: DataFrame, albums: DataFrame, artists: DataFrame,
                      path: str, observation: Observation | None = None) -> None:
     """Replace the fact folder at ``path`` (created when missing) with the
     current fact, partitioned by local date.  No row of an earlier version
     survives: the overwrite is static, not per partition."""
-    fact = play_fact(plays, tracks, albums, artists, with_date=True)
-    # Cluster rows by date range before the partitioned write, so each task
-    # writes a few date folders instead of a file in every folder.
-    fact = fact.repartitionByRange("played_date", "listener_id")
+    fact = fact_by_date(plays, tracks, albums, artists)
     if observation is not None:
         fact = fact.observe(observation, F.count(F.lit(1)).alias("rows"))
     (fact.write.mode("overwrite")

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore import schemas
-from encore.plans.refresh import materialize_fact, refresh_fact
+from encore.operators.fact import play_fact
+from encore.plans.refresh import fact_by_date, materialize_fact, refresh_fact
 from encore.sources.store import TableStore
 
 UTC = dt.timezone.utc
@@ -56,3 +57,13 @@ def test_refresh_failure_is_logged_and_raised(spark, tmp_path):
         refresh_fact(store, broken, tracks, albums, artists)
     audit = store.read("refresh_audit").orderBy("seq").collect()
     assert [(a.status, a.rows_affected) for a in audit] == [("START", None), ("FAILURE", None)]
+
+
+def test_large_dimensions_are_joined_without_moving_the_fact(spark):
+    _, *dimensions = _tables(spark, "Name")
+    start = dt.datetime(2025, 5, 1, tzinfo=UTC)
+    plays = spark.createDataFrame([(i % 3, start + dt.timedelta(hours=5 * i), "t1" if i % 2 else None) for i in range(60)], schemas.PLAYS)
+    # Frames without files have no known size, so they count as large.
+    fact = fact_by_date(plays, *dimensions)
+    assert sorted(map(str, fact.collect())) == sorted(map(str, play_fact(plays, *dimensions, with_date=True).collect()))
+    assert "rangepartitioning" not in fact._jdf.queryExecution().executedPlan().toString()
