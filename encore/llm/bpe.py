@@ -1,58 +1,59 @@
 """BPE encoding of whole texts with reuse of repeated chunks.
 
-A rolling hash of the last bytes cuts texts where their content says so, so
-passages that documents share fall into the same chunks wherever they stand.
-A task encodes each chunk once.  A cut may split a word; what lies between the
-last white space before a cut and the first one after it is joined again and
-re-encoded, over as many chunks as needed, so that the ids agree with those of
-the whole text.  This holds for tokenizers whose tokens never span a space or
-line feed.
+Texts are cut at spaces, where a hash of the bytes before the space says so.
+Passages that documents share therefore fall into the same chunks wherever they
+stand, and a task encodes a chunk only once while it remembers it.  All new chunks
+of a slice are encoded together.  This holds for tokenizers whose tokens never span
+white space.
 """
 
 from __future__ import annotations
 
 import os
-import struct
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from encore.llm.tokens import text_slices, window_hashes
+from encore.llm.tokens import mix, text_slices
+from encore.llm.word_bpe import WordEncoder
 
-WINDOW = 32             # bytes that decide on a cut
-MEAN_CHUNK = 512        # bytes between cuts on average; a power of two
-#: Most words in each of two generations that a task remembers (some 40 MB each),
-#: and most bytes of chunks.  Words in use outlive a generation.
-REMEMBERED_WORDS = 200_000
-REMEMBERED_CHUNKS = 8 << 20
+WINDOW = 16             # bytes that decide on a cut
+MEAN_SPACES = 64        # spaces between cuts on average; a power of two
+#: About how many bytes of chunks and ids a task remembers.
+REMEMBERED_CHUNKS = 16 << 20
+SLICE_BYTES = 1 << 21
 
 _encoders: dict[str, ChunkEncoder] = {}
 
 
 def chunk_cuts(raw: np.ndarray) -> np.ndarray:
-    """Positions at which the hash of the ``WINDOW`` bytes before asks for a cut."""
-    at = np.arange(WINDOW, len(raw))
-    return at[window_hashes(raw, at - WINDOW, at) & np.uint64(MEAN_CHUNK - 1) == 0]
+    """The spaces at which the ``WINDOW`` bytes before ask for a cut."""
+    at = np.flatnonzero(raw == 32)
+    at = at[at >= WINDOW]
+    if not len(at):
+        return at
+    eights = np.ndarray(len(raw) - 7, "<u8", raw, strides=(1,))
+    return at[mix(mix(eights[at - 16]) + eights[at - 8]) & np.uint64(MEAN_SPACES - 1) == 0]
 
 
 class ChunkEncoder:
-    """Encodes texts to little-endian 32-bit ids, remembering words and chunks."""
+    """Encodes texts to little-endian 32-bit ids, remembering chunks."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.words = WordEncoder(definition, self.tokenizer)
         self.forget()
 
     def forget(self) -> None:
-        """Drop all words and chunks, so that an idle worker holds no memory for them."""
-        self.words: dict[bytes, bytes] = {b"": b""}
-        self.older: dict[bytes, bytes] = {}
-        self.chunks: dict[bytes, tuple[bytes, bytes | None, bytes]] = {}
+        """Drop all chunks, so that an idle worker holds no memory for them."""
+        self.chunks: dict[bytes, bytes] = {}
         self.held = 0
 
     @classmethod
@@ -63,60 +64,18 @@ class ChunkEncoder:
             _encoders[definition] = cls(definition)
         return _encoders[definition]
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Make sure that the ids of all words are at hand."""
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words, self.older = {b"": b""}, self.words
-        missing = set(words).difference(self.words)
-        self.words.update((x, self.older[x]) for x in missing if x in self.older)
-        new = [x for x in missing if x not in self.older]
-        found = self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
-        for word, encoding in zip(new, found, strict=True):
-            ids = encoding.ids
-            self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
-
-    def _spaced(self, text: bytes) -> bytes:
-        """Ids of a text that is cut at no word."""
-        words = text.replace(b"\n", b" ").split(b" ")
-        try:
-            return b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            self._learn(words)
-            return b"".join(map(self.words.__getitem__, words))
-
-    def _chunk(self, chunk: bytes) -> tuple[bytes, bytes | None, bytes]:
-        """What stands before the first and after the last white space, and the
-        ids between; no ids if there is no white space."""
-        known = self.chunks.get(chunk)
-        if known is None:
-            plain = chunk.replace(b"\n", b" ")
-            first, last = plain.find(b" "), plain.rfind(b" ")
-            known = (chunk, None, b"") if first < 0 else (chunk[:first], self._spaced(chunk[first:last]), chunk[last + 1:])
-            if self.held > REMEMBERED_CHUNKS:
-                self.chunks, self.held = {}, 0
-            self.chunks[chunk] = known
-            self.held += 3 * len(chunk)
-        return known
-
-    def encode(self, text: bytes, cuts: list[int]) -> bytes:
-        """Ids of a whole text that is cut at ``cuts``."""
-        ids, join = [], []
-        for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True):
-            head, inner, tail = self._chunk(text[a:b])
-            join.append(head)
-            if inner is not None:
-                ids += self._spaced(b"".join(join)), inner
-                join = [tail]
-        return b"".join([*ids, self._spaced(b"".join(join))])
-
     def encode_slice(self, raw: np.ndarray, offsets: np.ndarray) -> Iterator[bytes]:
         """Ids of every text of a slice, in order."""
-        data, cuts = raw.tobytes(), chunk_cuts(raw)
-        self._learn(data.replace(b"\n", b" ").split(b" "))  # one call of the tokenizer for most words
-        where = np.searchsorted(cuts, offsets, "right")
-        for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
-            inner = cuts[where[i]:where[i + 1]]
-            yield self.encode(data[a:b], (inner[(inner > a + WINDOW) & (inner < b)] - a).tolist())
+        if self.held > REMEMBERED_CHUNKS:
+            self.forget()
+        data, edges = raw.tobytes(), np.union1d(offsets, chunk_cuts(raw))
+        chunks = [data[a:b] for a, b in pairwise(edges.tolist())]
+        new = list(set(chunks).difference(self.chunks))
+        begins = np.cumsum([0, *(len(x) + 1 for x in new)])
+        self.chunks.update(zip(new, self.words.encode(b" ".join(new), begins), strict=True))
+        self.held += 2 * int(begins[-1])
+        for a, b in pairwise(np.searchsorted(edges, offsets).tolist()):
+            yield b"".join(map(self.chunks.__getitem__, chunks[a:b]))
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -130,7 +89,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder.shared(definition.value)
-        for batch, raw, offsets in text_slices(batches):
+        for batch, raw, offsets in text_slices(batches, size=SLICE_BYTES):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(encoder.encode_slice(raw, offsets), pa.binary())],
                                              names=["doc_id", "ids"])
         encoder.forget()

@@ -29,7 +29,7 @@ WIDTHS = (3, 5, 8, 12, 16, 24, 32, 64)
 #: Most pieces that a task remembers (some 50 MB).
 REMEMBERED = 300_000
 
-_NONE = np.int32(2**31 - 1)     # neither a token nor a rank
+NO_TOKEN = np.int32(2**31 - 1)  # neither a token nor a rank
 _FREE = np.int64(-1)
 
 
@@ -42,12 +42,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class PairTable:
     """Ranks of token pairs by open addressing, looked up for whole arrays."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        pairs = [(ranks[token[:i]], ranks[token[i:]], rank) for token, rank in ranks.items()
-                 for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
+    def __init__(self, pairs: list[tuple[int, int, int]]):
+        """``pairs`` holds two tokens and the rank of the token that they make."""
         left, right, rank = np.array(pairs, np.int64).reshape(-1, 3).T
         size = 1 << (2 * len(pairs) + 1).bit_length()
-        self.keys, self.ranks = np.full(size, _FREE), np.full(size, _NONE)
+        self.keys, self.ranks = np.full(size, _FREE), np.full(size, NO_TOKEN)
         key = left << 32 | right
         slot, waiting = self._home(key), np.arange(len(key))
         while len(waiting):
@@ -58,13 +57,19 @@ class PairTable:
             waiting = np.delete(waiting, placed)
             slot[waiting] = (slot[waiting] + 1) & (size - 1)
 
+    @classmethod
+    def of_ranks(cls, ranks: dict[bytes, int]) -> PairTable:
+        """All pairs that make up a token."""
+        return cls([(ranks[token[:i]], ranks[token[i:]], rank) for token, rank in ranks.items()
+                    for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks])
+
     def _home(self, key: np.ndarray) -> np.ndarray:
         return (mix(key.view(np.uint64)) & np.uint64(len(self.keys) - 1)).astype(np.int64)
 
     def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, which is the id of the merged token."""
         key = left.astype(np.int64).ravel() << 32 | right.ravel()
-        slot, found, searching = self._home(key), np.full(len(key), _NONE), np.arange(len(key))
+        slot, found, searching = self._home(key), np.full(len(key), NO_TOKEN), np.arange(len(key))
         while len(searching):
             at = self.keys[slot[searching]]
             hit = at == key[searching]
@@ -75,13 +80,13 @@ class PairTable:
 
 
 def merge_rows(ids: np.ndarray, pairs: PairTable) -> np.ndarray:
-    """Merge every row of a matrix of byte tokens; ``_NONE`` fills rows up."""
-    result = np.full(ids.shape, _NONE)
+    """Merge every row of a matrix of byte tokens; ``NO_TOKEN`` fills rows up."""
+    result = np.full(ids.shape, NO_TOKEN)
     rows, rank = np.arange(len(ids)), pairs.find(ids[:, :-1], ids[:, 1:])
     while ids.shape[1] > 1:
         best = rank.argmin(axis=1)
         merged = rank[np.arange(len(rows)), best]
-        going = merged != _NONE
+        going = merged != NO_TOKEN
         if not going.all():
             result[rows[~going], :ids.shape[1]] = ids[~going]
             rows, ids, rank, best, merged = rows[going], ids[going], rank[going], best[going], merged[going]
@@ -145,11 +150,11 @@ class PieceEncoder:
             self.known[piece] = np.array(merge_long(data, self.ranks), "<i4").tobytes()
 
     def _merge(self, new: list[tuple[bytes, str]], sizes: np.ndarray, width: int) -> None:
-        ids = np.full((len(new), width), _NONE)
+        ids = np.full((len(new), width), NO_TOKEN)
         ids[np.arange(width) < sizes[:, None]] = self.single[np.frombuffer(b"".join(x for x, _ in new), np.uint8)]
         merged = merge_rows(ids, self.pairs)
-        ends = 4 * np.cumsum((merged != _NONE).sum(axis=1))
-        data = merged[merged != _NONE].astype("<i4").tobytes()
+        ends = 4 * np.cumsum((merged != NO_TOKEN).sum(axis=1))
+        data = merged[merged != NO_TOKEN].astype("<i4").tobytes()
         self.known.update((piece, data[a:b]) for (_, piece), a, b in zip(new, np.r_[0, ends[:-1]].tolist(), ends.tolist(),
                                                                           strict=True))
 
@@ -163,7 +168,7 @@ def encode_bytes(docs: DataFrame, ranks_path: str, split: str = SPLIT) -> DataFr
     single bytes.  Other columns are ignored, and repeated rows stay.
     """
     ranks = read_ranks(ranks_path)
-    shared = docs.sparkSession.sparkContext.broadcast((ranks, PairTable(ranks)))
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, PairTable.of_ranks(ranks)))
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces_of, encoder = regex.compile(split).findall, PieceEncoder(*shared.value)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from encore.llm.bpe import ChunkEncoder, shared_definition
+from encore.llm.bpe import SLICE_BYTES, ChunkEncoder, shared_definition
 from encore.llm.tokens import text_slices
 
 
@@ -116,10 +116,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, limits: Li
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder.shared(definition.value)
         packer = Packer(limits, TaskContext.get().partitionId() << 32)
-        for batch, raw, offsets in text_slices(batches):
+        for batch, raw, offsets in text_slices(batches, size=SLICE_BYTES):
             before = [b""] * len(batch)
             if prompt:
-                before = [encoder.encode((x or "").encode(), []) for x in batch.column(prompt).to_pylist()]
+                before = [ids for _, *texts in text_slices([batch], prompt) for ids in encoder.encode_slice(*texts)]
             pieces = []
             for document, first, ids in zip(batch.column("doc_id").to_pylist(), before,
                                             encoder.encode_slice(raw, offsets), strict=True):

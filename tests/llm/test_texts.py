@@ -9,7 +9,7 @@ import pytest
 import zstandard
 from tokenizers import Tokenizer
 
-from encore.llm.bpe import decode_documents, encode_documents
+from encore.llm.bpe import ChunkEncoder, decode_documents, encode_documents
 from encore.llm.chat import fold_events, format_summary, render
 from encore.llm.packing import Limits, pack_documents
 from encore.llm.quality import judge_quality, keep_good_documents
@@ -86,6 +86,32 @@ def test_ids_and_text_round_trip(spark, docs, tokenizer_path):
         assert row.decoded == whole.decode(ids, skip_special_tokens=False)
 
 
+def test_plain_words_merge_together(tokenizer_path, monkeypatch):
+    """Made up: every character of the basic plane, endings with apostrophes, and odd mixtures."""
+    rng = random.Random(4)
+    texts = [f"a{x}B'S{x} {x}{x}1" for x in map(chr, [*range(0xD800), *range(0xE000, 0x10000)])]
+    texts += ["".join(rng.choice("aÉß'stdrevLM.,1²<|>ЖйI \n\t中Σ") for _ in range(rng.randrange(150))) for _ in range(3000)]
+    whole, encoder = Tokenizer.from_file(tokenizer_path), ChunkEncoder(open(tokenizer_path, encoding="utf-8").read())
+
+    def encoded(part):
+        data = [x.encode() for x in part]
+        return list(encoder.encode_slice(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)])))
+
+    expected = [np.array(x.ids, "<u4").tobytes() for x in whole.encode_batch_fast(texts, add_special_tokens=False)]
+    assert encoded(texts) == expected
+
+    left = []
+
+    class Recorder:
+        def encode_batch_fast(self, words, **options):
+            left.extend(words)
+            return whole.encode_batch_fast(words, **options)
+
+    monkeypatch.setattr(encoder.words, "tokenizer", Recorder())
+    assert encoded(["Plain words, the übliche Größe isn't 42!", "one 中文 word"])
+    assert left == ["中文"]
+
+
 @pytest.mark.parametrize("limits", [Limits(256), Limits(256, 3, 200), Limits(256, 128, 100)])
 def test_packing_places_every_id_once(spark, docs, tokenizer_path, limits):
     table = frame(spark, docs)
