@@ -42,7 +42,8 @@ def drop_repeated_lines(docs: DataFrame, words: int = 5, percent: int = 75) -> D
     few = gone.count() <= BROADCAST_ROWS
     by_doc = gone.groupBy("doc_id").agg(F.collect_list("line").alias("__gone"))
     without = F.pandas_udf(_without, "string")
+    changed = F.when(F.col("__gone").isNotNull(), F.col("text"))    # other texts need not leave the JVM
     found = docs.drop("lines_removed").join(F.broadcast(by_doc) if few else by_doc, "doc_id", "left")
-    return found.select(*(F.when(F.col("__gone").isNull(), F.col("text")).otherwise(without("text", "__gone")).alias("text")
+    return found.select(*(F.when(F.col("__gone").isNull(), F.col("text")).otherwise(without(changed, "__gone")).alias("text")
                           if x == "text" else F.col(x) for x in docs.columns if x != "lines_removed"),
                         F.when(F.col("__gone").isNull(), 0).otherwise(F.size("__gone")).cast("long").alias("lines_removed"))

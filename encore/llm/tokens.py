@@ -202,11 +202,22 @@ def shingles(words: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarra
     return mix(np.r_[value, rest]), np.r_[owner[full], owner[short]]
 
 
+def in_owner_order(order: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Bring positions into the order of their owners; those of one owner keep theirs.
+
+    Small numbers are sorted without comparisons.
+    """
+    found = owners[order]
+    if len(found) and found.max() < 1 << 16:
+        found = found.astype(np.uint16)
+    return order[np.argsort(found, kind="stable")]
+
+
 class Sets:
     """Distinct shingles of several owners, ordered by owner and value."""
 
     def __init__(self, values: np.ndarray, owners: np.ndarray):
-        order = np.lexsort((values, owners))
+        order = in_owner_order(np.argsort(values), owners)
         values, owners = values[order], owners[order]
         if len(values):
             new = np.r_[True, (values[1:] != values[:-1]) | (owners[1:] != owners[:-1])]
@@ -244,7 +255,7 @@ class Sets:
         """
         number = np.repeat(np.arange(len(self.begin)), self.size)
         heavy = frequency[(self.values & np.uint64(len(frequency) - 1)).astype(np.int64)]
-        order = np.lexsort((heavy, number))
+        order = in_owner_order(in_owner_order(np.arange(len(heavy)), heavy), number)
         position = np.arange(len(order)) - np.repeat(self.begin, self.size)
         keep = position < np.repeat(self.size + 1 - -(-percent * self.size // 100), self.size)
         return self.values[order][keep].view(np.int64), number[keep], position[keep], heavy[order][keep]

@@ -10,6 +10,7 @@ from encore.llm.document_join import document_groups, drop_similar_documents
 from encore.llm.embedding_dedup import similar_vectors
 from encore.llm.line_dedup import drop_repeated_lines
 from encore.llm.repeats import drop_repeated_passages
+from encore.llm.tokens import in_owner_order
 from tests.llm.builders import frame, groups, made_documents, shingle_set
 
 
@@ -107,3 +108,10 @@ def test_similar_vectors(spark):
     assert (found <= near.sum(axis=1)).all()
     assert found.sum() >= 0.9 * near.sum() > 0
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(900, 905))
+
+
+@pytest.mark.parametrize("owners", [40, 100_000])
+def test_sets_are_ordered_by_owner(owners):
+    rng = np.random.default_rng(5)
+    owner, key = rng.integers(0, owners, 5000), rng.integers(0, 9, 5000)
+    assert (in_owner_order(np.argsort(key, kind="stable"), owner) == np.lexsort((key, owner))).all()
