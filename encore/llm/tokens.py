@@ -11,6 +11,7 @@ identified by 64-bit hashes.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -54,12 +55,21 @@ def powers(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
+def release_memory() -> None:
+    """Return freed memory to the system, as Python workers stay for later tasks
+    beside an executor that needs it.  Not all C libraries can do so."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
                 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut batches into slices of about ``size`` bytes of text.
 
     Yields the rows, their text bytes end to end, and the ``rows + 1`` offsets
-    at which each text starts.  NULL counts as empty.
+    at which each text starts.  NULL counts as empty.  Memory is released after
+    the last batch.
     """
     for batch in batches:
         text = pc.fill_null(batch.column(column).cast(pa.large_string()), "")
@@ -75,6 +85,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: i
             yield (batch.slice(begin, end - begin), raw[offsets[begin]:offsets[end]],
                    offsets[begin:end + 1] - offsets[begin])
             begin = end
+        del batch, text, data, raw, where, offsets
+    release_memory()
 
 
 def word_spans(raw: np.ndarray, offsets: np.ndarray, space: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
