@@ -14,6 +14,7 @@ import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -26,6 +27,11 @@ from encore.llm.tokens import distinct_spans, lowered, mix, powers, span_hashes,
 FINGERPRINT_BITS = 40
 #: The bit table: 16 MB however many phrases are frequent.
 TABLE_BITS = 27
+#: Fingerprints are added up by ranges, which their first bits number.
+RANGE_BITS = 12
+REST_BITS = FINGERPRINT_BITS - RANGE_BITS
+#: How many fingerprints a task gathers before it passes them on.
+HELD_VALUES = 1 << 21
 SLICE_BYTES = 1 << 22
 NO_LANGUAGE = "und"
 
@@ -80,26 +86,68 @@ def _holds(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (table[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
 
 
+def _added(values: list[np.ndarray], counts: list[np.ndarray], most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order, with the sums of their counts up to ``most``."""
+    found = np.concatenate(values)
+    order = np.argsort(found, kind="stable")
+    found = found[order]
+    first = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
+    total = np.add.reduceat(np.concatenate(counts)[order], first, dtype=np.int64)
+    return found[first], np.minimum(total, most).astype(np.min_scalar_type(most))
+
+
+def packed(values: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Ordered fingerprints as one row per range, with 4 bytes for each beside its count."""
+    edges = np.searchsorted(values >> np.uint64(REST_BITS), np.arange((1 << RANGE_BITS) + 1))
+    used = np.flatnonzero(np.diff(edges))
+    rest = (values & np.uint64((1 << REST_BITS) - 1)).astype(np.uint32)
+    spans = list(zip(edges[used].tolist(), edges[used + 1].tolist(), strict=True))
+    return pa.RecordBatch.from_pydict({"part": used, "rest": [rest[a:b].tobytes() for a, b in spans],
+                                       "counts": [counts[a:b].tobytes() for a, b in spans]})
+
+
 def _frequent(docs: DataFrame, size: int, least: int, table: np.ndarray) -> np.ndarray:
-    """Mark the phrases of ``size`` words that may occur ``least`` times."""
+    """Mark the phrases of ``size`` words that may occur ``least`` times.
+
+    Counts beyond ``least`` decide nothing more, so they stop there.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(table)
+    kind = np.min_scalar_type(least)
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [], []
         for part in text_slices(batches, size=SLICE_BYTES):
             words = SliceWords(*part)
             *_, at = words.phrases(size, shared.value)
             if len(at):
-                values = words.fingerprints(at, size) >> np.uint64(64 - FINGERPRINT_BITS)
-                found, count = np.unique(values, return_counts=True)
-                yield pa.RecordBatch.from_pydict({"value": found.view(np.int64), "n": count})
-
-    counted = docs.mapInArrow(rows, "value long, n long").groupBy("value").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bit = F.shiftright("value", FINGERPRINT_BITS - TABLE_BITS)
-    cells = (counted.groupBy(F.shiftright(bit, 6).alias("cell"))
-             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))).alias("bits")))
-    cells = cells.toArrow()
+                found, count = np.unique(words.fingerprints(at, size) >> np.uint64(64 - FINGERPRINT_BITS), return_counts=True)
+                held[0].append(found)
+                held[1].append(np.minimum(count, least).astype(kind))
+            if sum(map(len, held[0])) > HELD_VALUES:
+                found, count = _added(*held, least)
+                full = len(found) > HELD_VALUES // 2
+                if full:
+                    yield packed(found, count)
+                held = ([], []) if full else ([found], [count])
+        if held[0]:
+            yield packed(*_added(*held, least))
+
+    def add(key: tuple, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = [], []
+        for chunk in chunks:
+            held[0].extend(np.frombuffer(x, np.uint32) for x in chunk["rest"])
+            held[1].extend(np.frombuffer(x, kind) for x in chunk["counts"])
+        found, count = _added(*held, least)
+        bit = np.unique((found[count >= least] + np.uint64(key[0] << REST_BITS)) >> np.uint64(FINGERPRINT_BITS - TABLE_BITS))
+        if len(bit):
+            cell, first = np.unique(bit >> np.uint64(6), return_index=True)
+            bits = np.bitwise_or.reduceat(np.uint64(1) << (bit & np.uint64(63)), first)
+            yield pd.DataFrame({"cell": cell.view(np.int64), "bits": bits.view(np.int64)})
+
+    cells = (docs.mapInArrow(rows, "part long, rest binary, counts binary").groupBy("part")
+             .applyInPandas(add, "cell long, bits long").toArrow())
     table = table.copy()
-    table[cells["cell"].to_numpy()] |= cells["bits"].to_numpy().view(np.uint64)
+    np.bitwise_or.at(table, cells["cell"].to_numpy(), cells["bits"].to_numpy().view(np.uint64))
     return table
 
 

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -55,6 +56,14 @@ def test_byte_tokens_equal_the_tokenizer(spark, rows):
         assert bytes(got[i].decoded) == (text or "").encode(), i
 
 
+def test_fingerprints_take_few_bytes():
+    values = np.unique(np.random.default_rng(1).integers(0, 1 << phrases.FINGERPRINT_BITS, 300_000).astype(np.uint64))
+    rows = phrases.packed(values, np.ones(len(values), np.uint8))
+    assert rows.nbytes < 6 * len(values)
+    whole = [np.frombuffer(x, np.uint32) + np.uint64(part << phrases.REST_BITS) for part, x in zip(*map(pa.Array.to_pylist, rows.columns[:2]), strict=True)]
+    assert np.array_equal(np.concatenate(whole), values)
+
+
 def plain_collocations(rows, top, least):
     counts, words = defaultdict(Counter), Counter()
     for _, text, lang, *_ in rows:
