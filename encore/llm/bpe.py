@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from encore.llm.tokens import mix, text_slices
+from encore.llm.tokens import KEPT, mix, text_slices
 from encore.llm.word_bpe import WordEncoder
 
 WINDOW = 16             # bytes that decide on a cut
@@ -27,8 +27,6 @@ MEAN_SPACES = 64        # spaces between cuts on average; a power of two
 REMEMBERED_CHUNKS = 16 << 20
 SLICE_BYTES = 1 << 21
 
-_encoders: dict[str, ChunkEncoder] = {}
-
 
 def chunk_cuts(raw: np.ndarray) -> np.ndarray:
     """The spaces at which the ``WINDOW`` bytes before ask for a cut."""
@@ -58,11 +56,11 @@ class ChunkEncoder:
 
     @classmethod
     def shared(cls, definition: str) -> ChunkEncoder:
-        """One encoder per worker process, kept between tasks."""
-        if definition not in _encoders:
-            _encoders.clear()
-            _encoders[definition] = cls(definition)
-        return _encoders[definition]
+        """One encoder per worker process, kept between tasks that encode."""
+        if definition not in KEPT:
+            KEPT.clear()
+            KEPT[definition] = cls(definition)
+        return KEPT[definition]
 
     def encode_slice(self, raw: np.ndarray, offsets: np.ndarray) -> Iterator[bytes]:
         """Ids of every text of a slice, in order."""
@@ -89,7 +87,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder.shared(definition.value)
-        for batch, raw, offsets in text_slices(batches, size=SLICE_BYTES):
+        for batch, raw, offsets in text_slices(batches, size=SLICE_BYTES, keep=True):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(encoder.encode_slice(raw, offsets), pa.binary())],
                                              names=["doc_id", "ids"])
         encoder.forget()

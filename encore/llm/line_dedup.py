@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.shared import BROADCAST_ROWS, written
@@ -23,12 +22,15 @@ def later_matches(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFra
     return later_items(docs.select("doc_id", "text"), Measure(lines=True, words=words, percent=percent, parity_bits=256))
 
 
-def _without(text: pd.Series, gone: pd.Series) -> pd.Series:
-    def rest(whole: str, numbers: list[int]) -> str:
-        dropped = set(numbers)
-        return "\n".join(x for i, x in enumerate(whole.split("\n")) if i not in dropped)
+def _without(text: str, gone: str) -> Column:
+    """The text without the lines of some numbers.  It never leaves the JVM, whose
+    executors have little memory left for copies of texts in Python workers."""
+    def rest(lines: Column) -> Column:
+        numbers = F.sequence(F.lit(0).cast("long"), F.size(lines).cast("long") - 1)
+        return F.array_join(F.transform(F.array_except(numbers, F.col(gone)), lambda i: F.get(lines, i.cast("int"))), "\n")
 
-    return pd.Series([rest(x, y) if y is not None else x for x, y in zip(text, gone, strict=True)], dtype="object")
+    # An array of one, so that the text is split once and not for every line.
+    return F.get(F.transform(F.array(F.split(text, "\n")), rest), F.lit(0))
 
 
 def drop_repeated_lines(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -41,9 +43,7 @@ def drop_repeated_lines(docs: DataFrame, words: int = 5, percent: int = 75) -> D
     gone = written(later_matches(docs, words, percent), "repeated-lines")
     few = gone.count() <= BROADCAST_ROWS
     by_doc = gone.groupBy("doc_id").agg(F.collect_list("line").alias("__gone"))
-    without = F.pandas_udf(_without, "string")
-    changed = F.when(F.col("__gone").isNotNull(), F.col("text"))    # other texts need not leave the JVM
     found = docs.drop("lines_removed").join(F.broadcast(by_doc) if few else by_doc, "doc_id", "left")
-    return found.select(*(F.when(F.col("__gone").isNull(), F.col("text")).otherwise(without(changed, "__gone")).alias("text")
+    return found.select(*(F.when(F.col("__gone").isNull(), F.col("text")).otherwise(_without("text", "__gone")).alias("text")
                           if x == "text" else F.col(x) for x in docs.columns if x != "lines_removed"),
                         F.when(F.col("__gone").isNull(), 0).otherwise(F.size("__gone")).cast("long").alias("lines_removed"))

@@ -63,14 +63,20 @@ def release_memory() -> None:
         trim(0)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+#: Costly objects that a worker keeps for its next task, until one reads texts without them.
+KEPT: dict[str, object] = {}
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES, keep: bool = False
                 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut batches into slices of about ``size`` bytes of text.
 
     Yields the rows, their text bytes end to end, and the ``rows + 1`` offsets
     at which each text starts.  NULL counts as empty.  Memory is released after
-    the last batch.
+    the last batch, and that of ``KEPT`` objects too unless ``keep`` is set.
     """
+    if not keep:
+        KEPT.clear()
     for batch in batches:
         text = pc.fill_null(batch.column(column).cast(pa.large_string()), "")
         if not len(text):

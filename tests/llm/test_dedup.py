@@ -42,6 +42,14 @@ def test_repeated_lines(spark, docs):
         assert got[i] == (None if text is None else "\n".join(kept), len(parts) - len(kept)), i
 
 
+def test_lines_are_removed_without_python_workers(spark, capsys):
+    changed = {1: "one line of five words\n\nkept\n", 2: "\none line of five words\n\nalso kept\n", 3: "one line of five words"}
+    result = drop_repeated_lines(frame(spark, changed))
+    assert {r.doc_id: r.text for r in result.collect()} == {1: changed[1], 2: "\n\nalso kept\n", 3: ""}
+    result.explain()
+    assert "Python" not in capsys.readouterr().out
+
+
 def test_lines_linked_only_by_a_later_line_stay(spark):
     words = [f"w{i}" for i in range(40)]
     # The third line is 80% similar to both others, which are 64% similar.
