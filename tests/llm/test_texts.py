@@ -14,6 +14,7 @@ from encore.llm.chat import fold_events, format_summary, render
 from encore.llm.packing import Limits, pack_documents
 from encore.llm.quality import judge_quality, keep_good_documents
 from encore.llm.shards import permute, read_slots, whole_sequences, write_shards
+from encore.llm.tokens import KEPT, text_slices
 from encore.llm.url_rules import judge_urls, rule_table
 from encore.session import new_work_dir
 from tests.llm.builders import WORD, frame, made_documents, repeat_counts
@@ -169,3 +170,9 @@ def test_chat_nulls_and_repeats(spark):
                                   "conv_id long, turn long, role string, text string")
     got = {r.conv_id: (r.n_turns, r.loss_chars) for r in format_summary(turns).collect()}
     assert got == {5: (3, 2), 6: (1, 0)}
+
+
+def test_other_work_drops_a_kept_encoder(monkeypatch):
+    monkeypatch.setitem(KEPT, "definition", object())
+    assert not list(text_slices([], keep=True)) and KEPT
+    assert not list(text_slices([])) and not KEPT
