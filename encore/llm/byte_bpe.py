@@ -69,7 +69,12 @@ class PairTable:
     def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, which is the id of the merged token."""
         key = left.astype(np.int64).ravel() << 32 | right.ravel()
-        slot, found, searching = self._home(key), np.full(len(key), NO_TOKEN), np.arange(len(key))
+        slot = self._home(key)
+        at = self.keys[slot]
+        # Most pairs are found, or found missing, where they belong; only the others need a search.
+        found = np.where(at == key, self.ranks[slot], NO_TOKEN)
+        searching = np.flatnonzero((at != key) & (at != _FREE))
+        slot[searching] = (slot[searching] + 1) & (len(self.keys) - 1)
         while len(searching):
             at = self.keys[slot[searching]]
             hit = at == key[searching]

@@ -62,10 +62,13 @@ class Packer:
         live = np.ones(len(self.pool), bool)
         left, open_room, offset = len(self.pool), self.room.copy(), 0
         scaled = self.size / self.room.astype(float) ** 2
+        # Columns of their own are compared much faster than rows of three.
+        tokens, loss = self.size[:, 0].copy(), self.size[:, 2].copy()
         while left and (left > keep or offset):
-            score = np.where(live & (self.size <= open_room).all(axis=1), scaled @ open_room, -1.0)
-            best = int(score.argmax())
-            if score[best] >= 0:
+            fits = live & (tokens <= open_room[0]) & (loss <= open_room[2]) if open_room[1] else live[:0]
+            score = np.where(fits, scaled @ open_room, -1.0) if fits.any() else None
+            if score is not None:
+                best = int(score.argmax())
                 document, ids, prompt, start, end = self.pool[best]
                 cut = end
                 live[best] = False
@@ -79,6 +82,7 @@ class Packer:
                     self.pool[best] = (document, ids, prompt, cut, end)
                     self.size[best] = self._pieces(self.pool[best])
                     scaled[best] = self.size[best] / self.room.astype(float) ** 2
+                    tokens[best], _, loss[best] = self.size[best]
             if cut > start:
                 yield document, start, ids[start:cut], len(ids), self.sequence, offset
                 open_room = open_room - self._pieces((None, None, prompt, start, cut))

@@ -176,7 +176,12 @@ def distinct_spans(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple
 
     Hashes only group the spans; the bytes decide.
     """
-    _, first, number = np.unique(span_hashes(raw, begin, end), return_index=True, return_inverse=True)
+    hashes = span_hashes(raw, begin, end)
+    order = np.argsort(hashes)
+    new = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
+    number = np.empty(len(order), np.int64)
+    number[order] = np.cumsum(new) - 1
+    first = np.minimum.reduceat(order, np.flatnonzero(new)) if len(order) else order
     if equal_spans(raw, begin, end, first[number]).all():
         return number, first
     numbers: dict[bytes, int] = {}
