@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from encore.llm.bpe import SLICE_BYTES, ChunkEncoder, shared_definition
-from encore.llm.tokens import text_slices
+from encore.llm.tokens import release_memory, text_slices
 
 
 @dataclass(frozen=True)
@@ -119,7 +119,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, limits: Li
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder.shared(definition.value)
-        packer = Packer(limits, TaskContext.get().partitionId() << 32)
+        packer, pieces = Packer(limits, TaskContext.get().partitionId() << 32), []
         for batch, raw, offsets in text_slices(batches, size=SLICE_BYTES):
             before = [b""] * len(batch)
             if prompt:
@@ -132,6 +132,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, limits: Li
                 yield batch_of(pieces)
         encoder.forget()
         yield batch_of(list(packer.place()))
+        # Nothing may hold the encoder when memory is released, or this idle worker keeps it.
+        del encoder, packer, pieces
+        release_memory()
 
     return docs.select("doc_id", "text", *([prompt] if prompt else [])).mapInArrow(
         rows, "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long")

@@ -5,10 +5,12 @@ import random
 import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from encore.llm.bpe import ChunkEncoder, decode_documents, encode_documents
 from encore.llm.chat import fold_events, format_summary, render
 from encore.llm.packing import Limits, pack_documents
@@ -176,3 +178,16 @@ def test_other_work_drops_a_kept_encoder(monkeypatch):
     monkeypatch.setitem(KEPT, "definition", object())
     assert not list(text_slices([], keep=True)) and KEPT
     assert not list(text_slices([])) and not KEPT
+
+
+@pytest.mark.parametrize(("rows", "most"), [("10000", corpus_pipeline.TEXT_ROWS), ("0", corpus_pipeline.TEXT_ROWS), ("70", 70)])
+def test_stages_move_few_texts_at_once(spark, rows, most):
+    before = spark.conf.get(corpus_pipeline.BATCH_ROWS)
+    try:
+        spark.conf.set(corpus_pipeline.BATCH_ROWS, rows)
+        corpus_pipeline.quality_rules(spark, frame(spark, {1: "a"}), "")
+        sizes = spark.range(0, 1000, 1, 1).mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [x.num_rows]}) for x in batches), "n long")
+        found = [x.n for x in sizes.collect()]
+    finally:
+        spark.conf.set(corpus_pipeline.BATCH_ROWS, before)
+    assert max(found) == most and sum(found) == 1000
